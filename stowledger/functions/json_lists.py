@@ -6,10 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _KEEP_NULLS = "map('ignoreNullFields', 'false')"
-
-# Spark's parser accepts single quotes, and raw control characters inside strings; JSON does not.
-# The quantifiers are possessive so that matching needs no stack, however long the text is.
-_STRICT_QUOTING = r'\A[ \t\r\n]*+\[(?:[^"\x27]++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z'
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def json_object(fields: Sequence[str]) -> Column:
@@ -21,12 +18,13 @@ def is_json_array(text: str) -> Column:
     """Whether the text is one well-formed JSON array and nothing else. Never null.
 
     Spark's parser stops at the end of the first value and overlooks what follows. So the text is
-    parsed as the first member of an object, which must then reach its second key. That key is a
-    hash of the text, so trailing text cannot supply it.
+    skimmed as the only element of an array and as the first member of an object. Trailing text could
+    fit into one of the two, but not into both.
     """
-    closing_key = f"CAST(xxhash64({text}) AS STRING)"
-    keys = f"""json_object_keys(concat('{{"list":', {text}, ',"', {closing_key}, '":0}}'))"""
-    return F.expr(f"coalesce({text} RLIKE r'{_STRICT_QUOTING}' AND {keys} = array('list', {closing_key}), false)")
+    opens = rf"startswith(trim(LEADING ' \t\r\n' FROM {text}), '[')"
+    is_element = f"json_array_length(concat('[', {text}, ']')) = 1"
+    is_member = f"""from_json(concat('{{"list":', {text}, ',"closed":true}}'), 'closed BOOLEAN', {_STRICT}).closed"""
+    return F.expr(f"coalesce({opens} AND {is_element} AND {is_member}, false)")
 
 
 def json_objects(text: str, fields: Sequence[str]) -> Column:

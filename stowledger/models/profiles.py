@@ -34,7 +34,7 @@ def fileset_profile_clusters(catalog: Catalog, clusters: int) -> DataFrame:
         .agg(*named(mean=f"array({', '.join(f'avg({axis})' for axis in axes)})", weight="count(*)"))
         .select(array_to_vector(F.col("mean")).alias("features"), "weight")
     )
-    if cells.isEmpty():
+    if cells.count() < 2:
         return filesets.withColumn("cluster", F.lit(0))
 
     starts = [KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="cluster", maxIter=60) for seed in _SEEDS]

@@ -1,4 +1,4 @@
-"""What the plans share: their default run time, and working copies of the inventory."""
+"""What the plans share: default policy values, and working copies of the inventory."""
 
 from datetime import datetime
 
@@ -10,6 +10,10 @@ from stowledger.sources.scratch import scratch_folder
 # Plans take the time as an argument and not from the clock, so that their results can be reproduced.
 RUN_TIME = datetime(2025, 1, 1)
 
+OWNER_QUOTAS = (10**10, 10**11, 10**12)
+GROUP_QUOTAS = (10**10, 10**11, 10**12, 10**13)
+SESSION_GAP_MINUTES = 30
+
 
 def working_copy(spark: SparkSession, data_dir: str) -> FolderInventory:
     """A stored copy of the data folder's inventory, which a plan is free to change."""

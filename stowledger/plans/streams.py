@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowledger.plans.defaults import RUN_TIME, working_copy
+from stowledger.plans.defaults import GROUP_QUOTAS, RUN_TIME, SESSION_GAP_MINUTES, working_copy
 from stowledger.sources.catalog import Catalog
 from stowledger.streaming.files import FileTotals, QuotaAlerts
 from stowledger.streaming.images import ImageContainment
@@ -29,9 +29,7 @@ def stream_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.totals.read()
 
 
-def stream_quota_alerts(
-    spark: SparkSession, data_dir: str, *, levels: Sequence[int] = (10**10, 10**11, 10**12, 10**13)
-) -> DataFrame:
+def stream_quota_alerts(spark: SparkSession, data_dir: str, *, levels: Sequence[int] = GROUP_QUOTAS) -> DataFrame:
     """One alert, exactly once, whenever arriving files take a group's bytes to a quota level."""
     job = QuotaAlerts(replay_context(spark, data_dir, QuotaAlerts.streams), Catalog.from_folder(spark, data_dir), levels)
     replay(job, data_dir)
@@ -45,7 +43,7 @@ def stream_daily_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.counts.read()
 
 
-def stream_import_sessions(spark: SparkSession, data_dir: str, *, gap_minutes: int = 30) -> DataFrame:
+def stream_import_sessions(spark: SparkSession, data_dir: str, *, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Each owner's arriving imports grouped into sittings."""
     context = replay_context(spark, data_dir, ImportSessions.streams)
     job = ImportSessions(context, Catalog.from_folder(spark, data_dir), timedelta(minutes=gap_minutes))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowledger.analytics import growth, usage
 from stowledger.inventory.store import read_inventory
-from stowledger.plans.defaults import RUN_TIME
+from stowledger.plans.defaults import OWNER_QUOTAS, RUN_TIME
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import scratch_folder
 from stowledger.sources.versioned import VersionedTable
@@ -62,9 +62,7 @@ def import_spikes(spark: SparkSession, data_dir: str, *, lookback_days: int = 28
     return growth.import_spikes(Catalog.from_folder(spark, data_dir), lookback_days, factor)
 
 
-def quota_crossings(
-    spark: SparkSession, data_dir: str, *, levels: Sequence[int] = (10**10, 10**11, 10**12)
-) -> DataFrame:
+def quota_crossings(spark: SparkSession, data_dir: str, *, levels: Sequence[int] = OWNER_QUOTAS) -> DataFrame:
     """The import with which each owner first reached each quota level."""
     return growth.quota_crossings(Catalog.from_folder(spark, data_dir), levels)
 

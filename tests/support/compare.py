@@ -2,16 +2,26 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stowledger.schemas import CATALOG_SCHEMAS, INVENTORY_TABLE
 from stowledger.sources.parquet import table_path
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A DataFrame of the rows. It goes through Arrow, which needs no Python worker and shifts no time."""
+    schema = StructType.fromDDL(ddl)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def run_sql(sql: str, data_dir: str, **results: pa.Table) -> pa.Table:
     """Run SQL in DuckDB over the folder's tables and any further ones given."""
     with duckdb.connect() as connection:
