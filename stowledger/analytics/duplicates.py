@@ -37,7 +37,7 @@ def duplicate_imports(catalog: Catalog) -> DataFrame:
         .groupBy("fileset_id")
         .agg(
             bag_fingerprint("digest").alias("content"),
-            *named(files="count(*)", total_bytes="sum(size_bytes)", known="count(name, size_bytes)"),
+            *named(files="count(*)", total_bytes="sum(size_bytes)", known="count(digest)"),
         )
         .where("known = files")
         .join(catalog.filesets.select("fileset_id", "owner_id"), "fileset_id")

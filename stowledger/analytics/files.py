@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stowledger.functions.columns import named
 from stowledger.functions.paths import extension
 from stowledger.inventory.rollups import entry_pairs, held_files, of_existing_filesets
-from stowledger.operators.ordered import lower_medians, running_totals
+from stowledger.operators.ordered import medians_of_counts, running_totals
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import checkpointed
 
@@ -20,18 +20,22 @@ def file_format_usage(catalog: Catalog) -> DataFrame:
 
     A null or negative size makes a file unsized, and leaves it out of the bytes and the median.
     """
-    pairs = checkpointed(of_existing_filesets(entry_pairs(catalog), catalog))
     files = catalog.files.select(
         "originalfile_id", extension("name").alias("extension"), *named(size="IF(size_bytes >= 0, size_bytes, NULL)")
     )
-    held = files.join(pairs.select("originalfile_id").distinct(), "originalfile_id")
-    totals = held.groupBy("extension").agg(
-        *named(files="count(*)", unsized_files="count_if(size IS NULL)", total_bytes="coalesce(sum(size), 0)")
+    members = checkpointed(of_existing_filesets(entry_pairs(catalog), catalog).join(files, "originalfile_id"))
+    filesets = members.groupBy("extension").agg(*named(filesets="count(DISTINCT fileset_id)"))
+    sizes = checkpointed(members.groupBy("extension", "size").agg(*named(files="count(DISTINCT originalfile_id)")))
+    totals = sizes.groupBy("extension").agg(
+        *named(
+            files="sum(files)",
+            unsized_files="sum(IF(size IS NULL, files, 0))",
+            total_bytes="coalesce(sum(size * files), 0)",
+        )
     )
-    filesets = pairs.join(files, "originalfile_id").groupBy("extension").agg(*named(filesets="count(DISTINCT fileset_id)"))
     return (
         totals.join(filesets, "extension")
-        .join(lower_medians(held, ["extension"], "size", "median_bytes"), "extension", "left")
+        .join(medians_of_counts(sizes, ["extension"], "size", "files", "median_bytes"), "extension", "left")
         .select("extension", "files", "unsized_files", "filesets", "total_bytes", "median_bytes")
     )
 
@@ -95,9 +99,13 @@ def audit_file_sample(catalog: Catalog, marks: int) -> DataFrame:
     def marks_before(position: str) -> str:
         return f"(CAST({position} AS DECIMAL(19, 0)) * {2 * marks:d} + overall_bytes - 1) DIV overall_bytes DIV 2"
 
+    # Exact division is slow, so floating point with a wide margin first rules out nearly all files.
+    near_a_mark = f"""floor(running_bytes / overall_bytes * {marks:d} + 0.501D)
+                      > floor((running_bytes - size_bytes) / overall_bytes * {marks:d} + 0.499D)"""
     sizes = catalog.files.where("size_bytes > 0").drop("name")
     drawn = (
         running_totals(sizes, [], ["originalfile_id"], bytes="size_bytes")
+        .where(near_a_mark)
         .selectExpr(
             "originalfile_id",
             "running_bytes - size_bytes AS start_byte",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stowledger.functions.columns import named, wall_clock
 from stowledger.inventory.rollups import (
     dated_filesets,
-    fileset_datasets,
     fileset_locations,
+    linked_datasets,
     sized_filesets,
     with_file_totals,
     with_image_counts,
@@ -109,8 +109,13 @@ def cold_filesets(catalog: Catalog, cutoff: datetime) -> DataFrame:
     The latest import is taken per dataset and handed back, so a dataset's filesets are never paired.
     """
     dated = dated_filesets(catalog)
-    memberships = fileset_datasets(catalog).drop("dataset_name")
-    datasets = memberships.join(dated, "fileset_id").groupBy("dataset_id").agg(*named(latest="max(imported_at)"))
+    memberships = linked_datasets(catalog)
+    datasets = (
+        memberships.join(dated, "fileset_id")
+        .groupBy("dataset_id")
+        .agg(*named(latest="max(imported_at)"))
+        .join(catalog.datasets, "dataset_id", "left_semi")
+    )
     activity = lookup(memberships, datasets, "dataset_id").groupBy("fileset_id").agg(*named(latest="max(latest)"))
     cold = (
         dated.join(activity, "fileset_id", "left")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
-from stowledger.inventory.rollups import entry_pairs, fileset_datasets, of_existing_filesets, sized_filesets
+from stowledger.inventory.rollups import entry_pairs, fileset_datasets, held_files, of_existing_filesets, sized_filesets
 from stowledger.inventory.upsert import active
 from stowledger.operators.components import connected_components, with_component
 from stowledger.operators.joins import lookup
@@ -156,12 +156,13 @@ def _file_ties(catalog: Catalog) -> tuple[DataFrame, DataFrame]:
     gives n - 1 ties and not all their pairs.
     """
     pairs = checkpointed(of_existing_filesets(entry_pairs(catalog), catalog))
-    files = (
+    files = checkpointed(
         pairs.groupBy("originalfile_id")
         .agg(*named(first_holder="min(fileset_id)", holders="count(*)"))
         .join(catalog.files.drop("name"), "originalfile_id")
     )
-    booked = files.groupBy(*named(fileset_id="first_holder")).agg(*named(files="count(*)", total_bytes="sum(size_bytes)"))
+    totals = named(files="count(*)", total_bytes="sum(size_bytes)")
+    booked = files.groupBy(*named(fileset_id="first_holder")).agg(*totals)
     ties = lookup(pairs, files.where("holders > 1"), "originalfile_id").where("fileset_id <> first_holder")
     return booked, ties.select("fileset_id", "first_holder")
 
@@ -169,7 +170,7 @@ def _file_ties(catalog: Catalog) -> tuple[DataFrame, DataFrame]:
 def _shared_things(catalog: Catalog) -> DataFrame:
     """(fileset_id, kind, thing) for each existing fileset's existing datasets and files."""
     datasets = fileset_datasets(catalog).selectExpr("fileset_id", "'dataset' AS kind", "dataset_id AS thing")
-    files = entry_pairs(catalog).join(catalog.files, "originalfile_id").selectExpr("fileset_id", "'file'", "originalfile_id")
+    files = held_files(catalog).selectExpr("fileset_id", "'file' AS kind", "originalfile_id AS thing")
     return of_existing_filesets(datasets.union(files), catalog)
 
 

@@ -38,13 +38,14 @@ def distinct_file_estimates(sketches: DataFrame) -> DataFrame:
 
 def file_size_quantiles(catalog: Catalog, percentiles: Sequence[int]) -> DataFrame:
     """Per extension and percentile, the size of a file whose rank is within 0.05% of that percentile."""
+    labels = ", ".join(map(str, percentiles))
     fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     return (
         catalog.files.where("size_bytes >= 0")
         .groupBy(extension("name").alias("extension"))
         .agg(*named(files="count(*)", sizes=f"percentile_approx(size_bytes, array({fractions}), {_QUANTILE_ACCURACY})"))
         .selectExpr("*", "posexplode(sizes) AS (index, size_bytes)")
-        .selectExpr("extension", f"array({', '.join(map(str, percentiles))})[index] AS percentile", "files", "size_bytes")
+        .selectExpr("extension", f"array({labels})[index] AS percentile", "files", "size_bytes")
     )
 
 
@@ -65,7 +66,5 @@ def frequent_client_directories(catalog: Catalog, one_in: int) -> DataFrame:
         .groupBy(*named(everything="true"))
         .agg(*named(total_entries="sum(entries)", sketch=f"approx_top_k_combine(sketch, {tracked})"))
     )
-    return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (directory, entries)", "total_entries")
-        .where(f"entries * {one_in:d} >= total_entries")
-    )
+    top = f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (directory, entries)"
+    return merged.selectExpr(top, "total_entries").where(f"entries * {one_in:d} >= total_entries")

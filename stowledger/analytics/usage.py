@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from stowledger.functions.columns import named
 from stowledger.functions.fingerprints import bag_fingerprint, row_digest
 from stowledger.functions.json_lists import json_objects
-from stowledger.inventory.rollups import (
-    entry_pairs,
-    fileset_locations,
-    of_existing_filesets,
-    sized_filesets,
-    with_image_counts,
-)
+from stowledger.inventory.rollups import entry_pairs, fileset_locations, sized_filesets, with_image_counts
 from stowledger.inventory.upsert import active
 from stowledger.operators.joins import lookup
 from stowledger.sources.catalog import Catalog
@@ -90,29 +84,32 @@ def owner_statements(inventory: DataFrame) -> DataFrame:
 
 def shared_file_overcount(catalog: Catalog) -> DataFrame:
     """Per group, the bytes reported, the bytes with each file counted once, and those no other group holds."""
-    per_group_and_file = (
+    # One pass gives a row per file and group, and one more for each file that has a single group.
+    holdings = (
         entry_pairs(catalog)
-        .join(catalog.filesets, "fileset_id")
-        .groupBy("group_id", "originalfile_id")
-        .agg(*named(holders="count(*)"))
-    )
-    files = (
-        per_group_and_file.groupBy("originalfile_id")
-        .agg(*named(all_holders="sum(holders)"))
+        .join(catalog.filesets.selectExpr("fileset_id", "group_id", "group_id AS holder"), "fileset_id")
+        .groupingSets([["originalfile_id", "holder"], ["originalfile_id"]], "originalfile_id", "holder")
+        .agg(
+            *named(
+                group_id="min(group_id)",
+                one_group="count(group_id) IN (0, count(*)) AND min(group_id) <=> max(group_id)",
+                holders="IF(grouping(holder) = 0, count(*), 0)",
+            )
+        )
+        .where("one_group")
         .join(catalog.files.drop("name"), "originalfile_id")
     )
-    idle_groups = catalog.filesets.select("group_id")
+    every_group = catalog.filesets.select("group_id")
     return (
-        lookup(per_group_and_file, files, "originalfile_id")
-        .unionByName(idle_groups, allowMissingColumns=True)
+        holdings.unionByName(every_group, allowMissingColumns=True)
         .groupBy("group_id")
         .agg(
             *named(
                 memberships="coalesce(sum(holders), 0)",
                 reported_bytes="coalesce(sum(holders * size_bytes), 0)",
-                distinct_files="count(originalfile_id)",
-                distinct_bytes="coalesce(sum(size_bytes), 0)",
-                exclusive_bytes="coalesce(sum(size_bytes) FILTER (WHERE holders = all_holders), 0)",
+                distinct_files="count_if(holders > 0)",
+                distinct_bytes="coalesce(sum(IF(holders > 0, size_bytes, 0)), 0)",
+                exclusive_bytes="coalesce(sum(IF(holders = 0, size_bytes, 0)), 0)",
             )
         )
         .selectExpr("*", "reported_bytes - distinct_bytes AS overcount_bytes")
@@ -133,10 +130,10 @@ def project_storage(catalog: Catalog) -> DataFrame:
         "total_bytes",
         "total_bytes DIV projects + IF(project_id = first_project, mod(total_bytes, projects), 0) AS share",
     )
-    unplaced = filesets.where("projects IS NULL").selectExpr("NULL AS project_id", "total_bytes", "total_bytes AS share")
+    unplaced = filesets.where("projects IS NULL").selectExpr("total_bytes", "total_bytes AS share")
     measures = {"filesets": "count(*)", "reachable_bytes": "sum(total_bytes)", "apportioned_bytes": "sum(share)"}
     return (
-        placed.unionByName(unplaced)
+        placed.unionByName(unplaced, allowMissingColumns=True)
         .groupBy("project_id")
         .agg(*named(**measures))
         .join(catalog.projects, "project_id", "left")
@@ -162,7 +159,7 @@ def project_overlap(catalog: Catalog) -> DataFrame:
     members = project_sets.selectExpr("*", "posexplode(projects) AS (index, project_a)")
     sizes = members.groupBy("project_a").agg(*named(filesets_a="sum(filesets)"))
     pairs = (
-        members.selectExpr("project_a", "slice(projects, index + 2, size(projects)) AS higher", "filesets", "total_bytes")
+        members.withColumn("higher", F.expr("slice(projects, index + 2, size(projects))"))
         .where("size(higher) > 0")
         .repartition("project_a", "higher")
         .selectExpr("project_a", "explode(higher) AS project_b", "filesets", "total_bytes")
@@ -185,17 +182,41 @@ def dataset_reclaimable_bytes(catalog: Catalog) -> DataFrame:
     the dataset owns every fileset that holds it.
     """
     reach = checkpointed(_dataset_reach(catalog))
-    filesets = reach.groupBy("dataset_id").agg(*named(filesets="count(*)", owned_filesets="count_if(owned)"))
-    sizes = (
-        _file_bundles(catalog)
-        .join(reach, "fileset_id")
-        .groupBy("dataset_id", "bundle")
-        .agg(*named(bytes="max(bytes)", freed="count_if(owned) = max(holders)"))
+    filesets = catalog.filesets.select("fileset_id").join(
+        reach.groupBy("fileset_id").agg(*named(datasets="count(*)", owner="max(IF(owned, dataset_id, NULL))")),
+        "fileset_id",
+        "left",
+    )
+    holdings = checkpointed(lookup(entry_pairs(catalog), filesets, "fileset_id"))
+    files = checkpointed(
+        holdings.groupBy("originalfile_id")
+        .agg(
+            *named(
+                holders="count(*)",
+                anchor="max_by(fileset_id, coalesce(datasets, 0))",
+                freed="count(owner) = count(*) AND min(owner) = max(owner)",
+            )
+        )
+        .join(catalog.files.where("size_bytes > 0").drop("name"), "originalfile_id")
+    )
+    # Each file is booked to its anchor, the holder in the most datasets, and summed there. A large
+    # fileset in many datasets thus hands each of them one number and not each of its files.
+    anchored = files.groupBy(*named(fileset_id="anchor")).agg(
+        *named(bytes="sum(size_bytes)", freed_bytes="sum(IF(freed, size_bytes, 0))")
+    )
+    measures = {
+        "filesets": "count(owned)",
+        "owned_filesets": "count_if(owned)",
+        "reachable_bytes": "coalesce(sum(bytes), 0)",
+        "reclaimable_bytes": "coalesce(sum(freed_bytes), 0)",
+    }
+    return (
+        lookup(reach, anchored, "fileset_id", "left")
+        .unionByName(_reached_past_anchor(holdings, files, reach), allowMissingColumns=True)
+        .unionByName(catalog.datasets.select("dataset_id"), allowMissingColumns=True)
         .groupBy("dataset_id")
-        .agg(*named(reachable_bytes="sum(bytes)", reclaimable_bytes="sum(IF(freed, bytes, 0))"))
+        .agg(*named(**measures))
     )
-    datasets = catalog.datasets.select("dataset_id")
-    return datasets.join(filesets, "dataset_id", "left").join(sizes, "dataset_id", "left").fillna(0)
 
 
 def _fileset_projects(catalog: Catalog) -> DataFrame:
@@ -218,20 +239,25 @@ def _dataset_reach(catalog: Catalog) -> DataFrame:
     )
 
 
-def _file_bundles(catalog: Catalog) -> DataFrame:
-    """(bundle, bytes, holders, fileset_id), a bundle being the files that the very same filesets hold.
+def _reached_past_anchor(holdings: DataFrame, files: DataFrame, reach: DataFrame) -> DataFrame:
+    """(dataset_id, bytes) for the shared files that a dataset reaches, but not through their anchor.
 
-    Such files are reached and freed together. Summing them first keeps a large fileset that lies in
-    many datasets from multiplying its files by those datasets.
+    Files with the very same holders are reached together, so one of them stands for them all.
     """
-    pairs = checkpointed(of_existing_filesets(entry_pairs(catalog), catalog))
+    others = lookup(holdings, files.where("holders > 1"), "originalfile_id").where("fileset_id <> anchor")
     bundles = (
-        pairs.withColumn("digest", row_digest("fileset_id"))
-        .groupBy("originalfile_id")
-        .agg(bag_fingerprint("digest").alias("held_by"), *named(holders="count(*)"))
-        .join(catalog.files.where("size_bytes > 0"), "originalfile_id")
-        .groupBy("held_by")
-        .agg(*named(bundle="min(originalfile_id)", bytes="sum(size_bytes)", holders="max(holders)"))
-        .drop("held_by")
-    )
-    return pairs.withColumnRenamed("originalfile_id", "bundle").join(bundles, "bundle")
+        others.withColumn("digest", row_digest("fileset_id"))
+        .groupBy("originalfile_id", "anchor", "size_bytes")
+        .agg(bag_fingerprint("digest").alias("held_by"))
+        .groupBy("anchor", "held_by")
+        .agg(*named(originalfile_id="min(originalfile_id)", bytes="sum(size_bytes)"))
+    )
+    return (
+        holdings.join(bundles, "originalfile_id")
+        .where("fileset_id <> anchor")
+        .join(reach, "fileset_id")
+        .select("dataset_id", "anchor", "originalfile_id", "bytes")
+        .distinct()
+        .join(reach.selectExpr("dataset_id", "fileset_id AS anchor"), ["dataset_id", "anchor"], "left_anti")
+        .select("dataset_id", "bytes")
+    )

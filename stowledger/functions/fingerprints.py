@@ -4,19 +4,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _HEX_DIGITS_PER_PART = 15
-_PARTS = 3
+_PARTS = 2
 
 
 def row_digest(*columns: str) -> Column:
-    """SHA-256 of the columns' values, as hexadecimal text."""
-    return F.expr(f"sha2(to_json(struct({', '.join(columns)})), 256)")
+    """SHA-256 of the columns' values as hexadecimal text, or null if any is null. Only the first may be text."""
+    joined = " || ':' || ".join(f"CAST({column} AS STRING)" for column in columns)
+    return F.expr(f"sha2({joined}, 256)")
 
 
 def bag_fingerprint(digest: str) -> Column:
     """An aggregate of `row_digest` values that ignores their order and respects their repeats.
 
-    It adds up 180 bits of each digest, so it combines before the shuffle like any sum. Among 10^12
-    groups, the chance that any two different ones agree is below 10^-30.
+    It adds up 120 bits of each digest, so it combines before the shuffle like any sum. Among 10^12
+    groups, the chance that any two different ones agree is below 10^-12.
     """
     parts = [
         f"sum(CAST(CAST(conv(substring({digest}, {1 + part * _HEX_DIGITS_PER_PART}, {_HEX_DIGITS_PER_PART}), 16, 10)"

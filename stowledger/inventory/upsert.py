@@ -83,4 +83,4 @@ def _name_if_changed(column: str) -> Column:
     # A database prints JSON with its own spacing and key order, so lists are compared decoded.
     stored = json_objects(f"old.{column}", LIST_COLUMNS[column])
     current = trusted_json_objects(f"new.{column}", LIST_COLUMNS[column])
-    return F.when(stored == current, None).otherwise(column)
+    return F.when(F.expr(f"old.{column} = new.{column}") | (stored == current), None).otherwise(column)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
 from stowledger.functions.paths import ancestors, directory
-from stowledger.inventory.rollups import fileset_datasets, of_existing_filesets
 from stowledger.operators.joins import lookup
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import checkpointed
@@ -24,27 +23,15 @@ def dataset_suggestions(catalog: Catalog, held_out: Column) -> DataFrame:
     that clue lie, the more strongly the more they agree. Filesets are never compared one to one, so a
     clue that a third of them share costs no more than a count.
     """
-    labels = checkpointed(of_existing_filesets(fileset_datasets(catalog), catalog).select("fileset_id", "dataset_id"))
-    filed = labels.select("fileset_id").distinct().withColumn("filed", F.lit(True))
-    role = F.when(F.expr("filed IS NULL"), "unfiled").when(held_out, "held_out").otherwise("training")
-    filesets = (
+    role = F.when(F.expr("dataset_id IS NULL"), "unfiled").when(held_out, "held_out").otherwise("training")
+    filesets = checkpointed(
         catalog.filesets.join(catalog.events, "creation_id", "left")
-        .join(catalog.images.select("fileset_id").distinct(), "fileset_id")
-        .join(filed, "fileset_id", "left")
+        .join(_main_datasets(catalog), "fileset_id")
         .withColumn("role", role)
     )
-    clues = checkpointed(_clues(catalog, checkpointed(filesets)))
-
-    # A fileset in several datasets teaches the smallest, which says the most about where it belongs.
-    taught = labels.where(~held_out)
-    sizes = taught.groupBy("dataset_id").agg(*named(filesets="count(*)"))
-    homes = (
-        lookup(taught, sizes, "dataset_id")
-        .groupBy("fileset_id")
-        .agg(*named(dataset_id="min_by(dataset_id, struct(filesets, dataset_id))"))
-    )
+    clues = _clues(catalog, filesets)
     leanings = (
-        lookup(clues, taught, "fileset_id")
+        clues.where("role = 'training'")
         .groupBy("clue", "dataset_id")
         .agg(*named(filesets="count(*)"))
         .groupBy("clue")
@@ -56,7 +43,7 @@ def dataset_suggestions(catalog: Catalog, held_out: Column) -> DataFrame:
         )
     )
     return (
-        lookup(clues.where("role <> 'training'"), leanings, "clue", "left")
+        lookup(clues.where("role <> 'training'").drop("dataset_id"), leanings, "clue", "left")
         .groupBy("fileset_id", "role", "dataset_id")
         .agg(*named(votes="sum(vote)"))
         .groupBy("fileset_id", "role")
@@ -64,8 +51,21 @@ def dataset_suggestions(catalog: Catalog, held_out: Column) -> DataFrame:
     )
 
 
+def _main_datasets(catalog: Catalog) -> DataFrame:
+    """Per fileset id with images, the existing dataset that has most of them, or null if none has any."""
+    links = lookup(catalog.image_links, catalog.datasets, "dataset_id", "left_semi").distinct()
+    filed = links.join(catalog.images, "image_id").select("fileset_id", "dataset_id")
+    return (
+        filed.unionByName(catalog.images.select("fileset_id"), allowMissingColumns=True)
+        .groupBy("fileset_id", "dataset_id")
+        .agg(*named(images="count(dataset_id)"))
+        .groupBy("fileset_id")
+        .agg(*named(dataset_id="max_by(dataset_id, struct(images, dataset_id))"))
+    )
+
+
 def _clues(catalog: Catalog, filesets: DataFrame) -> DataFrame:
-    """Distinct (fileset_id, role, clue). One clue is common to all, so that every fileset gets a vote."""
+    """One row per fileset and `clue`. One clue is common to all, so that every fileset gets a vote."""
     hours = "(unix_date(CAST(imported_at AS DATE)) * 24 + hour(imported_at) + minute(imported_at) / 60)"
     # Each span comes twice, half a span apart, so that a sitting cut by one border is whole in the other.
     moments = [
@@ -75,7 +75,7 @@ def _clues(catalog: Catalog, filesets: DataFrame) -> DataFrame:
     ]
     general = ["xxhash64('owner', owner_id)", "xxhash64('group', group_id)", "xxhash64('any')"]
     attributes = filesets.selectExpr(
-        "fileset_id", "role", f"explode(array_compact(array({', '.join(moments + general)}))) AS clue"
+        "fileset_id", "role", "dataset_id", f"explode(array_compact(array({', '.join(moments + general)}))) AS clue"
     )
     folders = (
         catalog.entries.select("fileset_id", directory("client_path").alias("folder"))
@@ -84,4 +84,4 @@ def _clues(catalog: Catalog, filesets: DataFrame) -> DataFrame:
         .selectExpr("fileset_id", "xxhash64('folder', folder) AS clue")
         .distinct()
     )
-    return attributes.unionByName(lookup(folders, filesets.select("fileset_id", "role"), "fileset_id"))
+    return attributes.unionByName(lookup(folders, filesets.select("fileset_id", "role", "dataset_id"), "fileset_id"))

@@ -35,7 +35,7 @@ def best_earlier_sets(members: DataFrame, share: Fraction, min_items: int = 1) -
 
     common = holdings.where("holders > 1")
     heads = sets.where("set_id = head")
-    inherited = lookup(common.where("first_holder < set_id"), heads.select("set_id"), "set_id", "left_semi")
+    inherited = common.where("first_holder < set_id")
     seeded = checkpointed(_overlaps(heads.selectExpr("set_id", "seed AS match_id"), inherited, common))
 
     unsettled = (
@@ -99,17 +99,16 @@ def _rarest_items(inherited: DataFrame, prefix_lengths: DataFrame) -> DataFrame:
     Items are ranked by number of holders, and among equals by a short hash. The ranking runs over
     those ranks rather than over the items, of which one set may have any number.
     """
-    ranked = lookup(inherited, prefix_lengths, "set_id").selectExpr(
-        "set_id", "item", "prefix_length", "struct(holders, shiftright(xxhash64(item), 58)) AS rarity"
-    )
+    ranked = inherited.selectExpr("set_id", "item", "struct(holders, shiftright(xxhash64(item), 58)) AS rarity")
     limits = (
-        ranked.groupBy("set_id", "prefix_length", "rarity")
+        lookup(ranked, prefix_lengths, "set_id")
+        .groupBy("set_id", "prefix_length", "rarity")
         .agg(*named(items="count(*)"))
         .selectExpr("*", "sum(items) OVER (PARTITION BY set_id ORDER BY rarity) AS items_so_far")
         .where("prefix_length BETWEEN items_so_far - items + 1 AND items_so_far")
         .selectExpr("set_id", "rarity AS last_rarity")
     )
-    return ranked.hint("rebalance").transform(lookup, limits, "set_id").where("rarity <= last_rarity").select("set_id", "item")
+    return lookup(ranked, limits, "set_id").where("rarity <= last_rarity").select("set_id", "item")
 
 
 def _overlaps(pairs: DataFrame, inherited: DataFrame, common: DataFrame) -> DataFrame:

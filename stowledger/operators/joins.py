@@ -12,8 +12,8 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how:
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. A plain join next to a grouping on
     the same key meets neither condition, and the hot key lands in one task. Spark partitions a
-    null-safe join by keys of its own, so this one can always be split. Spark still broadcasts a side
-    that it measures to be small.
+    null-safe join by keys of its own, so this one can be split wherever it stands, except right after
+    another lookup on the same keys. Spark still broadcasts a side that it measures to be small.
     """
     keys = [keys] if isinstance(keys, str) else keys
     theirs = {key: f"_lookup_{key}" for key in keys}

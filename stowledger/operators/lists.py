@@ -26,13 +26,12 @@ def json_lists(
     blocks = (
         rows.select("*", json_object(fields).alias("_text"), *named(_block=f"shiftright({number}, {BLOCK_BITS})"))
         .groupBy(key, *leading, "_block")
-        .agg(
-            *named(_text=f"listagg(_text, ',') WITHIN GROUP (ORDER BY {number})"),
-            *named(**{total: f"sum({expression})" for total, expression in sums.items()}),
-        )
-    )
-    block_order = ", ".join(f"{column} NULLS LAST" for column in (*leading, "_block"))
-    return blocks.groupBy(key).agg(
-        *named(**{total: f"coalesce(sum({total}), 0)" for total in sums}),
-        *named(**{name: f"concat('[', listagg(_text, ',') WITHIN GROUP (ORDER BY {block_order}), ']')"}),
+        .agg(*named(_text=_joined_in_order([number]), **{total: f"sum({value})" for total, value in sums.items()}))
     )
+    block_order = [*(f"{column} IS NULL, {column}" for column in leading), "_block"]
+    totals = {total: f"coalesce(sum({total}), 0)" for total in sums}
+    return blocks.groupBy(key).agg(*named(**totals, **{name: f"concat('[', {_joined_in_order(block_order)}, ']')"}))
+
+
+def _joined_in_order(order: Sequence[str]) -> str:
+    return f"concat_ws(',', sort_array(collect_list(struct({', '.join(order)}, _text)))._text)"

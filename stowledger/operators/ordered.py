@@ -39,9 +39,14 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per key, the exact median of the column's non-null values; the lower middle one of an even count."""
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*named(_repeats="count(*)"))
+    counts = rows.groupBy(*keys, value).agg(*named(repeats="count(*)"))
+    return medians_of_counts(counts, keys, value, "repeats", name)
+
+
+def medians_of_counts(counts: DataFrame, keys: Sequence[str], value: str, repeats: str, name: str) -> DataFrame:
+    """`lower_medians` of rows that are already counted: one per key and value, with its `repeats`."""
     return (
-        running_totals(counts, keys, [value], rows_seen="_repeats")
-        .where("(overall_rows_seen + 1) DIV 2 BETWEEN running_rows_seen - _repeats + 1 AND running_rows_seen")
+        running_totals(counts.where(f"{value} IS NOT NULL"), keys, [value], rank=repeats)
+        .where(f"(overall_rank + 1) DIV 2 BETWEEN running_rank - {repeats} + 1 AND running_rank")
         .selectExpr(*keys, f"{value} AS {name}")
     )

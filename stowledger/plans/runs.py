@@ -6,10 +6,9 @@ from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stowledger.inventory import upsert
-from stowledger.inventory.run import Step, run_accounting, run_backfill, run_incremental
+from stowledger.inventory.run import SUMMARY_FILE, Step, run_accounting, run_backfill, run_incremental
 from stowledger.inventory.snapshot import fileset_snapshot
 from stowledger.inventory.store import FolderInventory, InventoryExport, read_inventory
 from stowledger.plans.defaults import RUN_TIME, working_copy
@@ -27,9 +26,9 @@ class _Stopped(Exception):
 
 def dry_run(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Extract, validate and report without changing the inventory; returns the run's summary."""
-    catalog, inventory = Catalog.from_folder(spark, data_dir), InventoryExport(spark, data_dir)
-    summary = run_accounting(catalog, inventory, output_dir or scratch_folder(spark, "run"))
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(F.from_json(F.lit(summary.to_json()), _DRY_RUN_COLUMNS))))
+    output_dir = output_dir or scratch_folder(spark, "run")
+    run_accounting(Catalog.from_folder(spark, data_dir), InventoryExport(spark, data_dir), output_dir)
+    return spark.read.schema(_DRY_RUN_COLUMNS).json(f"{output_dir}/{SUMMARY_FILE}")
 
 
 def write_run(
@@ -56,7 +55,8 @@ def inventory_backfill(
     inventory = FolderInventory(spark, scratch_folder(spark, "inventory"))
     inventory.table.replace(inventory.read())
     run_backfill(Catalog.from_folder(spark, data_dir), inventory, sorted({*new_years, run_time}))
-    return inventory.read().select("fileset_id", "source_file_count", "image_count", "total_bytes", *LIFECYCLE_SCHEMA.names)
+    measures = ["source_file_count", "image_count", "total_bytes"]
+    return inventory.read().select("fileset_id", *measures, *LIFECYCLE_SCHEMA.names)
 
 
 def write_run_restart(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -24,6 +24,7 @@ WITH ids(target, id) AS (
 SELECT table_name, column_name, count(content) AS row_count, count(content) - count(value) AS null_rows,
        count(value) FILTER (id IS NULL) AS dangling_rows, count(DISTINCT value) FILTER (id IS NULL) AS dangling_values,
        count(content) - count(DISTINCT content) AS repeated_rows
-FROM (SELECT *, (content ->> column_name)::BIGINT AS value FROM foreign_keys LEFT JOIN whole_rows USING (table_name)) named
+FROM (SELECT *, (content ->> column_name)::BIGINT AS value
+      FROM foreign_keys LEFT JOIN whole_rows USING (table_name)) named
 LEFT JOIN ids ON ids.target = named.target AND id = value
 GROUP BY ALL

@@ -2,7 +2,8 @@
 -- uses: held_files
 WITH frames AS (
     SELECT fileset_id,
-           unnest(regexp_extract(original_name, '(?s)^(|.*[^0-9])([0-9]{1,9})\.([^.]*)$', ['prefix', 'digits', 'suffix']))
+           unnest(regexp_extract(original_name, '(?s)^(|.*[^0-9])([0-9]{1,9})\.([^.]*)$',
+                                 ['prefix', 'digits', 'suffix']))
     FROM held_files
 )
 SELECT fileset_id, prefix, suffix, digits::BIGINT + 1 AS gap_start,

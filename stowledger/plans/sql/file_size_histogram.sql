@@ -5,6 +5,7 @@ WITH classes AS (
     FROM originalfile
     GROUP BY ALL
 )
-SELECT *, (sum(files) OVER upwards)::BIGINT AS cumulative_files, (sum(total_bytes) OVER upwards)::BIGINT AS cumulative_bytes
+SELECT *, (sum(files) OVER upwards)::BIGINT AS cumulative_files,
+       (sum(total_bytes) OVER upwards)::BIGINT AS cumulative_bytes
 FROM classes
 WINDOW upwards AS (ORDER BY size_class)

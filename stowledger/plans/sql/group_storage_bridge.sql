@@ -1,6 +1,7 @@
 -- Each group's way from its stored to its present bytes.
 -- uses: sized_filesets
-WITH old AS (SELECT fileset_id, group_id, coalesce(total_bytes, 0) AS bytes FROM fileset_inventory WHERE deleted_at IS NULL),
+WITH old AS (SELECT fileset_id, group_id, coalesce(total_bytes, 0) AS bytes
+             FROM fileset_inventory WHERE deleted_at IS NULL),
 new AS (SELECT fileset_id, group_id, total_bytes AS bytes FROM sized_filesets),
 moved AS (
     SELECT old.group_id AS origin, new.group_id AS destination, old.bytes

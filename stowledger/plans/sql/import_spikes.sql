@@ -8,7 +8,8 @@ WITH days AS (
 ), compared AS (
     SELECT days.*, coalesce(sum(earlier.day_bytes), 0)::BIGINT AS prior_bytes, count(earlier.day)::INTEGER AS prior_days
     FROM days
-    LEFT JOIN days earlier ON earlier.group_id IS NOT DISTINCT FROM days.group_id AND days.day - earlier.day BETWEEN 1 AND 28
+    LEFT JOIN days earlier
+        ON earlier.group_id IS NOT DISTINCT FROM days.group_id AND days.day - earlier.day BETWEEN 1 AND 28
     GROUP BY ALL
 )
 SELECT *, prior_bytes > 0 AND day_bytes::HUGEINT * prior_days > prior_bytes::HUGEINT * 5 AS is_spike FROM compared

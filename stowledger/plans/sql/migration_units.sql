@@ -2,7 +2,8 @@
 -- uses: held_files
 WITH RECURSIVE links(a, b) AS (
     SELECT 'fileset ' || fileset_id, 'file ' || originalfile_id FROM held_files
-    UNION SELECT 'fileset ' || origin.id, 'image ' || image.id FROM image JOIN fileset origin ON origin.id = image.fileset
+    UNION SELECT 'fileset ' || origin.id, 'image ' || image.id
+          FROM image JOIN fileset origin ON origin.id = image.fileset
     UNION SELECT 'dataset ' || parent, 'image ' || child
           FROM datasetimagelink JOIN dataset ON dataset.id = parent JOIN image ON image.id = child
     UNION SELECT 'project ' || parent, 'dataset ' || child

@@ -9,4 +9,5 @@ WITH used AS (
 )
 SELECT group_id, quota_bytes, group_name
 FROM used
-JOIN (VALUES (10000000000), (100000000000), (1000000000000), (10000000000000)) levels(quota_bytes) ON bytes >= quota_bytes
+JOIN (VALUES (10000000000), (100000000000), (1000000000000), (10000000000000)) levels(quota_bytes)
+    ON bytes >= quota_bytes

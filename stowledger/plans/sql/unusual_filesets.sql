@@ -8,6 +8,7 @@ WITH sizes AS (
     HAVING total_bytes > 0
 ), centred AS (SELECT *, quantile_disc(total_bytes, 0.5) OVER (PARTITION BY extension) AS median_bytes FROM sizes)
 SELECT *, 0.6745 * (ln(total_bytes) - ln(median_bytes))
-          / nullif(quantile_disc(abs(ln(total_bytes) - ln(median_bytes)), 0.5) OVER (PARTITION BY extension), 0) AS score
+          / nullif(quantile_disc(abs(ln(total_bytes) - ln(median_bytes)), 0.5) OVER (PARTITION BY extension), 0)
+       AS score
 FROM centred
 QUALIFY abs(score) > 3.5

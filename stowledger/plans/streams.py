@@ -31,7 +31,8 @@ def stream_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quota_alerts(spark: SparkSession, data_dir: str, *, levels: Sequence[int] = GROUP_QUOTAS) -> DataFrame:
     """One alert, exactly once, whenever arriving files take a group's bytes to a quota level."""
-    job = QuotaAlerts(replay_context(spark, data_dir, QuotaAlerts.streams), Catalog.from_folder(spark, data_dir), levels)
+    context = replay_context(spark, data_dir, QuotaAlerts.streams)
+    job = QuotaAlerts(context, Catalog.from_folder(spark, data_dir), levels)
     replay(job, data_dir)
     return job.alerts.read()
 

@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -29,6 +30,12 @@ def build_session(name: str = "stowledger", overrides: Mapping[str, str] | None
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that it costs no task."""
+    fields = schema if isinstance(schema, str) else schema.toDDL()
+    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS STRUCT<{fields}>) AS blank) WHERE false")
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that short ones fill the gaps that long ones leave.
 

@@ -1,5 +1,8 @@
 """The few file operations the jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -22,6 +25,17 @@ class Location:
         self._path = java_class(spark, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(self._settings)
 
+    def child(self, name: str) -> "Location":
+        """A location below this one."""
+        child = copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        return child
+
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it does not exist."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -40,15 +54,25 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all, and never replaces another."""
-        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid4().hex}")
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file in this folder. It appears whole or not at all, and replaces no other."""
+        draft = self.child(f"_draft-{uuid4().hex}")
         stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        draft.move_to(self.child(name))
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Create a folder with a new name in this one, and remove that folder when the block ends."""
+        folder = self.child(f"{prefix}-{uuid4().hex}")
+        folder.create_folder()
+        try:
+            yield folder.path
+        finally:
+            self._system.delete(folder._path, True)
 
     def move_to(self, target: "Location") -> None:
         """Rename, raising `FileExistsError` if the target is taken."""

@@ -1,10 +1,13 @@
 """Intermediate results that outlive any executor, kept in the folder named by `spark.checkpoint.dir`."""
 
 import tempfile
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowledger.sources.filesystem import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,10 +30,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder."""
+    """A new, unused path in the shared folder, for data that must outlast the call that writes it."""
     return f"{shared_folder(spark)}/stowledger-{label}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new folder in the shared one, removed when the block ends."""
+    return Location(spark, shared_folder(spark)).temporary_folder(f"stowledger-{label}")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. Suits narrow rows that are read again whole."""
     shared_folder(rows.sparkSession)

@@ -9,7 +9,7 @@ overwritten or removed, so readers are never disturbed and leftovers of a failed
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowledger.operators.joins import lookup
+from stowledger.session import no_rows
 from stowledger.sources.filesystem import Location
 
 
@@ -34,10 +35,15 @@ class StreamBatch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state: its data folders, oldest first, and the last batch of each stream."""
+    """One committed state.
+
+    It has the data folders, oldest first; the number of additions since the table was last replaced;
+    and the last batch of each stream that writes to it.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
+    additions: int = 0
     batches: dict[str, int] = field(default_factory=dict)
 
     def includes(self, batch: StreamBatch | None) -> bool:
@@ -53,8 +59,11 @@ class VersionedTable:
     """A table with atomic writes. One that was never written is empty.
 
     With a `key`, a row that is added replaces the earlier row of the same key, or removes it if the
-    new row meets the SQL condition `removed_if`. Added rows are kept in folders of their own, so a
-    small change costs a small write; after `max_folders` of them the table is written out whole again.
+    new row meets the SQL condition `removed_if`.
+
+    Added rows go to a folder of their own, so a small change costs a small write. Every `merge_every`
+    such folders are merged into one, and as many merged ones in turn, like the carries of a counter.
+    Both the number of folders and the times a row is rewritten thus grow only logarithmically.
     """
 
     spark: SparkSession
@@ -64,7 +73,7 @@ class VersionedTable:
     removed_if: str | None = None
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
-    max_folders: int = 16
+    merge_every: int = 8
 
     def version(self, number: int | None = None) -> Version:
         """A committed state; by default the latest."""
@@ -75,7 +84,7 @@ class VersionedTable:
         """The rows of a version; by default the latest. Later writes do not affect the result."""
         folders = (version or self.version()).folders
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         if self.key and len(folders) > 1:
             rows = self._overlay(self._scan(folders[:1]), self._latest_rows(folders[1:]))
         else:
@@ -88,7 +97,7 @@ class VersionedTable:
         folder = self._write(rows(self.read(base)) if callable(rows) else rows)
         if before_commit:
             before_commit()
-        self._commit(Version(base.number + 1, [folder], base.batches))
+        self._commit(Version(base.number + 1, [folder], 0, base.batches))
 
     def add(self, rows: Rows, batch: StreamBatch | None = None) -> None:
         """Add rows, whose keys must differ. A `batch` that the table already includes is skipped."""
@@ -96,11 +105,28 @@ class VersionedTable:
         if base.includes(batch):
             return
         added = rows(self.read(base)) if callable(rows) else rows
-        if self.key and len(base.folders) >= self.max_folders:
-            folders = [self._write(self._overlay(self.read(base), added))]
-        else:
-            folders = [*base.folders, self._write(added)]
-        self._commit(Version(base.number + 1, folders, base.batches | dict([batch] if batch else [])))
+        kept, carry = len(base.folders), base.additions + 1
+        while carry % self.merge_every == 0:
+            kept, carry = kept - (self.merge_every - 1), carry // self.merge_every
+        merged = base.folders[kept:]
+        if merged and self.key:
+            added = self._overlay(self._latest_rows(merged), added)
+        elif merged:
+            added = self._scan(merged).unionByName(added)
+        folders = [*base.folders[:kept], self._write(added)]
+        batches = base.batches | ({batch.stream: batch.number} if batch else {})
+        self._commit(Version(base.number + 1, folders, base.additions + 1, batches))
+
+    def unused_folders(self, versions_kept: int) -> list[str]:
+        """The data folders that none of the latest versions needs. Remove them only while no job is writing."""
+        latest = self._latest_number()
+        numbers = range(max(latest - versions_kept, 0) + 1, latest)
+        used = {folder for number in (*numbers, latest) for folder in self.version(number).folders}
+        return [f"{self.path}/data/{name}" for name in self._root.child("data").names() if name not in used]
+
+    @cached_property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return lookup(older, newer.select(*self.key), self.key, "left_anti").unionByName(newer)
@@ -127,12 +153,12 @@ class VersionedTable:
 
     def _commit(self, version: Version) -> None:
         try:
-            self._commit_file(version.number).create_text(json.dumps(asdict(version)))
+            self._root.child("_commits").create_text(_commit_name(version.number), json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed during the write; nothing was committed") from error
 
     def _commit_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_commits/{number:012d}.json")
+        return self._root.child(f"_commits/{_commit_name(number)}")
 
     def _latest_number(self) -> int:
         # Commits are numbered without holes, so a few probes find the last of any number of them.
@@ -143,3 +169,7 @@ class VersionedTable:
             middle = (present + absent) // 2
             present, absent = (middle, absent) if self._commit_file(middle).exists() else (present, middle)
         return present
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -15,13 +15,12 @@ from stowledger.sources.scratch import scratch_folder
 from stowledger.streaming.runtime import StreamContext, StreamingJob
 
 _EXPORT_BYTES_PER_STATE_PARTITION = 32 * 2**20
-_MIN_STATE_PARTITIONS = 4
 
 
 def replay_context(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> StreamContext:
-    """A new inbox and home in the shared folder, with as many state partitions as the tables' size calls for."""
+    """A new inbox and home in the shared folder, with a state partition per core, or more for large tables."""
     size = sum(Location(spark, table_path(data_dir, table)).size() for table in tables)
-    partitions = max(_MIN_STATE_PARTITIONS, size // _EXPORT_BYTES_PER_STATE_PARTITION)
+    partitions = max(spark.sparkContext.defaultParallelism, size // _EXPORT_BYTES_PER_STATE_PARTITION)
     folder = scratch_folder(spark, "stream")
     return StreamContext(spark, f"{folder}/inbox", f"{folder}/home", state_partitions=partitions)
 

@@ -13,6 +13,7 @@ from stowledger.functions.columns import named
 from stowledger.operators.joins import lookup
 from stowledger.operators.kernels import count_repeats
 from stowledger.schemas import CATALOG_SCHEMAS, LONG
+from stowledger.session import no_rows
 from stowledger.sources.catalog import with_library_names
 from stowledger.sources.versioned import StreamBatch, VersionedTable
 
@@ -58,6 +59,8 @@ class StreamContext:
         """Call `apply` on each micro-batch. After a failure it sees the last one again, under the same name."""
 
         def apply_named(rows: DataFrame, number: int) -> None:
+            # The union moves the batch into the caller's session, where adaptive execution is on.
+            rows = no_rows(self.spark, rows.schema).union(rows)
             apply(rows, StreamBatch(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -42,7 +42,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_same_result(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names and types, and the same rows; floats may differ in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     found, wanted = rows_of(actual), rows_of(expected)
     if len(found) != len(wanted) or not all(map(_same_row, found, wanted)):
         extra, missing = list(Counter(found) - Counter(wanted)), list(Counter(wanted) - Counter(found))

@@ -96,7 +96,8 @@ def messy_tables(seed: int, negative_totals: bool = False) -> dict[str, list[tup
         return json.dumps(kept, ensure_ascii=rng.random() < 0.5) if rng.random() < 0.85 else rng.choice(_BROKEN_LISTS)
 
     def stored(fileset: int, owner: int | None, group: int | None) -> tuple:
-        paths = {file: [p for s, f, p in entries if (s, f) == (fileset, file)] for s, file, _ in entries if s == fileset}
+        entered = [entry[1:] for entry in entries if entry[0] == fileset]
+        paths = {file: [path for other, path in entered if other == file] for file, _ in entered}
         own = sorted(file for file in paths if file in files)
         manifest = [
             {"client_path": min((p for p in paths[file] if p is not None), default=None), "name": files[file][0]}

@@ -75,7 +75,8 @@ def test_failures_give_their_reason_and_a_failing_status(command, data_with, tmp
 def test_stream_takes_what_has_arrived(command, small_data, tmp_path):
     Path(tmp_path, "inbox/fileset").mkdir(parents=True)
     shutil.copy(f"{small_data}/fileset.parquet", tmp_path / "inbox/fileset")
-    assert command(f"stream import-sessions --catalog {small_data} --inbox {tmp_path}/inbox --home {tmp_path}/home") == 0
+    folders = f"--inbox {tmp_path}/inbox --home {tmp_path}/home"
+    assert command(f"stream import-sessions --catalog {small_data} {folders}") == 0
     assert list(Path(tmp_path, "home/sessions/_commits").glob("*.json"))
 
 

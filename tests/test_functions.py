@@ -15,7 +15,9 @@ from stowledger.functions.json_lists import is_json_array, json_objects, readabl
 from tests.support.compare import frame, rows_of
 
 # A Spark job per value would be slow, so each example is a whole batch of values.
-batched = settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+batched = settings(
+    max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 
 def batches_of(values):
@@ -25,7 +27,8 @@ def batches_of(values):
 # Deliberately corrupted JSON, made up for the test.
 NEARLY_JSON = [
     *["[1] x", "[1]]", "[1]}", "[1],[2]", '[1],"a":[2]', '[1],"closed":true}', "[1", "[1,]", "[01]", "[NaN]", "[tru]"],
-    *["['a']", "[{a:1}]", '["a\tb"]', r'["\x"]', r'["\u12"]', "[1]//", "\f[]", '"[]"', "{}", "", " \r\n[]\t", '["it\'s"]'],
+    *["['a']", "[{a:1}]", '["a\tb"]', r'["\x"]', r'["\u12"]', "[1]//", "\f[]"],
+    *['"[]"', "{}", "", " \r\n[]\t", '["it\'s"]'],
     *['[{"name":"a"},1]', '[{"name":"a"},null]', '[[{"name":"a"}]]', '[{"other":[{}],"name":"\\u00e9"},{}]'],
 ]
 TOKENS = ["[", "]", "[]", ",", "{}", "{", "}", '{"name":"a"}', '"name"', ":", "1", "null", " ", "'", '"', "\\"]
@@ -71,9 +74,10 @@ def test_readable_json_adds_blanks_only_outside_strings(spark, lists):
 @given(batches_of(st.tuples(awkward_text, awkward_text, awkward_text)))
 def test_directories(spark, triples):
     pairs = [(shared + first, shared + second) for shared, first, second in triples]
-    folders = frame(spark, pairs, "p STRING, q STRING").withColumns({"a": paths.directory("p"), "b": paths.directory("q")})
-    columns = ["a", paths.depth("a"), paths.ancestors("a"), paths.common_ancestor("a", "b"), paths.literal_directory("p")]
-    for (p, q), found in zip(pairs, folders.select(*columns).collect()):
+    both = frame(spark, pairs, "p STRING, q STRING")
+    folders = both.withColumns({"a": paths.directory("p"), "b": paths.directory("q")})
+    columns = ["a", paths.depth("a"), paths.ancestors("a"), paths.common_ancestor("a", "b")]
+    for (p, q), found in zip(pairs, folders.select(*columns, paths.literal_directory("p")).collect()):
         a, b = ([piece for piece in re.split(r"[/\\]", path)[:-1] if piece] for path in (p, q))
         above = ["/".join(a[: depth + 1]) for depth in range(len(a))]
         literal = p[: max(p.rfind("/"), p.rfind("\\")) + 1]
@@ -105,7 +109,8 @@ def test_units_are_exact_and_break_ties_to_even(spark, sizes):
     ],
 )
 def test_fingerprints_ignore_order_and_respect_repeats(spark, first, second, same):
-    rows = frame(spark, [(1, *row) for row in first] + [(2, *row) for row in second], "bag INT, name STRING, size BIGINT")
+    bags = [(1, *row) for row in first] + [(2, *row) for row in second]
+    rows = frame(spark, bags, "bag INT, name STRING, size BIGINT")
     prints = rows.withColumn("digest", row_digest("name", "size")).groupBy("bag").agg(bag_fingerprint("digest"))
     (_, one), (_, other) = rows_of(prints)
     assert (one == other) is same

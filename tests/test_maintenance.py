@@ -37,7 +37,8 @@ def test_soft_delete_refuses_an_empty_catalog(catalog_with, inventory_of):
 
 
 def test_purge_restarted_between_its_two_writes_loses_and_doubles_nothing(spark, inventory_of, tmp_path):
-    old = [inventory_row(1, deleted_at=datetime(2022, 5, 1)), inventory_row(2, deleted_at=CUTOFF - timedelta.resolution)]
+    just_before = CUTOFF - timedelta.resolution
+    old = [inventory_row(1, deleted_at=datetime(2022, 5, 1)), inventory_row(2, deleted_at=just_before)]
     recent = [inventory_row(3, deleted_at=CUTOFF), inventory_row(4)]
     inventory = inventory_of(*old, *recent)
     archive = maintenance.archive_table(spark, str(tmp_path / "archive"))

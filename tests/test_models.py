@@ -48,7 +48,8 @@ def test_size_estimates_halve_the_error_of_the_median(spark, sample_data):
     sql = """SELECT avg(abs(ln(estimated_bytes / size))),
                     avg(abs(ln((SELECT median(size) FROM originalfile WHERE size > 0 AND id % 10 <> 0) / size)))
              FROM estimates JOIN originalfile ON id = originalfile_id WHERE role = 'held_out'"""
-    ((error, error_of_median),) = rows_of(run_sql(sql, folder, estimates=models.missing_size_estimates(spark, folder).toArrow()))
+    estimates = models.missing_size_estimates(spark, folder).toArrow()
+    ((error, error_of_median),) = rows_of(run_sql(sql, folder, estimates=estimates))
     assert error <= error_of_median / 2
 
 
@@ -64,14 +65,16 @@ def test_size_estimates_cover_every_target_without_reading_its_size(spark, messy
 
 
 def test_size_estimate_without_anything_to_learn_from(spark, data_with):
-    assert rows_of(models.missing_size_estimates(spark, data_with(originalfile=[(1, None, None)]))) == [(1, "missing", 1.0)]
+    folder = data_with(originalfile=[(1, None, None)])
+    assert rows_of(models.missing_size_estimates(spark, folder)) == [(1, "missing", 1.0)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_profile_clusters_are_tight_and_settled(spark, sample_data, scale):
     found = rows_of(models.fileset_profile_clusters(spark, sample_data(scale)))
     snapshot = run_sql(plain_sql("fileset_snapshot"), sample_data(scale))
-    assert [row[:4] for row in found] == rows_of(snapshot.select(["fileset_id", "total_bytes", "source_file_count", "image_count"]))
+    measures = snapshot.select(["fileset_id", "total_bytes", "source_file_count", "image_count"])
+    assert [row[:4] for row in found] == rows_of(measures)
     points, clusters = np.log1p(np.maximum([row[1:4] for row in found], 0)), np.array([row[4] for row in found])
     assert set(clusters) == set(range(8))
     centres = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(8)])

@@ -68,4 +68,5 @@ def test_placement_is_even_and_splits_far_less_than_hashing(spark, sample_data,
 
     hashed = placement.selectExpr("fileset_id", "total_bytes", "pmod(hash(fileset_id), 4) AS node")
     by_chance = placement_quality(catalog, hashed).toArrow().to_pandas()
-    assert (quality.split_datasets + quality.split_files).sum() < (by_chance.split_datasets + by_chance.split_files).sum() / 2
+    splits = ["split_datasets", "split_files"]
+    assert quality[splits].to_numpy().sum() < by_chance[splits].to_numpy().sum() / 2

@@ -96,7 +96,8 @@ def test_run_refuses_an_output_folder_that_exists(catalog, inventory, tmp_path):
 def test_incremental_run_writes_only_what_is_due_and_then_nothing(catalog, inventory):
     assert run_incremental(catalog, inventory, NOW).row_count == 2
     revived, inserted = (*SMALL_SNAPSHOT[1], FIRST_RUN, NOW, None), (*SMALL_SNAPSHOT[3], NOW, NOW, None)
-    assert rows_of(inventory.read()) == [SMALL_INVENTORY[0], revived, SMALL_INVENTORY[2], inserted, *SMALL_INVENTORY[3:]]
+    stale, _, also_stale, *departed = SMALL_INVENTORY
+    assert rows_of(inventory.read()) == [stale, revived, also_stale, inserted, *departed]
     assert run_incremental(catalog, inventory, NOW + timedelta(days=1)).passed
     assert inventory.table.version().number == 2
 

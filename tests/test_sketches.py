@@ -33,7 +33,8 @@ def test_distinct_files_are_within_five_percent_at_every_level(spark, data_dir,
 
 
 def test_size_quantiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir):
-    sql = "-- uses: file_extensions\nSELECT extension, list(size ORDER BY size) FROM file_extensions WHERE size >= 0 GROUP BY 1"
+    sql = """-- uses: file_extensions
+             SELECT extension, list(size ORDER BY size) FROM file_extensions WHERE size >= 0 GROUP BY 1"""
     sizes = dict(rows_of(run_sql(with_used_statements(sql), data_dir)))
     found = rows_of(files.approx_file_size_quantiles(spark, data_dir))
     assert [row[:3] for row in found] == [(name, p, len(sizes[name])) for name in sorted(sizes) for p in (50, 90, 99)]
@@ -45,7 +46,8 @@ def test_size_quantiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir)
 
 @pytest.mark.parametrize("one_in", [20, 1000])
 def test_frequent_directories_miss_none_and_admit_no_rare_one(spark, data_dir, one_in):
-    sql = r"SELECT regexp_extract(clientpath, '(?s)^.*[/\\]') AS folder, count(*) FROM filesetentry WHERE folder <> '' GROUP BY 1"
+    sql = r"""SELECT regexp_extract(clientpath, '(?s)^.*[/\\]') AS folder, count(*)
+              FROM filesetentry WHERE folder <> '' GROUP BY 1"""
     exact = dict(rows_of(run_sql(sql, data_dir)))
     total = sum(exact.values())
     found = rows_of(files.frequent_client_directories(spark, data_dir, one_in=one_in))

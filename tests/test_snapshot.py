@@ -2,7 +2,6 @@
 
 import json
 import random
-from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq

@@ -66,7 +66,8 @@ def test_each_quota_alert_is_raised_once_when_its_level_is_reached(spark, contex
     feed(job, "alerts", filesetentry=[(1, 11, None)])
     assert rows_of(job.alerts.read()) == [(10, 100_000, "lab-a")]
     feed(job, "usage", filesetentry=[(4, 11, None), (4, 12, None), (3, 11, None)])
-    assert [row[:2] for row in rows_of(job.alerts.read())] == [(10, 100_000), (10, 200_000), (10, 250_000), (98, 100_000)]
+    raised = [row[:2] for row in rows_of(job.alerts.read())]
+    assert raised == [(10, 100_000), (10, 200_000), (10, 250_000), (98, 100_000)]
 
 
 def test_daily_imports_match_whichever_side_comes_first_however_late(context, feed):

@@ -56,7 +56,10 @@ def test_lowest_id_comes_before_the_order_of_rules(batch):
 def test_every_violation_is_listed_but_its_row_set_aside_once(batch):
     bad = inventory_row(2, image_count=None)
     rows = batch(inventory_row(1), bad)
-    assert rows_of(row_violations(rows)) == [(2, 3, "negative_image_count", True), (2, 4, "too_many_uncontained", False)]
+    assert rows_of(row_violations(rows)) == [
+        (2, 3, "negative_image_count", True),
+        (2, 4, "too_many_uncontained", False),
+    ]
     assert rows_of(invalid_rows(rows)) == [bad]
 
 

@@ -50,16 +50,33 @@ def test_the_second_of_two_concurrent_writers_fails(table, rows):
     assert rows_of(table().read()) == [(2, 2)]
 
 
-def test_keyed_writes_behave_like_a_dictionary_across_compactions(table, rows):
-    keyed = table(key=["id"], removed_if="value = 0", max_folders=3)
+def test_keyed_writes_behave_like_a_dictionary_across_merges(table, rows):
+    keyed = table(key=["id"], removed_if="value = 0", merge_every=3)
     rng, model = random.Random(0), {}
-    for _ in range(8):
+    for _ in range(10):
         changes = {key: rng.choice([0, 1, 2, None]) for key in rng.sample([None, 1, 2, 3, 4], 3)}
         keyed.add(rows(*changes.items()))
         model |= changes
         stored = rows_of(keyed.read())
         assert len(stored) == len(dict(stored)) and dict(stored) == {k: v for k, v in model.items() if v != 0}
-        assert len(keyed.version().folders) <= 3
+
+
+def test_added_folders_are_merged_without_rewriting_the_rest(table, rows):
+    log = table(merge_every=2)
+    log.replace(rows((0, 0)))
+    (base,) = log.version().folders
+    for number in range(1, 9):
+        log.add(rows((number, 0)))
+        assert log.version().folders[0] == base and len(log.version().folders) == 1 + number.bit_count()
+    assert rows_of(log.read()) == [(number, 0) for number in range(9)]
+
+
+def test_unused_folders_are_those_of_older_versions(table, rows):
+    for value in range(3):
+        table().replace(rows((1, value)))
+    (oldest,) = table().version(1).folders
+    assert table().unused_folders(versions_kept=2) == [f"{table().path}/data/{oldest}"]
+    assert [len(table().unused_folders(kept)) for kept in (0, 1, 9)] == [2, 2, 0]
 
 
 def test_a_replayed_batch_is_skipped_even_after_other_writes(table, rows):
