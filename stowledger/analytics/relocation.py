@@ -1,14 +1,13 @@
-"""Moving data: what has to move together, and where it should go."""
+"""Moving data: what has to move together, and how it fits on archive volumes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
-from stowledger.inventory.rollups import entry_pairs, fileset_datasets, held_files, of_existing_filesets, sized_filesets
+from stowledger.inventory.rollups import entry_pairs, of_existing_filesets
 from stowledger.inventory.upsert import active
 from stowledger.operators.components import connected_components, with_component
 from stowledger.operators.joins import lookup
-from stowledger.operators.ordered import running_totals
 from stowledger.operators.packing import pack_bins
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import checkpointed
@@ -86,64 +85,6 @@ def archive_volume_plan(inventory: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def storage_node_placement(catalog: Catalog, nodes: int, levels: int = 3) -> DataFrame:
-    """A storage `node`, from 0, for every fileset: bytes are even, and related filesets mostly share one.
-
-    Filesets are related through common datasets and shared files. They are clustered in `levels`
-    steps, each of which joins every cluster to the one it is most strongly tied to, then laid out
-    cluster by cluster on a line that is cut into stretches of equal bytes (after Aydin, Bateni and
-    Mirrokni, 2016). A node's load differs from the mean by less than the largest fileset.
-    """
-    sharing = _shared_things(catalog)
-    things = sharing.groupBy("kind", "thing").agg(*named(b="min(fileset_id)", holders="count(*)")).where("holders > 1")
-    # Each thing ties its holders to the first of them, and the more it has, the less each tie weighs.
-    ties = lookup(sharing, things, ["kind", "thing"]).selectExpr(
-        "fileset_id AS a", "b", "1 + 1000000 DIV (holders - 1) AS weight"
-    )
-    filesets = sized_filesets(catalog).selectExpr("fileset_id", "total_bytes", "fileset_id AS cluster_0")
-    for level in range(levels):
-        ties = checkpointed(
-            ties.where("a <> b")
-            .groupBy(*named(a="least(a, b)", b="greatest(a, b)"))
-            .agg(*named(weight="sum(weight)"))
-        )
-        clusters = _strongest_tie_clusters(ties)
-        filesets = with_component(filesets, f"cluster_{level}", clusters)
-        filesets = filesets.withColumnRenamed("component", f"cluster_{level + 1}")
-        ties = ties.join(clusters.toDF("a", "new_a"), "a").join(clusters.toDF("b", "new_b"), "b")
-        ties = ties.selectExpr("new_a AS a", "new_b AS b", "weight")
-
-    load = "greatest(total_bytes, 1)"
-    line = running_totals(filesets, [], [f"cluster_{level}" for level in range(levels, -1, -1)], bytes=load)
-    middle = f"CAST(running_bytes - {load} + {load} DIV 2 AS DECIMAL(19, 0))"
-    return line.selectExpr("fileset_id", "total_bytes", f"CAST({middle} * {nodes:d} DIV overall_bytes AS INT) AS node")
-
-
-def placement_quality(catalog: Catalog, placement: DataFrame) -> DataFrame:
-    """Per node of a placement: its load, and how many of its datasets and shared files are also on another."""
-    loads = placement.groupBy("node").agg(*named(filesets="count(*)", total_bytes="sum(total_bytes)"))
-    presence = (
-        _shared_things(catalog)
-        .join(placement, "fileset_id")
-        .groupBy("kind", "thing", "node")
-        .agg(*named(holders="count(*)"))
-    )
-    things = presence.groupBy("kind", "thing").agg(*named(all_holders="sum(holders)"))
-    spans = (
-        lookup(presence, things, ["kind", "thing"])
-        .groupBy("node")
-        .agg(
-            *named(
-                datasets="count_if(kind = 'dataset')",
-                split_datasets="count_if(kind = 'dataset' AND holders < all_holders)",
-                shared_files="count_if(kind = 'file' AND all_holders > 1)",
-                split_files="count_if(kind = 'file' AND holders < all_holders)",
-            )
-        )
-    )
-    return loads.join(spans, "node", "left").fillna(0)
-
-
 def _node(kind: str, column: str | None = None) -> str:
     """SQL for one number per kind and id. Ids may use all 64 bits, so it is a decimal."""
     return f"CAST({column or kind} AS DECIMAL(19, 0)) * {len(_NODE_KINDS)} + {_NODE_KINDS.index(kind)}"
@@ -165,22 +106,3 @@ def _file_ties(catalog: Catalog) -> tuple[DataFrame, DataFrame]:
     booked = files.groupBy(*named(fileset_id="first_holder")).agg(*totals)
     ties = lookup(pairs, files.where("holders > 1"), "originalfile_id").where("fileset_id <> first_holder")
     return booked, ties.select("fileset_id", "first_holder")
-
-
-def _shared_things(catalog: Catalog) -> DataFrame:
-    """(fileset_id, kind, thing) for each existing fileset's existing datasets and files."""
-    datasets = fileset_datasets(catalog).selectExpr("fileset_id", "'dataset' AS kind", "dataset_id AS thing")
-    files = held_files(catalog).selectExpr("fileset_id", "'file' AS kind", "originalfile_id AS thing")
-    return of_existing_filesets(datasets.union(files), catalog)
-
-
-def _strongest_tie_clusters(ties: DataFrame) -> DataFrame:
-    """(node, cluster) after every node has joined its most strongly tied one; named after the lowest node."""
-    choices = (
-        ties.selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight")
-        .groupBy("a")
-        .agg(*named(b="min_by(b, struct(-weight, b))"))
-    )
-    labels = connected_components(choices)
-    names = labels.groupBy("component").agg(*named(cluster="min(node)"))
-    return checkpointed(lookup(labels, names, "component").select("node", "cluster"))

@@ -10,6 +10,7 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
@@ -27,7 +28,8 @@ from stowledger.sources.catalog import Catalog
 from stowledger.sources.database import Database
 from stowledger.sources.export import export_catalog
 from stowledger.sources.parquet import read_table
-from stowledger.sources.scratch import scratch_folder
+from stowledger.sources.scratch import temporary_folder
+from stowledger.sources.versioned import VersionedTable
 from stowledger.streaming.files import FileTotals, QuotaAlerts
 from stowledger.streaming.images import ImageContainment
 from stowledger.streaming.imports import DailyImports, ImportSessions
@@ -56,7 +58,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command is not _list:
         options.spark = spark or build_session()
     try:
-        return options.command(options) or 0
+        with ExitStack() as options.cleanup:
+            return options.command(options) or 0
     except (RuntimeError, OSError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -98,6 +101,12 @@ def _history(options: Options) -> None:
     maintenance.record_history(history, sized_filesets(_catalog(options)), options.run_time)
 
 
+def _unused(options: Options) -> None:
+    """List the data folders of an inventory or other table that only older versions need."""
+    for folder in VersionedTable(options.spark, options.table, INVENTORY_SCHEMA).unused_folders(options.keep):
+        print(folder)
+
+
 def _stream(options: Options) -> None:
     """Start or resume a streaming job."""
     context = StreamContext(options.spark, options.inbox, options.home, options.interval)
@@ -124,7 +133,7 @@ def _catalog(options: Options) -> Catalog:
         return Catalog.from_folder(options.spark, options.catalog)
     source = _database(options, "catalog")
     source.check_account(options.catalog_account, read_only=True)
-    return export_catalog(source, scratch_folder(options.spark, "export"))
+    return export_catalog(source, options.cleanup.enter_context(temporary_folder(options.spark, "export")))
 
 
 def _inventory(options: Options) -> InventoryStore:
@@ -190,6 +199,10 @@ def _parser() -> argparse.ArgumentParser:
     option = add("history", _history, catalog, inventory, clock)
     option("--history", required=True, help="folder of the history")
 
+    option = add("unused", _unused)
+    option("--table", required=True, help="folder of the table")
+    option("--keep", type=int, default=2, help="how many of the latest versions must stay readable")
+
     option = add("stream", _stream, catalog, inventory)
     option("job", choices=_STREAMS)
     option("--inbox", required=True, help="folder in whose <table>/ subfolders Parquet files arrive")

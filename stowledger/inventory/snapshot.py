@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stowledger.inventory.rollups import file_rollup, image_rollup, location_rollup, of_existing_filesets
+from stowledger.operators.joins import narrowed
 from stowledger.schemas import SNAPSHOT_SCHEMA
 from stowledger.sources.catalog import Catalog
 
@@ -41,11 +42,16 @@ def fileset_snapshot(catalog: Catalog) -> DataFrame:
 
 
 def partial_snapshot(catalog: Catalog, filesets: DataFrame) -> DataFrame:
-    """The snapshot rows of the given filesets. Entries and images of others are dropped before any grouping."""
+    """The snapshot rows of the given filesets. What belongs to others is dropped before any grouping."""
     chosen = catalog.replacing(fileset=filesets)
+    entries = of_existing_filesets(narrowed(catalog.entries, filesets, "fileset_id"), chosen)
+    images = of_existing_filesets(narrowed(catalog.images, filesets, "fileset_id"), chosen)
     return fileset_snapshot(
         chosen.replacing(
-            filesetentry=of_existing_filesets(catalog.entries, chosen),
-            image=of_existing_filesets(catalog.images, chosen),
+            filesetentry=entries,
+            originalfile=narrowed(catalog.files, entries, "originalfile_id"),
+            image=images,
+            datasetimagelink=narrowed(catalog.image_links, images, "image_id"),
+            audit_event=narrowed(catalog.events, filesets, "creation_id"),
         )
     )

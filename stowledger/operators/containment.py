@@ -44,7 +44,8 @@ def best_earlier_sets(members: DataFrame, share: Fraction, min_items: int = 1) -
         .selectExpr("set_id", "inherited_items - greatest(needed, shared_items) + 1 AS prefix_length")
     )
     # A set that adds no common item to those of its family's head can never beat that head.
-    rivals = lookup(common, sets.where("set_id > head AND NOT introduces").select("set_id"), "set_id", "left_anti")
+    outdone = sets.selectExpr("set_id", "set_id > head AND NOT introduces AS outdone")
+    rivals = lookup(common, outdone, "set_id", "left").where("outdone IS NOT TRUE")
     candidates = (
         _rarest_items(inherited, unsettled)
         .join(rivals.selectExpr("item", "set_id AS match_id"), "item")

@@ -1,10 +1,16 @@
-"""Joins on keys of which one may hold a large share of the rows."""
+"""Joins in which one key holds a large share of the rows, or one side is far larger than the other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowledger.sources.scratch import checkpointed
+
+# A table is worth narrowing from this size on, and this many ids broadcast as about 100 MB.
+MIN_BYTES_TO_NARROW = 256 * 2**20
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table with one or a few rows per key. Null matches null, as in a grouping.
@@ -20,3 +26,20 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how:
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
     joined = rows.join(per_key.withColumnsRenamed(theirs), condition, how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*theirs.values())
+
+
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A part of `table` that has every row whose id `key` occurs in `batch`, and perhaps others.
+
+    Joining a small batch to a huge table would shuffle the whole table. If a count shows that the
+    batch has few ids, they are broadcast and the table is filtered as it is read. Otherwise, or if it
+    is small anyway, it is returned whole.
+    """
+    if _estimated_bytes(table) < MIN_BYTES_TO_NARROW:
+        return table
+    ids = checkpointed(batch.select(key).distinct())
+    return lookup(table, F.broadcast(ids), key, "left_semi") if ids.count() <= MAX_BROADCAST_IDS else table
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowledger.analytics import relocation
+from stowledger.analytics import placement, relocation
 from stowledger.inventory.store import read_inventory
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import checkpointed, scratch_folder
@@ -29,10 +29,10 @@ def archive_volume_plan(spark: SparkSession, data_dir: str, *, capacity: int = 2
 
 def storage_node_placement(spark: SparkSession, data_dir: str, *, nodes: int = _STORAGE_NODES) -> DataFrame:
     """A storage node for each fileset, so that bytes are even and few datasets or shared files are split."""
-    return relocation.storage_node_placement(Catalog.from_folder(spark, data_dir), nodes)
+    return placement.storage_node_placement(Catalog.from_folder(spark, data_dir), nodes)
 
 
 def storage_node_balance(spark: SparkSession, data_dir: str, *, nodes: int = _STORAGE_NODES) -> DataFrame:
     """How good that placement is: each node's load, and its datasets and shared files that are split."""
     catalog = Catalog.from_folder(spark, data_dir)
-    return relocation.placement_quality(catalog, checkpointed(relocation.storage_node_placement(catalog, nodes)))
+    return placement.placement_quality(catalog, checkpointed(placement.storage_node_placement(catalog, nodes)))

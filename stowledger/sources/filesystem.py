@@ -88,13 +88,15 @@ class Location:
             raise error(f"cannot move {self.path} to {target.path}")
 
     def parquet_columns(self) -> list[str] | None:
-        """The column names in the footer of one Parquet file here, or None if there is no file."""
+        """The columns of one Parquet file here, with those in its folders' names; None if there is no file."""
         root = self._system.makeQualified(self._path).toString()
         files = self._system.listFiles(self._path, True)
         while files.hasNext():
             file = files.next().getPath()
-            if not any(piece.startswith(("_", ".")) for piece in file.toString().removeprefix(root).split("/")):
+            pieces = file.toString().removeprefix(root).split("/")
+            if not any(piece.startswith(("_", ".")) for piece in pieces):
                 reader = java_class(self.spark, "org.apache.parquet.hadoop.ParquetFileReader")
                 schema = reader.readFooter(self._settings, file).getFileMetaData().getSchema()
-                return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+                partitions = [piece.partition("=")[0] for piece in pieces if "=" in piece]
+                return [schema.getFieldName(index) for index in range(schema.getFieldCount())] + partitions
         return None

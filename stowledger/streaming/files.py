@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowledger.analytics.growth import with_levels_reached
 from stowledger.functions.columns import named
-from stowledger.operators.joins import lookup
+from stowledger.operators.joins import lookup, narrowed
 from stowledger.session import run_together
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import checkpointed
@@ -51,11 +51,13 @@ class FileTotals:
 
     def _apply(self, entries: DataFrame, batch: StreamBatch) -> None:
         pair = ["fileset_id", "originalfile_id"]
+        counted = narrowed(self._counted.read(), entries, "originalfile_id")
+        files = narrowed(self.catalog.files, entries, "originalfile_id")
         pairs = checkpointed(
             entries.groupBy(*pair)
             .agg(*named(entries="count(*)"))
-            .join(self._counted.read().selectExpr("*", "true AS counted"), pair, "left")
-            .join(self.catalog.files.selectExpr("*", "true AS found"), "originalfile_id", "left")
+            .join(counted.selectExpr("*", "true AS counted"), pair, "left")
+            .join(files.selectExpr("*", "true AS found"), "originalfile_id", "left")
             .selectExpr(
                 *pair,
                 "entries",
@@ -97,12 +99,15 @@ class QuotaAlerts:
 
     def _apply(self, entries: DataFrame, batch: StreamBatch) -> None:
         pair = ["group_id", "originalfile_id"]
+        filesets = narrowed(self.catalog.filesets, entries, "fileset_id")
+        counted = narrowed(self._counted.read(), entries, "originalfile_id")
+        files = narrowed(self.catalog.files, entries, "originalfile_id")
         new_files = checkpointed(
-            entries.join(self.catalog.filesets.where("group_id IS NOT NULL"), "fileset_id")
+            entries.join(filesets.where("group_id IS NOT NULL"), "fileset_id")
             .select(*pair)
             .distinct()
-            .join(self._counted.read(), pair, "left_anti")
-            .join(self.catalog.files.where("size_bytes > 0").drop("name"), "originalfile_id")
+            .join(counted, pair, "left_anti")
+            .join(files.where("size_bytes > 0").drop("name"), "originalfile_id")
         )
         growth = new_files.groupBy("group_id").agg(*named(used_bytes="sum(size_bytes)"))
         accumulate(self.usage, growth, {"used_bytes": "sum"}, batch)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stowledger.functions.columns import named
+from stowledger.operators.joins import narrowed
 from stowledger.operators.sessions import sessions, with_slots_near
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import checkpointed
@@ -64,8 +65,9 @@ class ImportSessions:
         return self.context.start(self.context.arrivals("fileset").where("owner_id IS NOT NULL"), self._apply)
 
     def _apply(self, filesets: DataFrame, batch: StreamBatch) -> None:
+        events = narrowed(self.catalog.events, filesets, "creation_id")
         arrived = checkpointed(
-            filesets.join(self.catalog.events.where("imported_at IS NOT NULL"), "creation_id").selectExpr(
+            filesets.join(events.where("imported_at IS NOT NULL"), "creation_id").selectExpr(
                 "owner_id", "imported_at AS session_start", "imported_at AS session_end", "1L AS filesets"
             )
         )
@@ -74,7 +76,7 @@ class ImportSessions:
     def _changes(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         busy_slots = with_slots_near(arrived, self.gap, reach=1).select("owner_id", "slot").distinct()
         nearby = (
-            with_slots_near(stored, self.gap, reach=0)
+            with_slots_near(narrowed(stored, arrived, "owner_id"), self.gap, reach=0)
             .join(busy_slots, ["owner_id", "slot"], "left_semi")
             .drop("slot")
             .distinct()

@@ -1,16 +1,18 @@
 """What all streaming jobs share: where rows arrive, where progress is kept, and exactly-once batches."""
 
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stowledger.functions.columns import named
-from stowledger.operators.joins import lookup
+from stowledger.operators.joins import lookup, narrowed
 from stowledger.operators.kernels import count_repeats
 from stowledger.schemas import CATALOG_SCHEMAS, LONG
 from stowledger.session import no_rows
@@ -75,7 +77,9 @@ class StreamContext:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         for key, value in settings.items() - session.conf.getAll.items():
-            session.conf.set(key, value)
+            # Settings of the cluster cannot be changed, and apply to every session anyway.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
         return session
 
 
@@ -102,7 +106,7 @@ def accumulate(table: VersionedTable, changes: DataFrame, merge: Mapping[str, st
     """Fold a batch's `changes`, one row per key, into a table; `merge` names each column's aggregate function."""
 
     def updated(stored: DataFrame) -> DataFrame:
-        touched = lookup(stored, changes.select(*table.key), table.key, "left_semi")
+        touched = lookup(narrowed(stored, changes, table.key[0]), changes.select(*table.key), table.key, "left_semi")
         merged = {column: f"{function}({column})" for column, function in merge.items()}
         return touched.unionByName(changes).groupBy(*table.key).agg(*named(**merged))
 

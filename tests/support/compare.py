@@ -22,14 +22,17 @@ def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
     return spark.createDataFrame(table, schema)
 
 
-def run_sql(sql: str, data_dir: str, **results: pa.Table) -> pa.Table:
-    """Run SQL in DuckDB over the folder's tables and any further ones given."""
+def physical_plan(rows: DataFrame) -> str:
+    """The text of `explain("formatted")`."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """Run SQL in DuckDB over the folder's tables."""
     with duckdb.connect() as connection:
         for table in (*CATALOG_SCHEMAS, INVENTORY_TABLE):
             path = Path(table_path(data_dir, table))
             connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(table)
-        for name, rows in results.items():
-            connection.register(name, rows)
         return connection.sql(sql).to_arrow_table()
 
 

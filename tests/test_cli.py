@@ -44,6 +44,10 @@ def test_life_of_a_folder_inventory(spark, command, small_data, tmp_path, monkey
     assert command(f"purge --inventory {tmp_path}/inventory --archive {tmp_path}/archive --cutoff 2026-01-01") == 0
     assert (inventory.count(), archive_table(spark, f"{tmp_path}/archive").read().count()) == (4, 2)
 
+    capsys.readouterr()
+    assert command(f"unused --table {tmp_path}/inventory --keep 1") == 0
+    assert len(capsys.readouterr().out.split()) == 3
+
 
 def test_run_between_two_databases(spark, command, small_data, tmp_path, monkeypatch, capsys):
     with embedded_database(spark, "reader") as source, embedded_database(spark, "writer") as target:

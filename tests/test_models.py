@@ -45,20 +45,18 @@ def test_deletion_risk_with_one_outcome_only(spark, data_with, deleted_at):
 
 def test_size_estimates_halve_the_error_of_the_median(spark, sample_data):
     folder = sample_data("sf0.01")
-    sql = """SELECT avg(abs(ln(estimated_bytes / size))),
-                    avg(abs(ln((SELECT median(size) FROM originalfile WHERE size > 0 AND id % 10 <> 0) / size)))
-             FROM estimates JOIN originalfile ON id = originalfile_id WHERE role = 'held_out'"""
-    estimates = models.missing_size_estimates(spark, folder).toArrow()
-    ((error, error_of_median),) = rows_of(run_sql(sql, folder, estimates=estimates))
-    assert error <= error_of_median / 2
+    estimates = models.missing_size_estimates(spark, folder).toArrow().to_pandas()
+    targets = run_sql(plain_sql("size_estimate_targets"), folder).to_pandas()
+    unseen = estimates.merge(targets).query("role == 'held_out'")
+    errors = np.log(unseen[["estimated_bytes", "median_size"]].div(unseen["size"], axis=0)).abs().mean()
+    assert len(unseen) >= 1000 and errors.estimated_bytes <= errors.median_size / 2
 
 
 def test_size_estimates_cover_every_target_without_reading_its_size(spark, messy_data):
     catalog, held_out = Catalog.from_folder(spark, messy_data), F.expr("originalfile_id % 10 = 0")
     estimates = missing_size_estimates(catalog, held_out).toArrow()
-    targets = """SELECT id, if(size > 0, 'held_out', 'missing') FROM originalfile
-                 WHERE size IS NULL OR size < 0 OR (size > 0 AND id % 10 = 0)"""
-    assert [row[:2] for row in rows_of(estimates)] == rows_of(run_sql(targets, messy_data))
+    targets = run_sql(plain_sql("size_estimate_targets"), messy_data).select(["originalfile_id", "role"])
+    assert [row[:2] for row in rows_of(estimates)] == rows_of(targets)
     assert all(0 < row[2] < math.inf for row in rows_of(estimates))
     tampered = catalog.files.withColumn("size_bytes", F.col("size_bytes") * F.when(held_out, 7).otherwise(1))
     assert_same_result(missing_size_estimates(catalog.replacing(originalfile=tampered), held_out).toArrow(), estimates)

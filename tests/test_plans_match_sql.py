@@ -1,12 +1,13 @@
 """Every plan whose result plain SQL can state returns exactly that, on tidy tables and on hostile ones."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from stowledger.plans.index import all_plans, plain_sql
-from tests.support.compare import assert_same_result, run_sql
+from tests.support.compare import assert_same_result, physical_plan, run_sql
 from tests.support.messy import messy_tables
 from tests.support.tables import write_tables
 
@@ -54,7 +55,10 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     def compute(name: str, tables: str):
-        return plans[name](spark, folders[tables]).toArrow()
+        result = plans[name](spark, folders[tables])
+        if tables == "sample":
+            assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        return result.toArrow()
 
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(case["name"], case["tables"]): pool.submit(compute, **case) for case in selected}

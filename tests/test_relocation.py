@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from stowledger.analytics.relocation import placement_quality, storage_node_placement
+from stowledger.analytics.placement import placement_quality, storage_node_placement
 from stowledger.plans import relocation
 from stowledger.plans.index import plain_sql
 from stowledger.sources.catalog import Catalog
@@ -35,9 +35,7 @@ def test_units_follow_files_images_without_a_fileset_and_projects(spark, data_wi
 def test_archive_volumes_hold_every_active_fileset_in_few_volumes(spark, sample_data, messy_data, tables):
     folder = messy_data if tables == "messy" else sample_data(tables)
     plan = rows_of(relocation.archive_volume_plan(spark, folder))
-    due = f"""SELECT fileset_id, group_id, total_bytes, total_bytes > {CAPACITY}
-              FROM fileset_inventory WHERE deleted_at IS NULL AND total_bytes > 0"""
-    assert [row[:4] for row in plan] == rows_of(run_sql(due, folder))
+    assert [row[:4] for row in plan] == rows_of(run_sql(plain_sql("filesets_to_archive"), folder))
     groups = defaultdict(Counter)
     for _, group, size, oversize, volume in plan:
         assert oversize is (volume is None)
@@ -59,6 +57,8 @@ def test_placement_is_even_and_splits_far_less_than_hashing(spark, sample_data,
     quality = placement_quality(catalog, placement).toArrow().to_pandas()
     mean, largest = sum(size for _, size in sizes) / 4, max(size for _, size in sizes)
     assert set(quality.node) <= set(range(4)) and (abs(quality.total_bytes - mean) <= largest).all()
+    if tables == "sf0.01":
+        assert quality.total_bytes.max() <= 1.02 * mean
 
     node_of = {fileset: node for fileset, _, node in rows_of(placement)}
     datasets = defaultdict(set)

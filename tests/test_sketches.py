@@ -5,26 +5,17 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from stowledger.plans import files
-from stowledger.plans.index import with_used_statements
+from stowledger.plans.index import plain_sql
 from tests.support.compare import rows_of, run_sql
 
 
-@pytest.fixture(params=["sf0.01", "messy"])
+@pytest.fixture(params=["sf0.1", "messy"])
 def data_dir(request, sample_data, messy_data):
     return messy_data if request.param == "messy" else sample_data(request.param)
 
 
 def test_distinct_files_are_within_five_percent_at_every_level(spark, data_dir, tmp_path):
-    exact = run_sql(
-        """SELECT ['group_year', 'group', 'total'][1 + grouping(group_id) + grouping(year(time))],
-                  group_id, year(time), count(*), count(DISTINCT file.id)
-           FROM filesetentry entry
-           JOIN fileset origin ON origin.id = entry.fileset
-           JOIN originalfile file ON file.id = entry.originalfile
-           LEFT JOIN audit_event ON audit_event.id = creation_id
-           GROUP BY ROLLUP (group_id, year(time))""",
-        data_dir,
-    )
+    exact = run_sql(plain_sql("exact_distinct_files"), data_dir)
     found = rows_of(files.approx_distinct_files(spark, data_dir, sketch_dir=str(tmp_path / "sketches")))
     for estimate, truth in zip(found, rows_of(exact), strict=True):
         assert estimate[:4] == truth[:4]
@@ -33,9 +24,7 @@ def test_distinct_files_are_within_five_percent_at_every_level(spark, data_dir,
 
 
 def test_size_quantiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir):
-    sql = """-- uses: file_extensions
-             SELECT extension, list(size ORDER BY size) FROM file_extensions WHERE size >= 0 GROUP BY 1"""
-    sizes = dict(rows_of(run_sql(with_used_statements(sql), data_dir)))
+    sizes = dict(rows_of(run_sql(plain_sql("sorted_file_sizes"), data_dir)))
     found = rows_of(files.approx_file_size_quantiles(spark, data_dir))
     assert [row[:3] for row in found] == [(name, p, len(sizes[name])) for name in sorted(sizes) for p in (50, 90, 99)]
     for extension, percentile, count, size in found:
@@ -46,9 +35,7 @@ def test_size_quantiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir)
 
 @pytest.mark.parametrize("one_in", [20, 1000])
 def test_frequent_directories_miss_none_and_admit_no_rare_one(spark, data_dir, one_in):
-    sql = r"""SELECT regexp_extract(clientpath, '(?s)^.*[/\\]') AS folder, count(*)
-              FROM filesetentry WHERE folder <> '' GROUP BY 1"""
-    exact = dict(rows_of(run_sql(sql, data_dir)))
+    exact = dict(rows_of(run_sql(plain_sql("entries_per_directory"), data_dir)))
     total = sum(exact.values())
     found = rows_of(files.frequent_client_directories(spark, data_dir, one_in=one_in))
     assert {folder for folder, entries in exact.items() if entries * one_in >= total} <= {row[0] for row in found}
