@@ -1,6 +1,7 @@
 """An exact set-containment self-join that does not pair up the holders of common items."""
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from stowledger.functions.fingerprints import bag_fingerprint, row_digest
 from stowledger.operators.joins import lookup
 from stowledger.sources.scratch import checkpointed
 
+# How many of an item's first holders each search looks at. The last search looks at all of them.
+SEARCH_DEPTHS = (16, 250, None)
+
+_MATCH = "STRUCT<match_id BIGINT, shared_items BIGINT, shared_weight BIGINT>"
+
 
 def best_earlier_sets(members: DataFrame, share: Fraction, min_items: int = 1) -> DataFrame:
     """For each set, the set of lower id with the most items in common, if those are `share` of its own.
@@ -18,50 +24,40 @@ def best_earlier_sets(members: DataFrame, share: Fraction, min_items: int = 1) -
     set_id, match_id, items, shared_items and shared_weight. Ties go to the lowest id.
 
     Only the items that a set *inherits*, those that some earlier set holds, can be shared. Three steps
-    then keep the work near the size of the input, and none can lose a match:
+    then spare nearly all comparisons, and none of them can lose a match:
 
     1. Sets that inherit the same items form a family, and only the first, its head, is searched for.
        A group of copies costs as much as one set.
-    2. No set before the latest first holder of a head's items holds them all. That *seed* is tried
-       first, and if it does hold them all it is the match.
-    3. Otherwise a rival must share at least as many items as the seed and the threshold demand, say
-       k of n, and so holds one of the n - k + 1 rarest. Only the holders of those are compared (the
-       prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
+    2. A rival that shares k of n items has at least k, and holds one of the n - k + 1 rarest. No other
+       is compared (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
+    3. Rivals are tried from the lowest id on, so the first that holds all inherited items ends the
+       search. Only the heads still unsettled go on to a deeper one, with a higher k.
     """
     holdings = checkpointed(_with_item_statistics(members))
     profiles = checkpointed(_profiles(holdings, share, min_items))
-    families = profiles.groupBy("family").agg(*named(head="min(set_id)"))
-    sets = checkpointed(lookup(profiles, families, "family").drop("family"))
+    families = profiles.where("family IS NOT NULL").groupBy("family").agg(*named(head="min(set_id)"))
+    sets = checkpointed(lookup(profiles, families, "family", "left").drop("family"))
 
     common = holdings.where("holders > 1")
-    heads = sets.where("set_id = head")
-    inherited = common.where("first_holder < set_id")
-    seeded = checkpointed(_overlaps(heads.selectExpr("set_id", "seed AS match_id"), inherited, common))
-
-    unsettled = (
-        heads.join(seeded, "set_id")
-        .where("shared_items < inherited_items")
-        .selectExpr("set_id", "inherited_items - greatest(needed, shared_items) + 1 AS prefix_length")
-    )
     # A set that adds no common item to those of its family's head can never beat that head.
-    outdone = sets.selectExpr("set_id", "set_id > head AND NOT introduces AS outdone")
-    rivals = lookup(common, outdone, "set_id", "left").where("outdone IS NOT TRUE")
-    candidates = (
-        _rarest_items(inherited, unsettled)
-        .join(rivals.selectExpr("item", "set_id AS match_id"), "item")
-        .where("match_id < set_id")
-        .select("set_id", "match_id")
-        .distinct()
-    )
-    best = (
-        seeded.unionByName(_overlaps(candidates, inherited, common))
-        .groupBy(*named(head="set_id"))
-        .agg(*named(best="min_by(struct(match_id, shared_items, shared_weight), struct(-shared_items, match_id))"))
+    contenders = sets.where("(set_id > head AND inherited_items = common_items) IS NOT TRUE")
+    rivals = lookup(common, contenders, "set_id").selectExpr("item", "set_id AS match_id", "common_items")
+
+    unsettled = sets.where("set_id = head").selectExpr(
+        "set_id", "inherited_items", "needed", f"CAST(NULL AS {_MATCH}) AS best"
     )
+    settled = []
+    for depth in SEARCH_DEPTHS:
+        searched = checkpointed(_search(unsettled, common, rivals, depth))
+        settled.append(searched.where("settled").selectExpr("set_id AS head", "best"))
+        unsettled = searched.where("NOT settled").drop("settled")
+        if unsettled.isEmpty():
+            break
+
     # The head holds all that the rest of its family inherits; only an earlier set that does too beats it.
     the_head = "struct(head AS match_id, inherited_items AS shared_items, inherited_weight AS shared_weight)"
     return (
-        lookup(sets, best, "head")
+        lookup(sets, reduce(DataFrame.union, settled), "head")
         .withColumn("best", F.expr(f"IF(set_id = head OR best.shared_items = inherited_items, best, {the_head})"))
         .where("best.shared_items >= needed")
         .select("set_id", "best.match_id", "items", "best.shared_items", "best.shared_weight")
@@ -69,13 +65,14 @@ def best_earlier_sets(members: DataFrame, share: Fraction, min_items: int = 1) -
 
 
 def _with_item_statistics(members: DataFrame) -> DataFrame:
-    """Add the number of `holders` and the `first_holder` to the items that several sets hold."""
+    """Add the number of `holders` and the `first_holder` to the common items: those that several sets hold."""
     statistics = members.groupBy("item").agg(*named(holders="count(*)", first_holder="min(set_id)"))
     return lookup(members, statistics.where("holders > 1"), "item", "left")
 
 
 def _profiles(holdings: DataFrame, share: Fraction, min_items: int) -> DataFrame:
-    """One row for each set that inherits enough items to have a match at all."""
+    """One row per set with common items. Its `family` is null if it inherits too few to have a match."""
+    eligible = f"items >= {min_items:d} AND inherited_items >= greatest(needed, 1)"
     return (
         holdings.withColumn("digest", F.when(F.expr("first_holder < set_id"), row_digest("item")))
         .groupBy("set_id")
@@ -84,40 +81,57 @@ def _profiles(holdings: DataFrame, share: Fraction, min_items: int) -> DataFrame
             *named(
                 items="count(*)",
                 needed=f"(count(*) * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}",
-                inherited_items="count_if(first_holder < set_id)",
+                common_items="count(holders)",
+                inherited_items="count(digest)",
                 inherited_weight="sum(IF(first_holder < set_id, weight, 0))",
-                seed="max(IF(first_holder < set_id, first_holder, NULL))",
-                introduces="count_if(first_holder = set_id) > 0",
             ),
         )
-        .where(f"items >= {min_items:d} AND inherited_items >= greatest(needed, 1)")
+        .where("common_items > 0")
+        .withColumn("family", F.expr(f"IF({eligible}, family, NULL)"))
     )
 
 
-def _rarest_items(inherited: DataFrame, prefix_lengths: DataFrame) -> DataFrame:
-    """At least the `prefix_length` rarest items of each set.
-
-    Items are ranked by number of holders, and among equals by a short hash. The ranking runs over
-    those ranks rather than over the items, of which one set may have any number.
-    """
-    ranked = inherited.selectExpr("set_id", "item", "struct(holders, shiftright(xxhash64(item), 58)) AS rarity")
-    limits = (
-        lookup(ranked, prefix_lengths, "set_id")
-        .groupBy("set_id", "prefix_length", "rarity")
+def _search(heads: DataFrame, common: DataFrame, rivals: DataFrame, depth: int | None) -> DataFrame:
+    """Each head's `best` rival among the first `depth` holders of its rarest items, and whether that is final."""
+    # Among equally rare items a short hash decides. Ranking these values, and not the items
+    # themselves, keeps a set with very many items out of any one task.
+    inherited = common.where("first_holder < set_id").selectExpr(
+        "set_id", "item", "weight", "struct(holders, shiftright(xxhash64(item), 58)) AS rarity"
+    )
+    prefixes = checkpointed(
+        lookup(inherited, heads, "set_id")
+        .groupBy("set_id", "inherited_items", "needed", "rarity")
         .agg(*named(items="count(*)"))
         .selectExpr("*", "sum(items) OVER (PARTITION BY set_id ORDER BY rarity) AS items_so_far")
-        .where("prefix_length BETWEEN items_so_far - items + 1 AND items_so_far")
-        .selectExpr("set_id", "rarity AS last_rarity")
+        .where("inherited_items - needed + 1 BETWEEN items_so_far - items + 1 AND items_so_far")
+        .selectExpr("set_id", "inherited_items", "needed", "rarity AS last_rarity")
     )
-    return lookup(ranked, limits, "set_id").where("rarity <= last_rarity").select("set_id", "item")
-
-
-def _overlaps(pairs: DataFrame, inherited: DataFrame, common: DataFrame) -> DataFrame:
-    """The number and weight of the items that each pair (set_id, match_id) has in common."""
-    return (
-        inherited.select("set_id", "item", "weight")
-        .join(pairs, "set_id")
+    if depth:
+        turn = F.expr("row_number() OVER (PARTITION BY item ORDER BY match_id)")
+        rivals = rivals.withColumn("turn", turn).where(f"turn <= {depth}")
+    candidates = (
+        lookup(lookup(inherited, prefixes, "set_id").where("rarity <= last_rarity"), rivals, "item")
+        .where("match_id < set_id AND common_items >= needed")
+        .select("set_id", "match_id")
+        .distinct()
+    )
+    found = (
+        inherited.join(candidates, "set_id")
         .join(common.selectExpr("set_id AS match_id", "item"), ["match_id", "item"], "left_semi")
         .groupBy("set_id", "match_id")
-        .agg(*named(shared_items="count(*)", shared_weight="sum(weight)"))
+        .agg(*named(best="struct(match_id, count(*) AS shared_items, sum(weight) AS shared_weight)"))
+    )
+    seen_all = f"max(last_rarity.holders) <= {depth + 1}" if depth else "true"
+    return (
+        heads.unionByName(prefixes, allowMissingColumns=True)
+        .unionByName(found, allowMissingColumns=True)
+        .groupBy("set_id")
+        .agg(
+            *named(
+                inherited_items="max(inherited_items)",
+                needed="greatest(max(needed), max(best.shared_items))",
+                best="min_by(best, struct(-coalesce(best.shared_items, 0), best.match_id))",
+                settled=f"{seen_all} OR max(best.shared_items) <=> max(inherited_items)",
+            )
+        )
     )
