@@ -37,7 +37,10 @@ def distinct_file_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def file_size_quantiles(catalog: Catalog, percentiles: Sequence[int]) -> DataFrame:
-    """Per extension and percentile, the size of a file whose rank is within 0.05% of that percentile."""
+    """Per extension and percentile, the size of a file whose rank is within 0.05% of that percentile.
+
+    The sketch holds floating-point numbers, which keep every size below 2^53 bytes, or 9 PB, exactly.
+    """
     labels = ", ".join(map(str, percentiles))
     fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     return (

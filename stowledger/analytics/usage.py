@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from stowledger.functions.columns import named
 from stowledger.functions.fingerprints import bag_fingerprint, row_digest
 from stowledger.functions.json_lists import json_objects
-from stowledger.inventory.rollups import entry_pairs, fileset_locations, sized_filesets, with_image_counts
+from stowledger.inventory.rollups import (
+    entry_pairs,
+    fileset_locations,
+    of_existing_filesets,
+    sized_filesets,
+    with_image_counts,
+)
 from stowledger.inventory.upsert import active
 from stowledger.operators.joins import lookup
 from stowledger.sources.catalog import Catalog
@@ -149,7 +155,7 @@ def project_overlap(catalog: Catalog) -> DataFrame:
     projects is thus always small next to the k(k-1)/2 rows that it stands for.
     """
     project_sets = checkpointed(
-        _fileset_projects(catalog)
+        of_existing_filesets(_fileset_projects(catalog), catalog)
         .groupBy("fileset_id")
         .agg(*named(projects="sort_array(collect_list(project_id))"))
         .join(sized_filesets(catalog), "fileset_id")

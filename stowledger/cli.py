@@ -19,7 +19,7 @@ from stowledger.inventory import maintenance
 from stowledger.inventory.database import DatabaseInventory
 from stowledger.inventory.rollups import sized_filesets
 from stowledger.inventory.run import run_accounting, run_incremental
-from stowledger.inventory.store import FolderInventory, InventoryStore
+from stowledger.inventory.store import FolderInventory, InventoryStore, ReadOnlyInventory
 from stowledger.plans.defaults import GROUP_QUOTAS, SESSION_GAP_MINUTES
 from stowledger.plans.index import all_plans
 from stowledger.schemas import INVENTORY_SCHEMA, INVENTORY_TABLE
@@ -137,15 +137,18 @@ def _catalog(options: Options) -> Catalog:
 
 
 def _inventory(options: Options) -> InventoryStore:
-    if not _is_database(options, "inventory"):
-        return _folder_inventory(options)
-    return DatabaseInventory(_database(options, "inventory"), options.inventory_table, options.inventory_account)
+    if _is_database(options, "inventory"):
+        return DatabaseInventory(_database(options, "inventory"), options.inventory_table, options.inventory_account)
+    if options.inventory.rstrip("/").endswith(".parquet"):
+        return ReadOnlyInventory(lambda: read_table(options.spark, options.inventory, INVENTORY_SCHEMA))
+    return FolderInventory(options.spark, options.inventory)
 
 
 def _folder_inventory(options: Options) -> FolderInventory:
-    if _is_database(options, "inventory"):
-        raise ValueError("this command works on an inventory kept in a folder")
-    return FolderInventory(options.spark, options.inventory)
+    inventory = _inventory(options)
+    if not isinstance(inventory, FolderInventory):
+        raise ValueError("this command works on a folder inventory, not on a database or an export")
+    return inventory
 
 
 def _is_database(options: Options, role: str) -> bool:
@@ -167,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     catalog.add_argument("--catalog", help="folder of <table>.parquet, or JDBC URL")
     catalog.add_argument("--catalog-account", help="refuse to read the database under any other account")
     inventory = argparse.ArgumentParser(add_help=False)
-    inventory.add_argument("--inventory", help="folder, or JDBC URL")
+    inventory.add_argument("--inventory", help="folder, JDBC URL, or an export named *.parquet, which is only read")
     inventory.add_argument("--inventory-table", default=INVENTORY_TABLE, help="its name in the database")
     inventory.add_argument("--inventory-account", help="refuse to use the database under any other account")
     clock = argparse.ArgumentParser(add_help=False)

@@ -1,6 +1,7 @@
 """Where the inventory is kept between runs."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
@@ -60,21 +61,17 @@ class FolderInventory:
         self.table.add(changes, batch)
 
 
-class InventoryExport:
-    """The inventory of a data folder, opened on first use. It serves dry runs and refuses writes."""
+@dataclass(frozen=True)
+class ReadOnlyInventory:
+    """An inventory that `read` opens when it is needed, such as an export. It serves dry runs only."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def read(self) -> DataFrame:
-        return read_inventory(self.spark, self.data_dir)
+    read: Callable[[], DataFrame]
 
     def count(self, active_only: bool = False) -> int:
         return (active(self.read()) if active_only else self.read()).count()
 
     def upsert(self, *arguments, **options) -> None:
-        raise PermissionError("an export is read-only; start a FolderInventory from its rows")
+        raise PermissionError("an exported inventory cannot be written; adopt it as a folder inventory first")
 
     upsert_some = upsert
 

@@ -1,8 +1,11 @@
 """Typical shapes of imports, such as single large files, frame series and plates."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
@@ -13,32 +16,53 @@ from stowledger.sources.scratch import checkpointed
 
 MEASURES = ("total_bytes", "source_file_count", "image_count")
 
+_AXES = [f"log1p(greatest({measure}, 0))" for measure in MEASURES]
+_MEAN = f"array({', '.join(f'avg({axis})' for axis in _AXES)})"
 _CELLS_PER_UNIT = 8
 _SEEDS = (1, 2, 3)
+_SETTLED_SHARE = 0.98
+
+Centres = Sequence[Sequence[float]]
 
 
 def fileset_profile_clusters(catalog: Catalog, clusters: int) -> DataFrame:
     """Per fileset, its `cluster` by k-means on the logarithms of its bytes, files and images.
 
-    One pass sums the points up on a fine grid. The iterations then run on the cells' weighted means,
-    whose number is bounded by the range of the logarithms and not by the number of filesets. That
-    makes it cheap to start several times and keep the tightest clustering.
+    One pass sums the points up on a fine grid. The search then runs on the cells' weighted means, whose
+    number is bounded by the range of the logarithms and not by the number of filesets, so it is cheap
+    to start several times. The tightest result is finished on the filesets themselves.
     """
     images = catalog.images.groupBy("fileset_id").agg(*named(image_count="count(*)"))
     counted = sized_filesets(catalog).join(images, "fileset_id", "left").fillna(0, ["image_count"])
     filesets = checkpointed(counted.select("fileset_id", *MEASURES))
-
-    axes = [f"log1p(greatest({measure}, 0))" for measure in MEASURES]
     cells = checkpointed(
-        filesets.groupBy(*(F.expr(f"floor({axis} * {_CELLS_PER_UNIT})") for axis in axes))
-        .agg(*named(mean=f"array({', '.join(f'avg({axis})' for axis in axes)})", weight="count(*)"))
+        filesets.groupBy(*(F.expr(f"floor({axis} * {_CELLS_PER_UNIT})") for axis in _AXES))
+        .agg(*named(mean=_MEAN, weight="count(*)"))
         .select(array_to_vector(F.col("mean")).alias("features"), "weight")
     )
     if cells.count() < 2:
         return filesets.withColumn("cluster", F.lit(0))
 
-    starts = [KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="cluster", maxIter=60) for seed in _SEEDS]
-    models = run_together(filesets.sparkSession, [lambda start=start: start.fit(cells) for start in starts])
+    starts = [KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=60) for seed in _SEEDS]
+    models = run_together(filesets.sparkSession, [partial(start.fit, cells) for start in starts])
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    points = filesets.withColumn("features", array_to_vector(F.expr(f"array({', '.join(axes)})")))
-    return tightest.transform(points).drop("features")
+    return filesets.withColumn("cluster", _nearest(_settled(filesets, tightest.clusterCenters())))
+
+
+def _settled(filesets: DataFrame, centres: Centres) -> Centres:
+    """Take Lloyd's steps until moving the centres to their clusters' means would move hardly any fileset."""
+    while True:
+        means = dict(filesets.groupBy(_nearest(centres)).agg(F.expr(_MEAN)).collect())
+        moved = [means.get(cluster, centre) for cluster, centre in enumerate(centres)]
+        staying = filesets.agg(F.avg((_nearest(centres) == _nearest(moved)).cast("int"))).first()[0]
+        if staying >= _SETTLED_SHARE:
+            return centres
+        centres = moved
+
+
+def _nearest(centres: Centres) -> Column:
+    def distance(centre: Sequence[float]) -> str:
+        return " + ".join(f"pow({axis} - {float(value)}D, 2)" for axis, value in zip(_AXES, centre))
+
+    options = (f"({distance(centre)} AS distance, {cluster} AS cluster)" for cluster, centre in enumerate(centres))
+    return F.expr(f"array_min(array({', '.join(options)})).cluster")

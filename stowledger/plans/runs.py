@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stowledger.inventory import upsert
 from stowledger.inventory.run import SUMMARY_FILE, Step, run_accounting, run_backfill, run_incremental
 from stowledger.inventory.snapshot import fileset_snapshot
-from stowledger.inventory.store import FolderInventory, InventoryExport, read_inventory
+from stowledger.inventory.store import FolderInventory, ReadOnlyInventory, read_inventory
 from stowledger.plans.defaults import RUN_TIME, working_copy
 from stowledger.schemas import LIFECYCLE_SCHEMA
 from stowledger.sources.catalog import Catalog
@@ -27,7 +27,8 @@ class _Stopped(Exception):
 def dry_run(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Extract, validate and report without changing the inventory; returns the run's summary."""
     output_dir = output_dir or scratch_folder(spark, "run")
-    run_accounting(Catalog.from_folder(spark, data_dir), InventoryExport(spark, data_dir), output_dir)
+    inventory = ReadOnlyInventory(lambda: read_inventory(spark, data_dir))
+    run_accounting(Catalog.from_folder(spark, data_dir), inventory, output_dir)
     return spark.read.schema(_DRY_RUN_COLUMNS).json(f"{output_dir}/{SUMMARY_FILE}")
 
 

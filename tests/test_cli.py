@@ -49,6 +49,14 @@ def test_life_of_a_folder_inventory(spark, command, small_data, tmp_path, monkey
     assert len(capsys.readouterr().out.split()) == 3
 
 
+def test_an_export_serves_a_dry_run_but_no_write_run(command, small_data, tmp_path, capsys):
+    line = f"run --catalog {small_data} --inventory {small_data}/fileset_inventory.parquet --output {tmp_path}"
+    assert command(f"{line}/dry") == 0
+    assert json.loads(capsys.readouterr().out)["existing_filesets"] == 5
+    assert command(f"{line}/written --dry-run false") == 1
+    assert "cannot be written" in capsys.readouterr().err
+
+
 def test_run_between_two_databases(spark, command, small_data, tmp_path, monkeypatch, capsys):
     with embedded_database(spark, "reader") as source, embedded_database(spark, "writer") as target:
         load_catalog(source, Catalog.from_folder(spark, small_data))
