@@ -102,6 +102,7 @@ def _cut_evenly(filesets: DataFrame, order: list[str], nodes: int) -> DataFrame:
     line = checkpointed(running_totals(filesets, [], order, load="load", small_load=f"IF({bulky}, 0, load)"))
 
     by_middle = f"CAST((running_load - (load + 1) DIV 2) DIV {share} AS INT)"
+    # One number per node.
     taken = dict(line.where(bulky).groupBy(F.expr(by_middle)).agg(F.sum("load")).collect())
     rooms = _top_up([taken.get(node, 0) for node in range(nodes)], total)
     cuts = ", ".join(f"{cut}L" for cut in accumulate(rooms))

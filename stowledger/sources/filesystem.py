@@ -22,13 +22,15 @@ class Location:
         self.spark = spark
         self.path = path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = java_class(spark, "org.apache.hadoop.fs.Path")(path)
+        self._parse = java_class(spark, "org.apache.hadoop.fs.Path")
+        self._path = self._parse(path)
         self._system = self._path.getFileSystem(self._settings)
 
     def child(self, name: str) -> "Location":
         """A location below this one."""
         child = copy(self)
-        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        child.path = f"{self.path}/{name}"
+        child._path = self._parse(child.path)
         return child
 
     def names(self) -> list[str]:

@@ -1,7 +1,8 @@
 """Intermediate results that outlive any executor, kept in the folder named by `spark.checkpoint.dir`."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,13 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return written(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def staged_for_now(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `staged`, but the files are removed when the block ends."""
+    with temporary_folder(rows.sparkSession, label) as folder:
+        yield written(rows, f"{folder}/rows")
+
+
 def written(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as Parquet to a folder that does not exist yet, and read them back."""
     rows.write.parquet(path)

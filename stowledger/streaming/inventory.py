@@ -12,7 +12,7 @@ from stowledger.inventory.validation import first_broken_rule
 from stowledger.schemas import SNAPSHOT_SCHEMA, TEXT
 from stowledger.session import run_together
 from stowledger.sources.catalog import Catalog
-from stowledger.sources.scratch import checkpointed
+from stowledger.sources.scratch import staged_for_now
 from stowledger.sources.versioned import StreamBatch
 from stowledger.streaming.runtime import StreamContext
 
@@ -40,12 +40,10 @@ class InventoryUpsert:
 
     def _apply(self, filesets: DataFrame, batch: StreamBatch) -> None:
         snapshot = partial_snapshot(self.catalog, filesets.dropDuplicates(["fileset_id"]))
-        rows = checkpointed(snapshot.withColumn("rule", first_broken_rule()))
-        valid = rows.where("rule IS NULL").drop("rule")
-        run_together(
-            self.context.spark,
-            [
+        with staged_for_now(snapshot.withColumn("rule", first_broken_rule()), "snapshot") as rows:
+            valid = rows.where("rule IS NULL").drop("rule")
+            writes = [
                 lambda: self.quarantine.add(rows.where("rule IS NOT NULL"), batch),
                 lambda: self.inventory.upsert_some(valid, self.run_time or datetime.now(UTC), batch),
-            ],
-        )
+            ]
+            run_together(self.context.spark, writes)

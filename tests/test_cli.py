@@ -1,6 +1,7 @@
 """The command line, from arguments to files and exit status."""
 
 import json
+import re
 import shutil
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from stowledger.cli import main
 from stowledger.inventory.database import DatabaseInventory
 from stowledger.inventory.maintenance import archive_table, history_table
 from stowledger.inventory.store import FolderInventory
+from stowledger.plans.index import all_plans
 from stowledger.schemas import INVENTORY_SCHEMA
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.embedded import embedded_database, load_catalog
@@ -92,6 +94,11 @@ def test_stream_takes_what_has_arrived(command, small_data, tmp_path):
     assert list(Path(tmp_path, "home/sessions/_commits").glob("*.json"))
 
 
+def test_every_plan_is_documented():
+    documented = re.findall(r"^\| `(\w+)` \|", Path(__file__).parents[1].joinpath("docs/plans.md").read_text(), re.M)
+    assert documented == list(all_plans())
+
+
 def test_plans_are_listed_and_written(command, small_data, tmp_path, capsys):
     assert command("list") == 0
     assert "storage_summary" in capsys.readouterr().out
