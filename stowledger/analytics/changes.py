@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
-from stowledger.functions.json_lists import json_objects
+from stowledger.inventory.lists import decoded_files, decoded_locations
 from stowledger.inventory.rollups import file_members, fileset_locations, sized_filesets
 from stowledger.inventory.upsert import active
 from stowledger.operators.joins import lookup
-from stowledger.schemas import FILE_FIELDS, LOCATION_FIELDS
+from stowledger.schemas import FILE_FIELDS
 from stowledger.sources.catalog import Catalog
 
 
 def inventory_files(inventory: DataFrame) -> DataFrame:
     """One row per element of each stored file list, with its `position` from 1 and whether its row is `active`."""
-    files = F.posexplode(json_objects("source_files", FILE_FIELDS)).alias("index", "file")
+    files = F.posexplode(decoded_files()).alias("index", "file")
     return inventory.select("fileset_id", "deleted_at", files).selectExpr(
         "fileset_id", "index + 1 AS position", "file.*", "deleted_at IS NULL AS active"
     )
@@ -41,19 +41,15 @@ def manifest_changes(catalog: Catalog, inventory: DataFrame) -> DataFrame:
 def location_changes(catalog: Catalog, inventory: DataFrame) -> DataFrame:
     """Each project and dataset that a known fileset has entered or left, or that has been renamed."""
     names = "struct(project_name, dataset_name)"
-    stored = inventory.select("fileset_id", F.inline(json_objects("locations", LOCATION_FIELDS))).selectExpr(
-        "fileset_id",
-        "try_cast(project_id AS BIGINT) AS project_id",
-        "try_cast(dataset_id AS BIGINT) AS dataset_id",
-        f"{names} AS old",
-    )
-    current = fileset_locations(catalog).selectExpr("fileset_id", "project_id", "dataset_id", f"{names} AS new")
+    place = ["fileset_id", "project_id", "dataset_id"]
+    stored = inventory.select("fileset_id", F.inline(decoded_locations())).selectExpr(*place, f"{names} AS old")
+    current = fileset_locations(catalog).selectExpr(*place, f"{names} AS new")
     change = """CASE WHEN count(old) = 0 THEN 'added'
                      WHEN count(new) = 0 THEN 'removed'
                      WHEN min(old) <> max(new) OR max(old) <> max(new) THEN 'renamed' END"""
     differences = (
         stored.unionByName(current, allowMissingColumns=True)
-        .groupBy("fileset_id", "project_id", "dataset_id")
+        .groupBy(*place)
         .agg(*named(change=change))
         .where("change IS NOT NULL")
     )

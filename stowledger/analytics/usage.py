@@ -1,22 +1,14 @@
-"""Who and what uses the storage: by owner, group, project and dataset."""
+"""Storage by owner and group."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
-from stowledger.functions.fingerprints import bag_fingerprint, row_digest
-from stowledger.functions.json_lists import json_objects
-from stowledger.inventory.rollups import (
-    entry_pairs,
-    fileset_locations,
-    of_existing_filesets,
-    sized_filesets,
-    with_image_counts,
-)
+from stowledger.inventory.lists import decoded_locations
+from stowledger.inventory.rollups import entry_pairs, sized_filesets, with_image_counts
 from stowledger.inventory.upsert import active
 from stowledger.operators.joins import lookup
 from stowledger.sources.catalog import Catalog
-from stowledger.sources.scratch import checkpointed
 
 
 def usage_by_group_and_owner(catalog: Catalog) -> DataFrame:
@@ -81,7 +73,7 @@ def owner_statements(inventory: DataFrame) -> DataFrame:
         )
     )
     containers = (
-        rows.select(*keys, F.inline(json_objects("locations", ["project_id", "dataset_id"])))
+        rows.select(*keys, F.inline(decoded_locations()))
         .groupBy(*keys)
         .agg(*named(projects="count(DISTINCT project_id)", datasets="count(DISTINCT dataset_id)"))
     )
@@ -90,7 +82,7 @@ def owner_statements(inventory: DataFrame) -> DataFrame:
 
 def shared_file_overcount(catalog: Catalog) -> DataFrame:
     """Per group, the bytes reported, the bytes with each file counted once, and those no other group holds."""
-    # One pass gives a row per file and group, and one more for each file that has a single group.
+    # One pass gives a row per file and group, and one more, with no holders, for a file of a single group.
     holdings = (
         entry_pairs(catalog)
         .join(catalog.filesets.selectExpr("fileset_id", "group_id", "group_id AS holder"), "fileset_id")
@@ -120,150 +112,3 @@ def shared_file_overcount(catalog: Catalog) -> DataFrame:
         )
         .selectExpr("*", "reported_bytes - distinct_bytes AS overcount_bytes")
     )
-
-
-def project_storage(catalog: Catalog) -> DataFrame:
-    """Per project, the bytes it reaches, and its part when a fileset's bytes are split among its projects.
-
-    The parts are whole bytes and add up to all bytes: what a division leaves over goes to the lowest
-    project id, and filesets in no project belong to the null project.
-    """
-    memberships = _fileset_projects(catalog)
-    spread = memberships.groupBy("fileset_id").agg(*named(projects="count(*)", first_project="min(project_id)"))
-    filesets = sized_filesets(catalog).select("fileset_id", "total_bytes").join(spread, "fileset_id", "left")
-    placed = lookup(memberships, filesets, "fileset_id").selectExpr(
-        "project_id",
-        "total_bytes",
-        "total_bytes DIV projects + IF(project_id = first_project, mod(total_bytes, projects), 0) AS share",
-    )
-    unplaced = filesets.where("projects IS NULL").selectExpr("total_bytes", "total_bytes AS share")
-    measures = {"filesets": "count(*)", "reachable_bytes": "sum(total_bytes)", "apportioned_bytes": "sum(share)"}
-    return (
-        placed.unionByName(unplaced, allowMissingColumns=True)
-        .groupBy("project_id")
-        .agg(*named(**measures))
-        .join(catalog.projects, "project_id", "left")
-        .selectExpr("project_id", "project_name", *measures)
-    )
-
-
-def project_overlap(catalog: Catalog) -> DataFrame:
-    """The pairs of projects with filesets in common: how many, their bytes, and the Jaccard overlap.
-
-    Filesets are never paired. Those that lie in the same set of projects are summed up first, and
-    each distinct set then names its pairs, every one of which is a row of the result. A set of k
-    projects is thus always small next to the k(k-1)/2 rows that it stands for.
-    """
-    project_sets = checkpointed(
-        of_existing_filesets(_fileset_projects(catalog), catalog)
-        .groupBy("fileset_id")
-        .agg(*named(projects="sort_array(collect_list(project_id))"))
-        .join(sized_filesets(catalog), "fileset_id")
-        .groupBy("projects")
-        .agg(*named(filesets="count(*)", total_bytes="sum(total_bytes)"))
-    )
-    members = project_sets.selectExpr("*", "posexplode(projects) AS (index, project_a)")
-    sizes = members.groupBy("project_a").agg(*named(filesets_a="sum(filesets)"))
-    pairs = (
-        members.withColumn("higher", F.expr("slice(projects, index + 2, size(projects))"))
-        .where("size(higher) > 0")
-        .repartition("project_a", "higher")
-        .selectExpr("project_a", "explode(higher) AS project_b", "filesets", "total_bytes")
-        .groupBy("project_a", "project_b")
-        .agg(*named(shared_filesets="sum(filesets)", shared_bytes="sum(total_bytes)"))
-    )
-    return lookup(lookup(pairs, sizes, "project_a"), sizes.toDF("project_b", "filesets_b"), "project_b").selectExpr(
-        "project_a",
-        "project_b",
-        "shared_filesets",
-        "shared_bytes",
-        "shared_filesets / (filesets_a + filesets_b - shared_filesets) AS overlap",
-    )
-
-
-def dataset_reclaimable_bytes(catalog: Catalog) -> DataFrame:
-    """Per dataset, the bytes it reaches and the bytes that deleting it would really free.
-
-    A dataset owns a fileset whose every image lies in it and in no other. A file is freed only if
-    the dataset owns every fileset that holds it.
-    """
-    reach = checkpointed(_dataset_reach(catalog))
-    filesets = catalog.filesets.select("fileset_id").join(
-        reach.groupBy("fileset_id").agg(*named(datasets="count(*)", owner="max(IF(owned, dataset_id, NULL))")),
-        "fileset_id",
-        "left",
-    )
-    holdings = checkpointed(lookup(entry_pairs(catalog), filesets, "fileset_id"))
-    files = checkpointed(
-        holdings.groupBy("originalfile_id")
-        .agg(
-            *named(
-                holders="count(*)",
-                anchor="max_by(fileset_id, coalesce(datasets, 0))",
-                freed="count(owner) = count(*) AND min(owner) = max(owner)",
-            )
-        )
-        .join(catalog.files.where("size_bytes > 0").drop("name"), "originalfile_id")
-    )
-    # Each file is booked to its anchor, the holder in the most datasets, and summed there. A large
-    # fileset in many datasets thus hands each of them one number and not each of its files.
-    anchored = files.groupBy(*named(fileset_id="anchor")).agg(
-        *named(bytes="sum(size_bytes)", freed_bytes="sum(IF(freed, size_bytes, 0))")
-    )
-    measures = {
-        "filesets": "count(owned)",
-        "owned_filesets": "count_if(owned)",
-        "reachable_bytes": "coalesce(sum(bytes), 0)",
-        "reclaimable_bytes": "coalesce(sum(freed_bytes), 0)",
-    }
-    return (
-        lookup(reach, anchored, "fileset_id", "left")
-        .unionByName(_reached_past_anchor(holdings, files, reach), allowMissingColumns=True)
-        .unionByName(catalog.datasets.select("dataset_id"), allowMissingColumns=True)
-        .groupBy("dataset_id")
-        .agg(*named(**measures))
-    )
-
-
-def _fileset_projects(catalog: Catalog) -> DataFrame:
-    return fileset_locations(catalog).where("project_id IS NOT NULL").select("fileset_id", "project_id").distinct()
-
-
-def _dataset_reach(catalog: Catalog) -> DataFrame:
-    """(fileset_id, dataset_id, owned) for each existing fileset with an image in an existing dataset."""
-    links = lookup(catalog.image_links, catalog.datasets, "dataset_id", "left_semi").distinct()
-    images = catalog.images.where("fileset_id IS NOT NULL")
-    linked = lookup(links, images, "image_id").groupBy("fileset_id", "dataset_id").agg(*named(linked="count(*)"))
-    per_fileset = (
-        linked.groupBy("fileset_id")
-        .agg(*named(all_linked="sum(linked)"))
-        .join(images.groupBy("fileset_id").agg(*named(images="count(*)")), "fileset_id")
-        .join(catalog.filesets, "fileset_id", "left_semi")
-    )
-    return lookup(linked, per_fileset, "fileset_id").selectExpr(
-        "fileset_id", "dataset_id", "linked = images AND linked = all_linked AS owned"
-    )
-
-
-def _reached_past_anchor(holdings: DataFrame, files: DataFrame, reach: DataFrame) -> DataFrame:
-    """(dataset_id, bytes) for the shared files that a dataset reaches, but not through their anchor.
-
-    Files with the very same holders are reached together, so one of them stands for them all.
-    """
-    others = lookup(holdings, files.where("holders > 1"), "originalfile_id").where("fileset_id <> anchor")
-    bundles = (
-        others.withColumn("digest", row_digest("fileset_id"))
-        .groupBy("originalfile_id", "anchor", "size_bytes")
-        .agg(bag_fingerprint("digest").alias("held_by"))
-        .groupBy("anchor", "held_by")
-        .agg(*named(originalfile_id="min(originalfile_id)", bytes="sum(size_bytes)"))
-    )
-    return (
-        holdings.join(bundles, "originalfile_id")
-        .where("fileset_id <> anchor")
-        .join(reach, "fileset_id")
-        .select("dataset_id", "anchor", "originalfile_id", "bytes")
-        .distinct()
-        .join(reach.selectExpr("dataset_id", "fileset_id AS anchor"), ["dataset_id", "anchor"], "left_anti")
-        .select("dataset_id", "bytes")
-    )

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _KEEP_NULLS = "map('ignoreNullFields', 'false')"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -54,9 +55,9 @@ def readable_json(compact: str, fields: Sequence[str]) -> Column:
     return F.expr(text)
 
 
-def reordered_json(compact: str, element_schema: str) -> Column:
-    """Encode a compact array again with its keys in the order of `element_schema`, given as DDL."""
-    return F.expr(f"to_json(from_json({compact}, 'ARRAY<STRUCT<{element_schema}>>'), {_KEEP_NULLS})")
+def reordered_json(compact: str, element: StructType) -> Column:
+    """Encode a compact array again, with its objects' keys in the order of the given schema."""
+    return F.expr(f"to_json(from_json({compact}, 'array<{element.simpleString()}>'), {_KEEP_NULLS})")
 
 
 def _parse(text: str, fields: Sequence[str]) -> str:

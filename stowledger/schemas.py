@@ -59,5 +59,6 @@ INVENTORY_TABLE = "fileset_inventory"
 
 # The two snapshot columns that hold a JSON array, and the keys of its objects.
 FILE_FIELDS = ("name", "client_path")
-LOCATION_FIELDS = ("project_id", "project_name", "dataset_id", "dataset_name")
+LOCATION_SCHEMA = schema_of(project_id=LONG, project_name=TEXT, dataset_id=LONG, dataset_name=TEXT)
+LOCATION_FIELDS = tuple(LOCATION_SCHEMA.names)
 LIST_COLUMNS = {"source_files": FILE_FIELDS, "locations": LOCATION_FIELDS}

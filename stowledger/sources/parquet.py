@@ -28,4 +28,5 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     missing = [name for name in schema.names if name not in map(str.lower, stored)]
     if missing:
         raise SourceError(f"the table at {path} lacks {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path)
+    # Spark puts partition columns last, whatever the schema says.
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from stowledger.inventory.lists import decoded_files, decoded_locations
 from stowledger.inventory.snapshot import fileset_snapshot, partial_snapshot
 from stowledger.plans import extraction
 from stowledger.schemas import CATALOG_SCHEMAS
@@ -35,6 +36,19 @@ def test_partial_snapshot_has_the_rows_of_the_chosen_filesets(spark, small_data)
     assert rows_of(partial_snapshot(catalog, catalog.filesets.where("fileset_id > 2"))) == SMALL_SNAPSHOT[2:]
 
 
+def test_lists_decode_to_typed_arrays(spark, small_data):
+    decoded = extraction.fileset_snapshot(spark, small_data).select("fileset_id", decoded_files(), decoded_locations())
+    assert rows_of(decoded) == [(row[0], json.loads(row[-2]), json.loads(row[-1])) for row in SMALL_SNAPSHOT]
+    garbled = spark.sql("""SELECT '[{"dataset_id": 7, "project_id": "seven"}]' AS locations""")
+    assert tuple(garbled.select(decoded_locations()).first()[0][0]) == (None, None, 7, None)
+
+
+def test_a_table_may_be_a_folder_partitioned_by_one_of_its_columns(spark, small_data, tmp_path):
+    filesets = Catalog.from_folder(spark, small_data).table("fileset")
+    filesets.write.partitionBy("owner_id").parquet(table_path(str(tmp_path), "fileset"))
+    assert rows_of(Catalog.from_folder(spark, str(tmp_path)).filesets) == SMALL_CATALOG["fileset"]
+
+
 def test_missing_table_is_refused(spark, tmp_path):
     with pytest.raises(SourceError, match="no table at .*fileset.parquet"):
         extraction.fileset_snapshot(spark, str(tmp_path))

@@ -1,5 +1,6 @@
 """Streaming jobs under chosen orders of arrival, and when they fail between two of their commits."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -110,6 +111,19 @@ def test_an_invalid_fileset_is_set_aside_while_the_others_are_upserted(spark, co
     assert rows_of(job.quarantine.read().select("fileset_id", "rule")) == [(2, "negative_size")]
 
 
+def test_a_job_with_an_interval_keeps_running_and_bounds_its_batches(spark, context, small_data):
+    inbox = Path(context.inbox, "filesetentry")
+    inbox.mkdir(parents=True)
+    for file in (11, 12):
+        pq.write_table(arrow_table("filesetentry", [(1, file, None)]), inbox / f"{file}.parquet")
+    job = FileTotals(replace(context, interval="1 second", max_batch_bytes=1), Catalog.from_folder(spark, small_data))
+    query = job.start()
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    assert job.totals.version().number == 2 and rows_of(job.totals.read()) == [(1, 2, 0, 2, 250_000)]
+
+
 def test_a_job_leaves_the_settings_of_the_session_alone(spark, context, feed):
     before = spark.conf.getAll
     feed(DailyImports(context))
