@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
-from stowledger.functions.paths import ancestors, common_ancestor, depth, directory
+from stowledger.functions.paths import ancestors, common_ancestor, depth, directory, literal_directory
 from stowledger.inventory.rollups import file_members, of_existing_filesets
 from stowledger.sources.catalog import Catalog
 
@@ -32,7 +32,7 @@ def fileset_import_roots(catalog: Catalog) -> DataFrame:
                 first="btrim(min(directory || '/'), '/')",
                 last="btrim(max(directory || '/'), '/')",
                 paths="sum(files)",
-                directories="count(*)",
+                directories="count(DISTINCT directory)",
             )
         )
     )
@@ -44,10 +44,11 @@ def fileset_import_roots(catalog: Catalog) -> DataFrame:
 
 
 def _fileset_directories(catalog: Catalog) -> DataFrame:
-    """Files and bytes per fileset id and directory, so that ancestors are listed once and not per file."""
+    """Files and bytes per fileset id and spelling of a directory, which is then tidied once and not per file."""
     return (
         file_members(catalog)
         .where("client_path IS NOT NULL")
-        .groupBy("fileset_id", directory("client_path").alias("directory"))
+        .groupBy("fileset_id", literal_directory("client_path").alias("directory"))
         .agg(*named(files="count(*)", total_bytes="coalesce(sum(size_bytes), 0)"))
+        .withColumn("directory", directory("directory"))
     )

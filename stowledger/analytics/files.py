@@ -63,7 +63,8 @@ def file_sequence_gaps(catalog: Catalog) -> DataFrame:
     """
     series = ["fileset_id", "prefix", "suffix"]
     frames = (
-        held_files(catalog.replacing(originalfile=catalog.files.where(r"name RLIKE r'[0-9]\.[^.]*+\z'")))
+        held_files(catalog)
+        .where("contains(name, '.')")
         .selectExpr(
             "fileset_id",
             "substring_index(name, '.', -1) AS suffix",
@@ -71,7 +72,7 @@ def file_sequence_gaps(catalog: Catalog) -> DataFrame:
             "trim(TRAILING '0123456789' FROM stem) AS prefix",
             "substring(stem, length(prefix) + 1) AS digits",
         )
-        .where(f"length(digits) <= {_MAX_FRAME_DIGITS}")
+        .where(f"length(digits) BETWEEN 1 AND {_MAX_FRAME_DIGITS}")
         .selectExpr(*series, "CAST(digits AS BIGINT) AS number")
     )
     blocks = frames.groupBy(*series, *named(block=f"shiftright(number, {_FRAME_BLOCK_BITS})")).agg(

@@ -2,7 +2,7 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
@@ -92,22 +92,37 @@ def _strongest_tie_clusters(ties: DataFrame) -> DataFrame:
 def _cut_evenly(filesets: DataFrame, order: list[str], nodes: int) -> DataFrame:
     """Add the `node` of each fileset by cutting their line into stretches of nearly equal bytes.
 
-    A bulky fileset goes to the node in whose even share its middle lies. The cuts between the other
-    filesets are then moved so as to top all nodes up to the same level.
+    The few bulky filesets are placed first, each at its own place on the line if it fits there. The
+    cuts between all others are then moved so as to top the nodes up to the same level.
     """
     filesets = checkpointed(filesets.withColumn("load", F.expr("greatest(total_bytes, 1)")))
     total = filesets.agg(F.sum("load")).first()[0] or 0
     share = total // nodes + 1
     bulky = f"load > {share // _BULKY_PER_NODE}"
-    line = checkpointed(running_totals(filesets, [], order, load="load", small_load=f"IF({bulky}, 0, load)"))
+    line = checkpointed(
+        running_totals(filesets, [], order, load="load", small_load=f"IF({bulky}, 0, load)").selectExpr(
+            "*", f"CAST((running_load - (load + 1) DIV 2) DIV {share} AS INT) AS own_node"
+        )
+    )
 
-    by_middle = f"CAST((running_load - (load + 1) DIV 2) DIV {share} AS INT)"
-    # One number per node.
-    taken = dict(line.where(bulky).groupBy(F.expr(by_middle)).agg(F.sum("load")).collect())
-    rooms = _top_up([taken.get(node, 0) for node in range(nodes)], total)
-    cuts = ", ".join(f"{cut}L" for cut in accumulate(rooms))
+    # By their definition, there are at most _BULKY_PER_NODE of these for each node.
+    bulky_filesets = line.where(bulky).select("load", "fileset_id", "own_node").collect()
+    loads, displaced = _place_largest_first(bulky_filesets, nodes, share)
+    new_nodes = ", ".join(f"{fileset}L, {node}" for fileset, node in displaced.items())
+    by_size = f"coalesce(map({new_nodes})[fileset_id], own_node)" if displaced else "own_node"
+    cuts = ", ".join(f"{cut}L" for cut in accumulate(_top_up(loads, total)))
     by_cuts = f"least(size(filter(array({cuts}), cut -> cut < running_small_load - load DIV 2)), {nodes - 1})"
-    return line.withColumn("node", F.expr(f"IF({bulky}, {by_middle}, {by_cuts})"))
+    return line.withColumn("node", F.expr(f"IF({bulky}, {by_size}, {by_cuts})"))
+
+
+def _place_largest_first(filesets: list[Row], nodes: int, share: int) -> tuple[list[int], dict[int, int]]:
+    """The nodes' loads, and the filesets that went to the emptiest node because their own was too full."""
+    loads, displaced = [0] * nodes, {}
+    for load, fileset, node in sorted(filesets, reverse=True):
+        if loads[node] + load > share and loads[node] > min(loads):
+            node = displaced[fileset] = loads.index(min(loads))
+        loads[node] += load
+    return loads, displaced
 
 
 def _top_up(loads: list[int], total: int) -> list[int]:

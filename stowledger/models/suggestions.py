@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
-from stowledger.functions.paths import ancestors, directory
+from stowledger.functions.paths import ancestors, directory, literal_directory
 from stowledger.operators.joins import lookup
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import checkpointed
@@ -78,8 +78,9 @@ def _clues(catalog: Catalog, filesets: DataFrame) -> DataFrame:
         "fileset_id", "role", "dataset_id", f"explode(array_compact(array({', '.join(moments + general)}))) AS clue"
     )
     folders = (
-        catalog.entries.select("fileset_id", directory("client_path").alias("folder"))
+        catalog.entries.select("fileset_id", literal_directory("client_path").alias("folder"))
         .distinct()
+        .withColumn("folder", directory("folder"))
         .select("fileset_id", F.explode(ancestors("folder")).alias("folder"))
         .selectExpr("fileset_id", "xxhash64('folder', folder) AS clue")
         .distinct()

@@ -70,3 +70,13 @@ def test_placement_is_even_and_splits_far_less_than_hashing(spark, sample_data,
     by_chance = placement_quality(catalog, hashed).toArrow().to_pandas()
     splits = ["split_datasets", "split_files"]
     assert quality[splits].to_numpy().sum() < by_chance[splits].to_numpy().sum() / 2
+
+
+def test_bulky_filesets_that_would_overfill_their_node_move(catalog_with):
+    sizes = [45, 45, 55, 55]
+    catalog = catalog_with(
+        fileset=[(number, None, None, None) for number in range(len(sizes))],
+        filesetentry=[(number, number, None) for number in range(len(sizes))],
+        originalfile=[(number, None, size) for number, size in enumerate(sizes)],
+    )
+    assert rows_of(storage_node_placement(catalog, nodes=2).groupBy("node").sum("total_bytes")) == [(0, 100), (1, 100)]
