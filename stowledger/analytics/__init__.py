@@ -1 +1 @@
-"""Reports over a catalog or an inventory. DataFrames go in and come out; nothing is written."""
+"""Reports over a catalog or an inventory. DataFrames go in and come out; the caller decides what is kept."""

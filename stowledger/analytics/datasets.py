@@ -1,75 +1,15 @@
-"""Storage by project and dataset. Both may share filesets, and filesets may share files."""
+"""Storage by dataset. Datasets may share filesets, and filesets may share files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
 from stowledger.functions.fingerprints import bag_fingerprint, row_digest
-from stowledger.inventory.rollups import entry_pairs, fileset_locations, of_existing_filesets, sized_filesets
+from stowledger.inventory.rollups import entry_pairs
 from stowledger.operators.joins import lookup
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import checkpointed
 
 
-def project_storage(catalog: Catalog) -> DataFrame:
-    """Per project, the bytes it reaches, and its part when a fileset's bytes are split among its projects.
-
-    The parts are whole bytes and add up to all bytes: what a division leaves over goes to the lowest
-    project id, and filesets in no project belong to the null project.
-    """
-    memberships = _fileset_projects(catalog)
-    spread = memberships.groupBy("fileset_id").agg(*named(projects="count(*)", first_project="min(project_id)"))
-    filesets = sized_filesets(catalog).select("fileset_id", "total_bytes").join(spread, "fileset_id", "left")
-    placed = lookup(memberships, filesets, "fileset_id").selectExpr(
-        "project_id",
-        "total_bytes",
-        "total_bytes DIV projects + IF(project_id = first_project, mod(total_bytes, projects), 0) AS share",
-    )
-    unplaced = filesets.where("projects IS NULL").selectExpr("total_bytes", "total_bytes AS share")
-    measures = {"filesets": "count(*)", "reachable_bytes": "sum(total_bytes)", "apportioned_bytes": "sum(share)"}
-    return (
-        placed.unionByName(unplaced, allowMissingColumns=True)
-        .groupBy("project_id")
-        .agg(*named(**measures))
-        .join(catalog.projects, "project_id", "left")
-        .selectExpr("project_id", "project_name", *measures)
-    )
-
-
-def project_overlap(catalog: Catalog) -> DataFrame:
-    """The pairs of projects with filesets in common: how many, their bytes, and the Jaccard overlap.
-
-    Filesets are never paired. Those that lie in the same set of projects are summed up first, and
-    each distinct set then names its pairs, every one of which is a row of the result. A set of k
-    projects is thus always small next to the k(k-1)/2 rows that it stands for.
-    """
-    project_sets = checkpointed(
-        of_existing_filesets(_fileset_projects(catalog), catalog)
-        .groupBy("fileset_id")
-        .agg(*named(projects="sort_array(collect_list(project_id))"))
-        .join(sized_filesets(catalog), "fileset_id")
-        .groupBy("projects")
-        .agg(*named(filesets="count(*)", total_bytes="sum(total_bytes)"))
-    )
-    members = project_sets.selectExpr("*", "posexplode(projects) AS (index, project_a)")
-    sizes = members.groupBy("project_a").agg(*named(filesets_a="sum(filesets)"))
-    pairs = (
-        members.withColumn("higher", F.expr("slice(projects, index + 2, size(projects))"))
-        .where("size(higher) > 0")
-        .repartition("project_a", "higher")
-        .selectExpr("project_a", "explode(higher) AS project_b", "filesets", "total_bytes")
-        .groupBy("project_a", "project_b")
-        .agg(*named(shared_filesets="sum(filesets)", shared_bytes="sum(total_bytes)"))
-    )
-    return lookup(lookup(pairs, sizes, "project_a"), sizes.toDF("project_b", "filesets_b"), "project_b").selectExpr(
-        "project_a",
-        "project_b",
-        "shared_filesets",
-        "shared_bytes",
-        "shared_filesets / (filesets_a + filesets_b - shared_filesets) AS overlap",
-    )
-
-
 def dataset_reclaimable_bytes(catalog: Catalog) -> DataFrame:
     """Per dataset, the bytes it reaches and the bytes that deleting it would really free.
 
@@ -114,10 +54,6 @@ def dataset_reclaimable_bytes(catalog: Catalog) -> DataFrame:
     )
 
 
-def _fileset_projects(catalog: Catalog) -> DataFrame:
-    return fileset_locations(catalog).where("project_id IS NOT NULL").select("fileset_id", "project_id").distinct()
-
-
 def _dataset_reach(catalog: Catalog) -> DataFrame:
     """(fileset_id, dataset_id, owned) for each existing fileset with an image in an existing dataset."""
     links = lookup(catalog.image_links, catalog.datasets, "dataset_id", "left_semi").distinct()

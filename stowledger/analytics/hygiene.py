@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named, wall_clock
 from stowledger.inventory.rollups import (
+    dataset_projects,
     dated_filesets,
-    fileset_locations,
     linked_datasets,
     sized_filesets,
     with_file_totals,
@@ -42,7 +42,12 @@ def orphan_files(catalog: Catalog) -> DataFrame:
 
 def unfiled_filesets(catalog: Catalog) -> DataFrame:
     """The filesets that cannot be fully reached through projects and datasets, with the gravest reason."""
-    located = fileset_locations(catalog).groupBy("fileset_id").agg(*named(in_project="count(project_id) > 0"))
+    nested = dataset_projects(catalog).groupBy("dataset_id").agg(*named(projects="count(*)"))
+    located = (
+        lookup(linked_datasets(catalog), catalog.datasets.join(nested, "dataset_id", "left"), "dataset_id")
+        .groupBy("fileset_id")
+        .agg(*named(in_project="count(projects) > 0"))
+    )
     return (
         with_image_counts(sized_filesets(catalog), catalog)
         .join(located, "fileset_id", "left")

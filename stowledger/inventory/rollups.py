@@ -84,6 +84,12 @@ def fileset_datasets(catalog: Catalog) -> DataFrame:
     return lookup(linked_datasets(catalog), catalog.datasets, "dataset_id")
 
 
+def dataset_projects(catalog: Catalog) -> DataFrame:
+    """The distinct (dataset_id, project_id) that a link connects and that both exist."""
+    links = lookup(catalog.dataset_links, catalog.datasets, "dataset_id", "left_semi")
+    return lookup(links, catalog.projects, "project_id", "left_semi").select("dataset_id", "project_id").distinct()
+
+
 def fileset_locations(catalog: Catalog) -> DataFrame:
     """One row per fileset id, project and dataset.
 

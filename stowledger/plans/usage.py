@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowledger.analytics import containers, growth, usage
+from stowledger.analytics import datasets, growth, projects, usage
 from stowledger.inventory.store import read_inventory
 from stowledger.plans.defaults import OWNER_QUOTAS, RUN_TIME
 from stowledger.sources.catalog import Catalog
@@ -39,17 +39,17 @@ def shared_file_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Storage per project, both in full and split so that no fileset counts twice."""
-    return containers.project_storage(Catalog.from_folder(spark, data_dir))
+    return projects.project_storage(Catalog.from_folder(spark, data_dir))
 
 
 def project_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of projects that hold images of the same imports, and the storage they share."""
-    return containers.project_overlap(Catalog.from_folder(spark, data_dir))
+    return projects.project_overlap(Catalog.from_folder(spark, data_dir))
 
 
 def dataset_reclaimable_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much storage deleting each dataset would really free."""
-    return containers.dataset_reclaimable_bytes(Catalog.from_folder(spark, data_dir))
+    return datasets.dataset_reclaimable_bytes(Catalog.from_folder(spark, data_dir))
 
 
 def monthly_storage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
