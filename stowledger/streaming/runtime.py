@@ -35,9 +35,9 @@ _STATE_SETTINGS = {
 class StreamContext:
     """The folders and pace of one streaming job.
 
-    New rows of a table arrive as Parquet files anywhere below `<inbox>/<table>/`. The job keeps its
-    checkpoint and tables in `home`, and resumes from there. Without an `interval`, such as
-    '1 minute', it takes what has arrived and stops. `state_partitions` is fixed by the first start.
+    New rows of a table arrive as finished Parquet files, moved to anywhere below `<inbox>/<table>/`.
+    The job keeps its checkpoint and tables in `home`, and resumes from there. Without an `interval`,
+    such as '1 minute', it takes what has arrived and stops. The first start fixes `state_partitions`.
     """
 
     spark: SparkSession
@@ -50,7 +50,8 @@ class StreamContext:
     def arrivals(self, table: str) -> DataFrame:
         """A catalog table as a stream, under the library's column names."""
         reader = self._session.readStream.schema(CATALOG_SCHEMAS[table])
-        reader = reader.options(maxBytesPerTrigger=self.max_batch_bytes, recursiveFileLookup=True)
+        # By default Spark would pass over a file that is dated a week before the newest.
+        reader = reader.options(maxFileAge="36500d", maxBytesPerTrigger=self.max_batch_bytes, recursiveFileLookup=True)
         return with_library_names(table, reader.parquet(f"{self.inbox}/{table}"))
 
     def table(self, name: str, schema: StructType | str, **layout) -> VersionedTable:

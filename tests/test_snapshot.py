@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from stowledger.inventory import report
 from stowledger.inventory.lists import decoded_files, decoded_locations
 from stowledger.inventory.snapshot import fileset_snapshot, partial_snapshot
 from stowledger.plans import extraction
@@ -80,10 +81,12 @@ def test_report_lines(spark, small_data):
     assert lines[3][4] == f"  locations: [{lost}]"
 
 
-def test_report_files_in_name_order_list_filesets_by_id(spark, messy_data, tmp_path, configured):
+@pytest.mark.parametrize("max_files", [3, report.MAX_REPORT_FILES])
+def test_report_files_list_filesets_by_id(spark, messy_data, tmp_path, configured, monkeypatch, max_files):
+    monkeypatch.setattr(report, "MAX_REPORT_FILES", max_files)
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     lines = rows_of(extraction.fileset_report(spark, messy_data, report_dir=str(tmp_path / "report")))
     parts = sorted(Path(tmp_path, "report").glob("part-*"))
-    assert len(parts) > 1
+    assert 1 < len(parts) <= max_files
     assert b"".join(map(Path.read_bytes, parts)).decode() == "".join("\n".join(row[2:]) + "\n" for row in lines)
     assert [row[1] for row in lines] == list(range(1, len(lines) + 1))

@@ -1,5 +1,6 @@
 """Streaming jobs under chosen orders of arrival, and when they fail between two of their commits."""
 
+import os
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -124,6 +125,16 @@ def test_a_job_with_an_interval_keeps_running_and_bounds_its_batches(spark, cont
     assert job.totals.version().number == 2 and rows_of(job.totals.read()) == [(1, 2, 0, 2, 250_000)]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_passed_over(spark, context, small_data, feed):
+    job = FileTotals(context, Catalog.from_folder(spark, small_data))
+    feed(job, filesetentry=[(1, 11, None)])
+    delayed = Path(context.inbox, "filesetentry", "delayed.parquet")
+    pq.write_table(arrow_table("filesetentry", [(1, 12, None)]), delayed)
+    os.utime(delayed, (MORNING.timestamp(), MORNING.timestamp()))
+    feed(job)
+    assert rows_of(job.totals.read()) == [(1, 2, 0, 2, 250_000)]
+
+
 def test_a_job_leaves_the_settings_of_the_session_alone(spark, context, feed):
     before = spark.conf.getAll
     feed(DailyImports(context))
