@@ -1,38 +1,37 @@
 """Connected components of a graph of any size and diameter."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stowledger.functions.columns import named
-from stowledger.operators.kernels import label_components
+from stowledger.operators.joins import lookup
+from stowledger.operators.kernels import label_pieces
 from stowledger.sources.scratch import checkpointed
 
-# Edges that one task labels in about a second and well under 200 MB.
-MAX_EDGES_PER_TASK = 1_000_000
 
-
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges (a, b) without nulls, give (node, component) for each node that has a neighbour.
 
     A component is named after one of its nodes; which one is not defined.
 
-    The graph shrinks by randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to
-    whichever of itself and its neighbours has the lowest hash. Each pass removes a constant share of
-    the nodes in expectation, whatever the graph's shape, so long chains need only logarithmically
-    many passes, and a hub's edges are combined before every shuffle. Once a count shows that what is
-    left fits one task, that task finishes it.
+    The graph is contracted in passes until no edge is left. In a pass, every task finds the connected
+    pieces of its own edges and labels each with its node of lowest hash. Labels that share a node are
+    the edges of the next pass. As in randomised contraction (Bögeholz, Brand and Todor, 2020), a pass
+    removes a constant share of the nodes in expectation whatever the graph's shape, so long chains need
+    only logarithmically many. A hub's edges are spread over tasks, and combined in each.
     """
     moves: list[DataFrame] = []
-    edges = _simplified(edges)
-    while edges.count() > max_edges_per_task:
-        moves.append(_contraction(edges, seed=len(moves)))
-        moved = edges.join(moves[-1].toDF("a", "new_a"), "a").join(moves[-1].toDF("b", "new_b"), "b")
-        edges = _simplified(moved.selectExpr("new_a AS a", "new_b AS b"))
-
-    labels = checkpointed(edges.coalesce(1).mapInArrow(label_components, edges.toDF("node", "component").schema))
+    while not moves or not edges.isEmpty():
+        pieces = checkpointed(_pieces(edges, seed=len(moves)))
+        labels = pieces.groupBy("node").agg(F.min("label").alias("target"), F.count("*").alias("pieces"))
+        moves.append(labels.select("node", "target"))
+        shared = lookup(pieces, labels.where("pieces > 1"), "node").where("label <> target")
+        edges = checkpointed(shared.selectExpr("label AS a", "target AS b").distinct())
+
+    components = moves.pop().toDF("node", "component")
     for move in reversed(moves):
-        followed = move.join(labels.toDF("target", "component"), "target", "left")
-        labels = checkpointed(followed.selectExpr("node", "coalesce(component, target) AS component"))
-    return labels
+        followed = lookup(move, components.toDF("target", "component"), "target", "left")
+        components = checkpointed(followed.selectExpr("node", "coalesce(component, target) AS component"))
+    return components
 
 
 def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
@@ -41,12 +40,14 @@ def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
     return labelled.selectExpr("*", "coalesce(label, node) AS component").drop("node", "label")
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return checkpointed(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-
-def _contraction(edges: DataFrame, seed: int) -> DataFrame:
-    offers = edges.selectExpr(
-        f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS target", "explode(array(a, b)) AS node"
+def _pieces(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, label) for each piece that holds the node. A node meets its neighbours of lower hash in one piece."""
+    a_is_lower = f"xxhash64({seed}, a) < xxhash64({seed}, b)"
+    return (
+        edges.where("a <> b")
+        .selectExpr(f"IF({a_is_lower}, b, a) AS node", f"IF({a_is_lower}, a, b) AS lower")
+        .hint("rebalance", "node")
+        .sortWithinPartitions("node")
+        .selectExpr("node", "lower", f"xxhash64({seed}, lower) AS rank")
+        .mapInArrow(label_pieces, edges.toDF("node", "label").schema.toNullable())
     )
-    return checkpointed(offers.groupBy("node").agg(*named(target=f"min_by(target, xxhash64({seed}, target))")))

@@ -13,14 +13,26 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task labels its edges in portions of about this many, each in about a second and well under 200 MB.
+EDGES_PER_PORTION = 1_000_000
 
-def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From edges (a, b), yield (node, component), a component being named after one of its nodes."""
-    ends = [batch.columns for batch in batches if batch.num_rows]
-    if not ends:
-        return
-    nodes = pa.concat_arrays([a for a, _ in ends] + [b for _, b in ends]).dictionary_encode()
-    a, b = np.split(nodes.indices.to_numpy(), 2)
+
+def label_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From edges (node, lower, rank of lower), yield (node, label) for the connected pieces of each portion."""
+    portion, size = [], 0
+    for batch in batches:
+        portion.append(batch)
+        size += batch.num_rows
+        if size >= EDGES_PER_PORTION:
+            yield _labelled(*pa.concat_batches(portion).columns)
+            portion, size = [], 0
+    if size:
+        yield _labelled(*pa.concat_batches(portion).columns)
+
+
+def _labelled(upper: pa.Array, lower: pa.Array, rank: pa.Array) -> pa.RecordBatch:
+    nodes = pa.concat_arrays([upper, lower]).dictionary_encode()
+    a, b = ends = np.split(nodes.indices.to_numpy(), 2)
     root = np.arange(len(nodes.dictionary))
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
@@ -28,7 +40,10 @@ def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             root = root[root]
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
+    by_rank = np.argsort(rank.to_numpy())
+    roots, lowest = np.unique(root[ends[0][by_rank]], return_index=True)
+    labels = lower.take(by_rank[lowest][np.searchsorted(roots, root)])
+    return pa.record_batch({"node": nodes.dictionary, "label": labels})
 
 
 def best_fit(items: pa.Table, capacity: int) -> pa.Table:
