@@ -18,7 +18,6 @@ MEASURES = ("total_bytes", "source_file_count", "image_count")
 
 _AXES = [f"log1p(greatest({measure}, 0))" for measure in MEASURES]
 _MEAN = f"array({', '.join(f'avg({axis})' for axis in _AXES)})"
-_CELLS_PER_UNIT = 8
 _SEEDS = (1, 2, 3)
 _SETTLED_SHARE = 0.98
 
@@ -28,23 +27,22 @@ Centres = Sequence[Sequence[float]]
 def fileset_profile_clusters(catalog: Catalog, clusters: int) -> DataFrame:
     """Per fileset, its `cluster` by k-means on the logarithms of its bytes, files and images.
 
-    One pass sums the points up on a fine grid. The search then runs on the cells' weighted means, whose
-    number is bounded by the range of the logarithms and not by the number of filesets, so it is cheap
-    to start several times. The tightest result is finished on the filesets themselves.
+    Equal points are combined and weighted by their number. The search starts several times, and the tightest
+    result is taken. There are fewer clusters only if there are fewer distinct points.
     """
     images = catalog.images.groupBy("fileset_id").agg(*named(image_count="count(*)"))
     counted = sized_filesets(catalog).join(images, "fileset_id", "left").fillna(0, ["image_count"])
     filesets = checkpointed(counted.select("fileset_id", *MEASURES))
-    cells = checkpointed(
-        filesets.groupBy(*(F.expr(f"floor({axis} * {_CELLS_PER_UNIT})") for axis in _AXES))
-        .agg(*named(mean=_MEAN, weight="count(*)"))
-        .select(array_to_vector(F.col("mean")).alias("features"), "weight")
+    points = checkpointed(
+        filesets.groupBy(*named(point=f"array({', '.join(_AXES)})"))
+        .agg(*named(weight="count(*)"))
+        .select(array_to_vector(F.col("point")).alias("features"), "weight")
     )
-    if cells.count() < 2:
+    if points.isEmpty():
         return filesets.withColumn("cluster", F.lit(0))
 
-    starts = [KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=60) for seed in _SEEDS]
-    models = run_together(filesets.sparkSession, [partial(start.fit, cells) for start in starts])
+    starts = [KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=30) for seed in _SEEDS]
+    models = run_together(filesets.sparkSession, [partial(start.fit, points) for start in starts])
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return filesets.withColumn("cluster", _nearest(_settled(filesets, tightest.clusterCenters())))
 

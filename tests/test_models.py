@@ -81,6 +81,16 @@ def test_profile_clusters_are_tight_and_settled(spark, sample_data, scale):
     assert ((points - centres[clusters]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 8
 
 
+def test_eight_close_groups_give_eight_clusters(spark, data_with):
+    folder = data_with(
+        fileset=[(number, None, None, None) for number in range(800)],
+        filesetentry=[(number, number, None) for number in range(800)],
+        originalfile=[(number, None, 10**9 + 10**6 * (number % 8) + number) for number in range(800)],
+    )
+    found = rows_of(models.fileset_profile_clusters(spark, folder))
+    assert len({row[-1] for row in found}) == len({(row[0] % 8, row[-1]) for row in found}) == 8
+
+
 def test_profile_clusters_of_equal_points(spark, data_with):
     folder = data_with(fileset=[(number, None, None, None) for number in range(3)])
     assert len({row[-1] for row in rows_of(models.fileset_profile_clusters(spark, folder))}) == 1
