@@ -1,20 +1,37 @@
 """Storage by project.
 
 A dataset may hold a third of all filesets and lie in a third of all projects, so listing every fileset
-with every one of its projects is out of the question. Instead a fileset has an *anchor*, its dataset
-with the most projects, and *extras*, the projects that only its other datasets lead to. Filesets are
-summed up per anchor before the anchor's projects come in.
+with every one of its projects is out of the question. Instead a fileset has an *anchor*, the set of its
+datasets that lie in many projects, and *extras*, the projects that only its other datasets lead to.
+Filesets are summed up per anchor, and each anchor is expanded to its projects once.
+
+"Many" is at least the square root of what the fileset's widest dataset has. The narrow datasets stay out of
+the anchor because they are often a fileset's own, and would keep it from sharing its anchor with others.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
+from stowledger.functions.fingerprints import bag_fingerprint, row_digest
 from stowledger.inventory.rollups import dataset_projects, linked_datasets, sized_filesets
 from stowledger.operators.joins import lookup
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import checkpointed
 
+# One task pairs about this many of a set's projects with the others.
+PROJECTS_PER_LANE = 256
+
+
+class _Filing(NamedTuple):
+    """Every fileset with its bytes and `anchor`, if any; (anchor, project_id); and (fileset_id, project_id)."""
+
+    filesets: DataFrame
+    anchors: DataFrame
+    extras: DataFrame
+
 
 def project_storage(catalog: Catalog) -> DataFrame:
     """Per project, the bytes it reaches, and its part when a fileset's bytes are split among its projects.
@@ -22,17 +39,18 @@ def project_storage(catalog: Catalog) -> DataFrame:
     The parts are whole bytes and add up to all bytes: what a division leaves over goes to the lowest
     project id, and filesets in no project belong to the null project.
     """
-    filesets, anchors, extras = _anchors_and_extras(catalog)
-    extra_counts = extras.groupBy("fileset_id").agg(*named(extras="count(*)", lowest_extra="min(project_id)"))
+    filesets, anchors, extras = _filing(catalog)
+    of_anchors = anchors.groupBy("anchor").agg(*named(anchored="count(*)", lowest_anchored="min(project_id)"))
+    of_extras = extras.groupBy("fileset_id").agg(*named(extras="count(*)", lowest_extra="min(project_id)"))
     shares = checkpointed(
-        filesets.join(extra_counts, "fileset_id", "left").selectExpr(
+        lookup(filesets.join(of_extras, "fileset_id", "left"), of_anchors, "anchor", "left").selectExpr(
             "fileset_id",
             "anchor",
             "1 AS filesets",
             "total_bytes AS reachable_bytes",
-            "coalesce(anchor_projects, 1) + coalesce(extras, 0) AS parts",
+            "coalesce(anchored, 1) + coalesce(extras, 0) AS parts",
             "total_bytes DIV parts AS apportioned_bytes",
-            "least(lowest_of_anchor, lowest_extra) AS lowest",
+            "least(lowest_anchored, lowest_extra) AS lowest",
         )
     )
     measures = ["filesets", "reachable_bytes", "apportioned_bytes"]
@@ -52,37 +70,45 @@ def project_storage(catalog: Catalog) -> DataFrame:
 def project_overlap(catalog: Catalog) -> DataFrame:
     """The pairs of projects with filesets in common: how many, their bytes, and the Jaccard overlap.
 
-    Filesets are never paired. Each anchor names the pairs of its projects once, and each distinct set
-    of extras the pairs that it adds. Every such pair is a row of the result, so a list of k projects
-    is always small next to the k(k-1)/2 rows that it stands for.
+    Filesets are never paired. Each distinct anchor and each distinct set of extras names the pairs of its
+    projects once, and an extra meets each anchor that it accompanies once. Every such pair is a row of the
+    result. A set's projects are dealt into lanes first, so no task has to pair all of them.
     """
-    filesets, anchors, extras = _anchors_and_extras(catalog)
-    listed = named(projects="sort_array(collect_list(project_id))")
+    filesets, anchors, extras = _filing(catalog)
     totals = named(filesets="count(*)", total_bytes="sum(total_bytes)")
-    of_anchors = (
-        lookup(anchors, filesets.groupBy("anchor").agg(*totals), "anchor")
-        .groupBy("anchor", "filesets", "total_bytes")
-        .agg(*listed)
-    )
-    of_extras = extras.groupBy("fileset_id").agg(*listed).join(filesets, "fileset_id")
-    of_extras = lookup(
-        of_extras.groupBy("anchor", "projects").agg(*totals),
-        of_anchors.selectExpr("anchor", "projects AS also"),
-        "anchor",
+    extra_sets = (
+        extras.withColumn("digest", row_digest("'project'", "project_id"))
+        .groupBy("fileset_id")
+        .agg(bag_fingerprint("digest").alias("set"))
+        .join(filesets, "fileset_id")
+        .groupBy("set")
+        .agg(*totals, *named(fileset_id="min(fileset_id)"))
     )
-    members = checkpointed(of_extras.unionByName(of_anchors.withColumn("also", F.array()))).selectExpr(
-        "*", "posexplode(projects) AS (index, project)"
+    columns = ["project_id", "filesets", "total_bytes"]
+    members = checkpointed(
+        lookup(anchors, filesets.groupBy("anchor").agg(*totals), "anchor")
+        .selectExpr("anchor AS set", *columns)
+        .union(lookup(extras, extra_sets, "fileset_id").select("set", *columns))
     )
+    guests = lookup(extras, filesets, "fileset_id").groupBy(*named(set="anchor"), "project_id").agg(*totals)
 
-    sizes = members.groupBy(*named(project_a="project")).agg(*named(filesets_a="sum(filesets)"))
+    lanes = members.groupBy("set").agg(*named(lanes=f"ceil(count(*) / {PROJECTS_PER_LANE})"))
+    pairing = members.withColumn("is_guest", F.lit(False)).union(guests.withColumn("is_guest", F.lit(True)))
+    partners = lookup(members, lanes, "set").selectExpr(
+        "set", "project_id AS partner", "explode(sequence(0, lanes - 1)) AS lane"
+    )
+    # The rows are few and their pairs many, so the number of tasks is not left to the size of the shuffle.
+    tasks = int(catalog.spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
-        members.withColumn("partners", F.expr("concat(slice(projects, index + 2, size(projects)), also)"))
-        .where("size(partners) > 0")
-        .repartition("project", "partners")
-        .withColumn("partner", F.explode("partners"))
-        .groupBy(*named(project_a="least(project, partner)", project_b="greatest(project, partner)"))
+        lookup(pairing, lanes, "set")
+        .withColumn("lane", F.expr("pmod(xxhash64(project_id), lanes)"))
+        .repartition(tasks, "set", "lane")
+        .join(partners, ["set", "lane"])
+        .where("is_guest OR project_id < partner")
+        .groupBy(*named(project_a="least(project_id, partner)", project_b="greatest(project_id, partner)"))
         .agg(*named(shared_filesets="sum(filesets)", shared_bytes="sum(total_bytes)"))
     )
+    sizes = members.groupBy(*named(project_a="project_id")).agg(*named(filesets_a="sum(filesets)"))
     return lookup(lookup(pairs, sizes, "project_a"), sizes.toDF("project_b", "filesets_b"), "project_b").selectExpr(
         "project_a",
         "project_b",
@@ -92,27 +118,27 @@ def project_overlap(catalog: Catalog) -> DataFrame:
     )
 
 
-def _anchors_and_extras(catalog: Catalog) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every fileset with its bytes and `anchor`, if any; (anchor, project_id); and the extras by fileset."""
-    nested = dataset_projects(catalog)
-    anchors = nested.toDF("anchor", "project_id")
-    widths = nested.groupBy("dataset_id").agg(*named(anchor_projects="count(*)", lowest_of_anchor="min(project_id)"))
-    filed = linked_datasets(catalog)
-    widest = (
-        lookup(filed, widths, "dataset_id")
-        .groupBy("fileset_id")
-        .agg(*named(widest="max(struct(anchor_projects, dataset_id AS anchor, lowest_of_anchor))"))
+def _filing(catalog: Catalog) -> _Filing:
+    nested = checkpointed(dataset_projects(catalog))
+    filed = lookup(linked_datasets(catalog), nested.groupBy("dataset_id").agg(*named(width="count(*)")), "dataset_id")
+    widest = filed.groupBy("fileset_id").agg(*named(widest="max(width)"))
+    filed = checkpointed(
+        lookup(filed, widest, "fileset_id").selectExpr("fileset_id", "dataset_id", "width * width >= widest AS is_wide")
     )
+    wide = filed.where("is_wide").withColumn("digest", row_digest("dataset_id"))
+    anchored = wide.groupBy("fileset_id").agg(bag_fingerprint("digest").alias("anchor"))
     filesets = checkpointed(
-        sized_filesets(catalog).join(widest, "fileset_id", "left").select("fileset_id", "total_bytes", "widest.*")
+        sized_filesets(catalog).join(anchored, "fileset_id", "left").select("fileset_id", "total_bytes", "anchor")
+    )
+    examples = filesets.groupBy("anchor").agg(*named(fileset_id="min(fileset_id)"))
+    anchors = checkpointed(
+        lookup(lookup(wide, examples, "fileset_id"), nested, "dataset_id").select("anchor", "project_id").distinct()
     )
     extras = (
-        lookup(filed, filesets, "fileset_id")
-        .where("dataset_id <> anchor")
-        .transform(lookup, nested, "dataset_id")
+        lookup(lookup(filed.where("NOT is_wide"), filesets, "fileset_id"), nested, "dataset_id")
         .select("fileset_id", "anchor", "project_id")
         .distinct()
         .transform(lookup, anchors, ["anchor", "project_id"], "left_anti")
         .drop("anchor")
     )
-    return filesets, anchors, extras
+    return _Filing(filesets, anchors, checkpointed(extras))

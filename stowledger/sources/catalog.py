@@ -24,6 +24,13 @@ COLUMN_NAMES = {
     "audit_event": ("creation_id", "imported_at"),
 }
 
+# The order in which a batch of filesets finds its rows in the tables without an id.
+_LOOKUP_ORDER = {
+    "filesetentry": ("fileset", "originalfile"),
+    "datasetimagelink": ("child", "parent"),
+    "projectdatasetlink": ("child", "parent"),
+}
+
 
 def with_library_names(table: str, rows: DataFrame) -> DataFrame:
     """Rename the columns of rows that have a catalog table's declared schema."""
@@ -53,7 +60,8 @@ class Catalog:
     groups = _view("experimentergroup")
     events = _view("audit_event")
 
-    def __init__(self, open_view: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, open_view: Callable[[str], DataFrame]):
+        self.spark = spark
         self.view = cache(open_view)
 
     @classmethod
@@ -63,12 +71,13 @@ class Catalog:
         def open_view(table: str) -> DataFrame:
             return with_library_names(table, read_table(spark, table_path(folder, table), CATALOG_SCHEMAS[table]))
 
-        return cls(open_view)
+        return cls(spark, open_view)
 
     @classmethod
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> "Catalog":
         """A catalog of DataFrames from anywhere, with the source's table and column names."""
-        return cls(lambda table: with_library_names(table, tables[table].select(*CATALOG_SCHEMAS[table].names)))
+        spark = next(iter(tables.values())).sparkSession
+        return cls(spark, lambda table: with_library_names(table, tables[table].select(*CATALOG_SCHEMAS[table].names)))
 
     def table(self, table: str) -> DataFrame:
         """A table under the source's own column names."""
@@ -76,4 +85,14 @@ class Catalog:
 
     def replacing(self, **views: DataFrame) -> "Catalog":
         """This catalog with some tables swapped for rows under the library's column names."""
-        return Catalog(lambda table: views[table].select(*COLUMN_NAMES[table]) if table in views else self.view(table))
+
+        def open_view(table: str) -> DataFrame:
+            return views[table].select(*COLUMN_NAMES[table]) if table in views else self.view(table)
+
+        return Catalog(self.spark, open_view)
+
+    def sorted_copy(self, folder: str) -> "Catalog":
+        """Write the tables to new folders in id order, from which a small batch can pick its rows, and open them."""
+        for table in CATALOG_SCHEMAS:
+            self.table(table).orderBy(*_LOOKUP_ORDER.get(table, ["id"])).write.parquet(table_path(folder, table))
+        return Catalog.from_folder(self.spark, folder)
