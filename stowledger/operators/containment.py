@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from stowledger.functions.columns import named
 from stowledger.functions.fingerprints import bag_fingerprint, row_digest
 from stowledger.operators.joins import lookup
+from stowledger.operators.ordered import running_totals
 from stowledger.sources.scratch import checkpointed
 
 # How many of an item's first holders each search looks at. The last search looks at all of them.
-SEARCH_DEPTHS = (16, 250, None)
+SEARCH_DEPTHS = (16, None)
+# How many items of one group a rival must be found to hold before the last search compares it in full.
+ITEMS_PER_GROUP = 3
 
 _MATCH = "STRUCT<match_id BIGINT, shared_items BIGINT, shared_weight BIGINT>"
 
@@ -28,8 +31,9 @@ def best_earlier_sets(members: DataFrame, share: Fraction, min_items: int = 1) -
 
     1. Sets that inherit the same items form a family, and only the first, its head, is searched for.
        A group of copies costs as much as one set.
-    2. A rival that shares k of n items has at least k, and holds one of the n - k + 1 rarest. No other
-       is compared (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
+    2. A rival that shares k of n items lacks at most n - k. So if the items are dealt, rarest first, into
+       n - k + 1 groups, it holds one group whole, and no other is compared. This extends the prefix filter of
+       Chaudhuri, Ganti and Kaushik (2006): frequent items are sought in pairs and triples, which are rare.
     3. Rivals are tried from the lowest id on, so the first that holds all inherited items ends the
        search. Only the heads still unsettled go on to a deeper one, with a higher k.
     """
@@ -46,9 +50,15 @@ def best_earlier_sets(members: DataFrame, share: Fraction, min_items: int = 1) -
     unsettled = sets.where("set_id = head").selectExpr(
         "set_id", "inherited_items", "needed", f"CAST(NULL AS {_MATCH}) AS best"
     )
-    settled = []
+    inherited = lookup(common.where("first_holder < set_id"), unsettled, "set_id", "left_semi")
+    inherited = checkpointed(running_totals(inherited, ["set_id"], ["holders", "item"], place="1"))
+    settled, compared = [], sets.selectExpr("set_id", "set_id AS match_id").where("false")
     for depth in SEARCH_DEPTHS:
-        searched = checkpointed(_search(unsettled, common, rivals, depth))
+        groups = checkpointed(_groups(unsettled, inherited))
+        candidates = _candidates(groups, rivals, depth).join(compared, ["set_id", "match_id"], "left_anti")
+        candidates = checkpointed(candidates)
+        compared = compared.union(candidates)
+        searched = checkpointed(_standings(unsettled, groups, _overlaps(candidates, inherited, common), depth))
         settled.append(searched.where("settled").selectExpr("set_id AS head", "best"))
         unsettled = searched.where("NOT settled").drop("settled")
         if unsettled.isEmpty():
@@ -91,40 +101,58 @@ def _profiles(holdings: DataFrame, share: Fraction, min_items: int) -> DataFrame
     )
 
 
-def _search(heads: DataFrame, common: DataFrame, rivals: DataFrame, depth: int | None) -> DataFrame:
-    """Each head's `best` rival among the first `depth` holders of its rarest items, and whether that is final."""
-    # Among equally rare items a short hash decides. Ranking these values, and not the items
-    # themselves, keeps a set with very many items out of any one task.
-    inherited = common.where("first_holder < set_id").selectExpr(
-        "set_id", "item", "weight", "struct(holders, shiftright(xxhash64(item), 58)) AS rarity"
-    )
-    prefixes = checkpointed(
-        lookup(inherited, heads, "set_id")
-        .groupBy("set_id", "inherited_items", "needed", "rarity")
-        .agg(*named(items="count(*)"))
-        .selectExpr("*", "sum(items) OVER (PARTITION BY set_id ORDER BY rarity) AS items_so_far")
-        .where("inherited_items - needed + 1 BETWEEN items_so_far - items + 1 AND items_so_far")
-        .selectExpr("set_id", "inherited_items", "needed", "rarity AS last_rarity")
+def _groups(heads: DataFrame, inherited: DataFrame) -> DataFrame:
+    """Each head's groups, with the hashes of their first items, `key_0` and so on, and the `holders` of the first."""
+    keys = {f"key_{slot}": f"max(IF(slot = {slot}, xxhash64(item), NULL))" for slot in range(ITEMS_PER_GROUP)}
+    return (
+        lookup(inherited, heads.selectExpr("set_id", "needed", "inherited_items - needed + 1 AS groups"), "set_id")
+        .selectExpr("*", "(running_place - 1) % groups AS group", "(running_place - 1) DIV groups AS slot")
+        .where(f"slot < {ITEMS_PER_GROUP}")
+        .groupBy("set_id", "needed", "group")
+        .agg(*named(holders="min(holders)", **keys))
     )
+
+
+def _candidates(groups: DataFrame, rivals: DataFrame, depth: int | None) -> DataFrame:
+    """(set_id, match_id) for the first `depth` holders of each group's first item, or for all holders of its keys.
+
+    The holders of several keys are narrowed down key by key, once for all the heads that ask for them.
+    """
+    held = rivals.selectExpr("xxhash64(item) AS key_0", "match_id", "common_items")
+    keys, holders = ["key_0"], held
     if depth:
-        turn = F.expr("row_number() OVER (PARTITION BY item ORDER BY match_id)")
-        rivals = rivals.withColumn("turn", turn).where(f"turn <= {depth}")
-    candidates = (
-        lookup(lookup(inherited, prefixes, "set_id").where("rarity <= last_rarity"), rivals, "item")
-        .where("match_id < set_id AND common_items >= needed")
-        .select("set_id", "match_id")
-        .distinct()
-    )
-    found = (
+        turn = F.expr("row_number() OVER (PARTITION BY key_0 ORDER BY match_id)")
+        holders = held.withColumn("turn", turn).where(f"turn <= {depth}")
+    for slot in range(1, 1 if depth else ITEMS_PER_GROUP):
+        key = f"key_{slot}"
+        asked = groups.groupBy(*keys, key).agg(*named(last_asker="max(set_id)"))
+        holders = (
+            lookup(holders, asked, keys)
+            .where("match_id < last_asker")
+            .join(held.selectExpr(f"key_0 AS {key}", "match_id", "true AS holds"), [key, "match_id"], "left")
+            .where(f"holds OR {key} IS NULL")
+            .drop("last_asker", "holds")
+        )
+        keys = [*keys, key]
+    pairs = lookup(groups, holders, keys).where("match_id < set_id AND common_items >= needed")
+    return pairs.select("set_id", "match_id").distinct()
+
+
+def _overlaps(candidates: DataFrame, inherited: DataFrame, common: DataFrame) -> DataFrame:
+    return (
         inherited.join(candidates, "set_id")
         .join(common.selectExpr("set_id AS match_id", "item"), ["match_id", "item"], "left_semi")
         .groupBy("set_id", "match_id")
         .agg(*named(best="struct(match_id, count(*) AS shared_items, sum(weight) AS shared_weight)"))
     )
-    seen_all = f"max(last_rarity.holders) <= {depth + 1}" if depth else "true"
+
+
+def _standings(heads: DataFrame, groups: DataFrame, overlaps: DataFrame, depth: int | None) -> DataFrame:
+    """Each head's `best` rival after a search to `depth`, and whether that is final."""
+    seen_all = f"max(holders) <= {depth + 1}" if depth else "true"
     return (
-        heads.unionByName(prefixes, allowMissingColumns=True)
-        .unionByName(found, allowMissingColumns=True)
+        heads.unionByName(groups.select("set_id", "holders"), allowMissingColumns=True)
+        .unionByName(overlaps, allowMissingColumns=True)
         .groupBy("set_id")
         .agg(
             *named(
