@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
 from stowledger.functions.paths import extension, literal_directory
@@ -10,8 +11,8 @@ from stowledger.sources.catalog import Catalog
 
 # 2^15 registers give a standard error of about 0.6%.
 _HLL_PRECISION = 15
-# A quantile's rank is off by at most the number of files divided by this.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size puts a quantile's rank within about 0.1% of the files.
+_QUANTILE_SKETCH_SIZE = 4096
 # A frequent-items sketch that tracks m items overcounts by at most 3.5 / m of all rows.
 _ITEMS_TRACKED_PER_SHARE = 16
 _SKETCHES_MERGED_PER_TASK = 512
@@ -37,16 +38,14 @@ def distinct_file_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def file_size_quantiles(catalog: Catalog, percentiles: Sequence[int]) -> DataFrame:
-    """Per extension and percentile, the size of a file whose rank is within 0.05% of that percentile.
-
-    The sketch holds floating-point numbers, which keep every size below 2^53 bytes, or 9 PB, exactly.
-    """
+    """Per extension and percentile, the exact size of a file whose rank is within about 0.1% of that percentile."""
     labels = ", ".join(map(str, percentiles))
     fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     return (
         catalog.files.where("size_bytes >= 0")
         .groupBy(extension("name").alias("extension"))
-        .agg(*named(files="count(*)", sizes=f"percentile_approx(size_bytes, array({fractions}), {_QUANTILE_ACCURACY})"))
+        .agg(*named(files="count(*)", sketch=f"kll_sketch_agg_bigint(size_bytes, {_QUANTILE_SKETCH_SIZE})"))
+        .withColumn("sizes", F.expr(f"kll_sketch_get_quantile_bigint(sketch, array({fractions}))"))
         .selectExpr("*", "posexplode(sizes) AS (index, size_bytes)")
         .selectExpr("extension", f"array({labels})[index] AS percentile", "files", "size_bytes")
     )

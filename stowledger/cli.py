@@ -15,10 +15,11 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from stowledger.failures import one_line_reason
 from stowledger.inventory import maintenance
 from stowledger.inventory.database import DatabaseInventory
 from stowledger.inventory.rollups import sized_filesets
-from stowledger.inventory.run import run_accounting, run_incremental
+from stowledger.inventory.run import attempt_run, run_incremental, run_log
 from stowledger.inventory.store import FolderInventory, InventoryStore, ReadOnlyInventory
 from stowledger.plans.defaults import GROUP_QUOTAS, SESSION_GAP_MINUTES
 from stowledger.plans.index import all_plans
@@ -26,9 +27,8 @@ from stowledger.schemas import INVENTORY_SCHEMA, INVENTORY_TABLE
 from stowledger.session import build_session
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.database import Database
-from stowledger.sources.export import export_catalog
+from stowledger.sources.export import LiveCatalog
 from stowledger.sources.parquet import read_table
-from stowledger.sources.scratch import temporary_folder
 from stowledger.sources.versioned import VersionedTable
 from stowledger.streaming.files import FileTotals, QuotaAlerts
 from stowledger.streaming.images import ImageContainment
@@ -51,27 +51,34 @@ _STREAMS: dict[str, Callable[[StreamContext, Options], StreamingJob]] = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status. A failure is reported and not retried."""
+    """Run one command and return its exit status. Any failure is reported in one line and not retried."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    if options.command is not _list:
-        options.spark = spark or build_session()
     try:
+        if options.command is not _list:
+            options.spark = spark or build_session(overrides={"spark.log.level": options.spark_log_level})
         with ExitStack() as options.cleanup:
             return options.command(options) or 0
-    except (RuntimeError, OSError, ValueError) as error:
-        print(f"error: {error}", file=sys.stderr)
+    except Exception as error:
+        print(f"error: {one_line_reason(error)}", file=sys.stderr)
         return 1
 
 
 def _run(options: Options) -> int:
     """Extract, validate and report; with the dry run switched off, upsert too."""
-    summary = run_accounting(_catalog(options), _inventory(options), options.output, options.dry_run, options.run_time)
+    summary = attempt_run(_source(options), _inventory(options), options.output, options.dry_run, options.run_time)
     print(summary.to_json())
+    if summary.reason:
+        print(f"error: {summary.reason}", file=sys.stderr)
     return summary.exit_status
 
 
+def _attempts(options: Options) -> None:
+    """Show the latest attempts that an output folder records."""
+    run_log(options.spark, options.output).orderBy("attempt", ascending=False).show(truncate=False)
+
+
 def _incremental(options: Options) -> int:
     """Upsert only the filesets that the inventory lacks or holds as deleted."""
     return 0 if run_incremental(_catalog(options), _inventory(options), options.run_time).passed else 1
@@ -107,6 +114,11 @@ def _unused(options: Options) -> None:
         print(folder)
 
 
+def _sort_catalog(options: Options) -> None:
+    """Copy the catalog in id order, so that streams and incremental runs read only what their batches need."""
+    _catalog(options).sorted_copy(options.output)
+
+
 def _stream(options: Options) -> None:
     """Start or resume a streaming job."""
     context = StreamContext(options.spark, options.inbox, options.home, options.interval)
@@ -128,17 +140,21 @@ def _list(options: Options) -> None:
         print(f"{name:29}{inspect.getdoc(plan).splitlines()[0]}")
 
 
+def _source(options: Options) -> Catalog | LiveCatalog:
+    if _is_database(options, "catalog"):
+        return LiveCatalog(_database(options, "catalog"), _account(options, "catalog"))
+    return Catalog.from_folder(options.spark, options.catalog)
+
+
 def _catalog(options: Options) -> Catalog:
-    if not _is_database(options, "catalog"):
-        return Catalog.from_folder(options.spark, options.catalog)
-    source = _database(options, "catalog")
-    source.check_account(options.catalog_account, read_only=True)
-    return export_catalog(source, options.cleanup.enter_context(temporary_folder(options.spark, "export")))
+    source = _source(options)
+    return options.cleanup.enter_context(source.exported()) if isinstance(source, LiveCatalog) else source
 
 
 def _inventory(options: Options) -> InventoryStore:
     if _is_database(options, "inventory"):
-        return DatabaseInventory(_database(options, "inventory"), options.inventory_table, options.inventory_account)
+        database = _database(options, "inventory")
+        return DatabaseInventory(database, _account(options, "inventory"), options.inventory_table)
     if options.inventory.rstrip("/").endswith(".parquet"):
         return ReadOnlyInventory(lambda: read_table(options.spark, options.inventory, INVENTORY_SCHEMA))
     return FolderInventory(options.spark, options.inventory)
@@ -165,18 +181,25 @@ def _database(options: Options, role: str) -> Database:
     return Database(options.spark, getattr(options, role), *(os.environ[variable] for variable in variables))
 
 
+def _account(options: Options, role: str) -> str:
+    if not (account := getattr(options, f"{role}_account")):
+        raise ValueError(f"a database needs --{role}-account, the only account under which the job may use it")
+    return account
+
+
 def _parser() -> argparse.ArgumentParser:
     catalog = argparse.ArgumentParser(add_help=False)
     catalog.add_argument("--catalog", help="folder of <table>.parquet, or JDBC URL")
-    catalog.add_argument("--catalog-account", help="refuse to read the database under any other account")
+    catalog.add_argument("--catalog-account", help="needed for a database: the only account that may read it")
     inventory = argparse.ArgumentParser(add_help=False)
     inventory.add_argument("--inventory", help="folder, JDBC URL, or an export named *.parquet, which is only read")
     inventory.add_argument("--inventory-table", default=INVENTORY_TABLE, help="its name in the database")
-    inventory.add_argument("--inventory-account", help="refuse to use the database under any other account")
+    inventory.add_argument("--inventory-account", help="needed for a database: the only account that may use it")
     clock = argparse.ArgumentParser(add_help=False)
     clock.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now, UTC")
 
     parser = argparse.ArgumentParser("stowledger", description=__doc__)
+    parser.add_argument("--spark-log-level", default="OFF", help="such as WARN, to see Spark's own log and traces")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Callable, *shared: argparse.ArgumentParser) -> Callable:
@@ -185,9 +208,12 @@ def _parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     option = add("run", _run, catalog, inventory, clock)
-    option("--output", required=True, help="new folder for the summary and the report")
+    option("--output", required=True, help="folder in which each attempt leaves its summary and report")
     option("--dry-run", default=os.environ.get("DRY_RUN"), help="false, 0 or no to write (default: $DRY_RUN)")
 
+    option = add("attempts", _attempts)
+    option("--output", required=True, help="the output folder of the runs")
+
     add("incremental", _incremental, catalog, inventory, clock)
     add("soft-delete", _soft_delete, catalog, inventory, clock)
 
@@ -206,6 +232,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--table", required=True, help="folder of the table")
     option("--keep", type=int, default=2, help="how many of the latest versions must stay readable")
 
+    option = add("sort-catalog", _sort_catalog, catalog)
+    option("--output", required=True, help="new folder for the copy")
+
     option = add("stream", _stream, catalog, inventory)
     option("job", choices=_STREAMS)
     option("--inbox", required=True, help="folder in whose <table>/ subfolders Parquet files arrive")

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 _KEEP_NULLS = "map('ignoreNullFields', 'false')"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_ONLY_OBJECTS = "items -> forall(items, item -> item IS NOT NULL)"
 
 
 def json_object(fields: Sequence[str]) -> Column:
@@ -33,13 +34,16 @@ def json_objects(text: str, fields: Sequence[str]) -> Column:
 
     The result is null unless the text is a well-formed JSON array whose elements are all objects.
     """
-    only_objects = "items -> forall(items, item -> item IS NOT NULL)"
-    return F.when(is_json_array(text), F.expr(f"get(filter(array({_parse(text, fields)}), {only_objects}), 0)"))
+    return F.when(is_json_array(text), F.expr(f"get(filter(array({_parse(text, fields)}), {_ONLY_OBJECTS}), 0)"))
 
 
-def trusted_json_objects(text: str, fields: Sequence[str]) -> Column:
-    """Like `json_objects` without its checks, for arrays that this library has just encoded."""
-    return F.expr(_parse(text, fields))
+def compact_json(text: str, fields: Sequence[str]) -> Column:
+    """Untrusted text as this library would have encoded its `fields`; null wherever `json_objects` is.
+
+    Values keep their JSON types, so `"7"` and `7` stay different.
+    """
+    decoded = f"get(filter(array({_parse(text, fields, 'VARIANT')}), {_ONLY_OBJECTS}), 0)"
+    return F.when(is_json_array(text), F.expr(f"to_json({decoded}, {_KEEP_NULLS})"))
 
 
 def readable_json(compact: str, fields: Sequence[str]) -> Column:
@@ -60,6 +64,6 @@ def reordered_json(compact: str, element: StructType) -> Column:
     return F.expr(f"to_json(from_json({compact}, 'array<{element.simpleString()}>'), {_KEEP_NULLS})")
 
 
-def _parse(text: str, fields: Sequence[str]) -> str:
-    element = ", ".join(f"{field} STRING" for field in fields)
+def _parse(text: str, fields: Sequence[str], value_type: str = "STRING") -> str:
+    element = ", ".join(f"{field} {value_type}" for field in fields)
     return f"from_json({text}, 'ARRAY<STRUCT<{element}>>')"

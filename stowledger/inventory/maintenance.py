@@ -57,9 +57,11 @@ def purge(
 
     The archive is committed first and takes only rows that it lacks. A job that stops before the
     inventory's commit has therefore lost nothing, and doubles nothing when it is started again.
+    Every purge is one version of the inventory, but one that moves no row rewrites none.
     """
     expired = F.coalesce(F.col("deleted_at") < wall_clock(cutoff), F.lit(False))
     if inventory.read().where(expired).isEmpty():
+        inventory.table.add(lambda stored: stored.where("false"))
         return
 
     def without_archived(stored: DataFrame) -> DataFrame:

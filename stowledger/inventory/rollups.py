@@ -95,26 +95,31 @@ def fileset_locations(catalog: Catalog) -> DataFrame:
 
     The project is null for a dataset that has no project link, or has one that leads nowhere.
     """
-    projects = catalog.projects.selectExpr("project_id AS linked_id", "project_id", "project_name")
-    parents = (
-        catalog.dataset_links.withColumnRenamed("project_id", "linked_id")
-        .join(projects, "linked_id", "left")
-        .drop("linked_id")
-        .distinct()
-    )
-    places = catalog.datasets.join(parents, "dataset_id", "left")
-    return lookup(linked_datasets(catalog), places, "dataset_id").select("fileset_id", *LOCATION_FIELDS)
+    return lookup(linked_datasets(catalog), _places(catalog), "dataset_id").select("fileset_id", *LOCATION_FIELDS)
 
 
 def location_rollup(catalog: Catalog) -> DataFrame:
     """Per fileset id, `locations` as JSON, by project and then dataset, with the null project last."""
-    return json_lists(
-        fileset_locations(catalog),
-        key="fileset_id",
-        order=["project_id", "dataset_id"],
-        fields=LOCATION_FIELDS,
-        name="locations",
+    return _location_lists(fileset_locations(catalog))
+
+
+def image_and_location_rollup(catalog: Catalog) -> DataFrame:
+    """`image_rollup` with each fileset id's `locations`, from one pass over the images and their links.
+
+    An image's distinct datasets meet in one row, which is small next to the list that they end up in.
+    """
+    datasets = catalog.image_links.groupBy("image_id").agg(*named(datasets="collect_set(dataset_id)"))
+    # Every image gets one row without a dataset, by which it is counted, and one for each dataset.
+    filed = (
+        catalog.images.where("fileset_id IS NOT NULL")
+        .join(datasets, "image_id", "left")
+        .withColumn("uncontained", F.isnull("datasets"))
+        .withColumn("dataset_id", F.expr("explode(concat(array(NULL), coalesce(datasets, array())))"))
+        .groupBy("fileset_id", "dataset_id")
+        .agg(*named(images="count_if(dataset_id IS NULL)", uncontained="count_if(uncontained)"))
     )
+    located = lookup(filed, _places(catalog).selectExpr("*", "true AS is_place"), "dataset_id", "left")
+    return _location_lists(located, listed="is_place", image_count="images", uncontained_image_count="uncontained")
 
 
 def with_file_totals(filesets: DataFrame, catalog: Catalog) -> DataFrame:
@@ -136,3 +141,18 @@ def sized_filesets(catalog: Catalog) -> DataFrame:
 def dated_filesets(catalog: Catalog) -> DataFrame:
     """The filesets whose import time is known, with that time as `imported_at`."""
     return catalog.filesets.join(catalog.events.where("imported_at IS NOT NULL"), "creation_id")
+
+
+def _places(catalog: Catalog) -> DataFrame:
+    projects = catalog.projects.selectExpr("project_id AS linked_id", "project_id", "project_name")
+    parents = (
+        catalog.dataset_links.withColumnRenamed("project_id", "linked_id")
+        .join(projects, "linked_id", "left")
+        .drop("linked_id")
+        .distinct()
+    )
+    return catalog.datasets.join(parents, "dataset_id", "left")
+
+
+def _location_lists(rows: DataFrame, **options: str) -> DataFrame:
+    return json_lists(rows, "fileset_id", ["project_id", "dataset_id"], LOCATION_FIELDS, "locations", **options)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from stowledger.inventory.rollups import file_rollup, image_rollup, location_rollup, of_existing_filesets
+from stowledger.inventory.rollups import file_rollup, image_and_location_rollup, of_existing_filesets
 from stowledger.operators.joins import narrowed
 from stowledger.schemas import SNAPSHOT_SCHEMA
 from stowledger.sources.catalog import Catalog
@@ -31,7 +31,7 @@ def fileset_attribution(catalog: Catalog) -> DataFrame:
 def fileset_snapshot(catalog: Catalog) -> DataFrame:
     """Every fileset with its attribution, counts, bytes, file list and locations."""
     rows = fileset_attribution(catalog)
-    for rollup in (image_rollup, location_rollup, file_rollup):
+    for rollup in (image_and_location_rollup, file_rollup):
         rows = rows.join(rollup(catalog), "fileset_id", "left")
     return rows.selectExpr(
         *(
@@ -46,12 +46,17 @@ def partial_snapshot(catalog: Catalog, filesets: DataFrame) -> DataFrame:
     chosen = catalog.replacing(fileset=filesets)
     entries = of_existing_filesets(narrowed(catalog.entries, filesets, "fileset_id"), chosen)
     images = of_existing_filesets(narrowed(catalog.images, filesets, "fileset_id"), chosen)
+    image_links = narrowed(catalog.image_links, images, "image_id")
+    dataset_links = narrowed(catalog.dataset_links, image_links, "dataset_id")
     return fileset_snapshot(
         chosen.replacing(
             filesetentry=entries,
             originalfile=narrowed(catalog.files, entries, "originalfile_id"),
             image=images,
-            datasetimagelink=narrowed(catalog.image_links, images, "image_id"),
+            datasetimagelink=image_links,
+            dataset=narrowed(catalog.datasets, image_links, "dataset_id"),
+            projectdatasetlink=dataset_links,
+            project=narrowed(catalog.projects, dataset_links, "project_id"),
             audit_event=narrowed(catalog.events, filesets, "creation_id"),
         )
     )

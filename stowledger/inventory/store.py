@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from stowledger.inventory.upsert import active, upsert, upserted_rows
-from stowledger.operators.joins import narrowed
+from stowledger.operators.joins import narrowing_by_id
 from stowledger.schemas import INVENTORY_SCHEMA, INVENTORY_TABLE
 from stowledger.sources.parquet import read_table, table_path
 from stowledger.sources.versioned import StreamBatch, VersionedTable
@@ -55,10 +55,8 @@ class FolderInventory:
         self.table.replace(lambda stored: upsert(stored, snapshot, run_time), before_commit)
 
     def upsert_some(self, snapshot: DataFrame, run_time: datetime, batch: StreamBatch | None = None) -> None:
-        def changes(stored: DataFrame) -> DataFrame:
-            return upserted_rows(narrowed(stored, snapshot, "fileset_id"), snapshot, run_time)
-
-        self.table.add(changes, batch)
+        known = narrowing_by_id(snapshot, "fileset_id")
+        self.table.add(lambda stored: upserted_rows(stored, snapshot, run_time), batch, known)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named, wall_clock
-from stowledger.functions.json_lists import json_objects, trusted_json_objects
+from stowledger.functions.json_lists import compact_json
 from stowledger.schemas import INVENTORY_SCHEMA, LIST_COLUMNS, SNAPSHOT_SCHEMA
 
 PAYLOAD_COLUMNS = [name for name in SNAPSHOT_SCHEMA.names if name != "fileset_id"]
@@ -23,20 +23,18 @@ def upserted_rows(inventory: DataFrame, snapshot: DataFrame, run_time: datetime)
     They take all the snapshot's values, nulls too, and are active and last seen at the run time. Of
     an earlier row only `first_seen_at` remains, so no other stored column is read.
     """
-    known = inventory.selectExpr("fileset_id", "first_seen_at", "true AS known")
-    now = wall_clock(run_time)
-    lifecycle = {
-        "first_seen_at": F.when(F.col("known"), F.col("first_seen_at")).otherwise(now),
-        "last_seen_at": now,
-        "deleted_at": F.expr("CAST(NULL AS TIMESTAMP_NTZ)"),
-    }
-    return snapshot.join(known, "fileset_id", "left").withColumns(lifecycle).selectExpr(*INVENTORY_SCHEMA.names)
+    known = inventory.selectExpr("fileset_id", "struct(first_seen_at) AS old")
+    upserted = snapshot.join(known, "fileset_id", "left").withColumns(_lifecycle_when_seen(run_time))
+    return upserted.selectExpr(*INVENTORY_SCHEMA.names)
 
 
 def upsert(inventory: DataFrame, snapshot: DataFrame, run_time: datetime) -> DataFrame:
     """The whole inventory after the upsert. Rows that the snapshot lacks stay as they are, active or not."""
-    retained = inventory.join(snapshot.select("fileset_id"), "fileset_id", "left_anti")
-    return upserted_rows(inventory, snapshot, run_time).unionByName(retained)
+    seen = {name: F.col(name) for name in PAYLOAD_COLUMNS} | _lifecycle_when_seen(run_time)
+    old = inventory.selectExpr("fileset_id", f"struct({', '.join(seen)}) AS old")
+    both = snapshot.selectExpr("*", "true AS is_seen").join(old, "fileset_id", "full")
+    chosen = (F.when(F.col("is_seen"), new).otherwise(F.col(f"old.{name}")).alias(name) for name, new in seen.items())
+    return both.select("fileset_id", *chosen)
 
 
 def upsert_counts(inventory: DataFrame, filesets: DataFrame) -> DataFrame:
@@ -57,7 +55,10 @@ def upsert_counts(inventory: DataFrame, filesets: DataFrame) -> DataFrame:
 
 
 def upsert_preview(inventory: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Per fileset on either side: the upsert's `action`, the `changed_columns` and the `bytes_change`."""
+    """Per fileset on either side: the upsert's `action`, the `changed_columns` and the `bytes_change`.
+
+    Lists differ if the order, values or JSON types of their elements' fields do; spacing and key order don't count.
+    """
     old = inventory.selectExpr("fileset_id", f"struct({', '.join(PAYLOAD_COLUMNS)}, deleted_at) AS old")
     new = snapshot.selectExpr("fileset_id", f"struct({', '.join(PAYLOAD_COLUMNS)}) AS new")
     differing = F.concat_ws(",", *map(_name_if_changed, PAYLOAD_COLUMNS))
@@ -77,10 +78,18 @@ def upsert_preview(inventory: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
+def _lifecycle_when_seen(run_time: datetime) -> dict[str, Column]:
+    now = wall_clock(run_time)
+    return {
+        "first_seen_at": F.when(F.isnull("old"), now).otherwise(F.col("old.first_seen_at")),
+        "last_seen_at": now,
+        "deleted_at": F.expr("CAST(NULL AS TIMESTAMP_NTZ)"),
+    }
+
+
 def _name_if_changed(column: str) -> Column:
     if column not in LIST_COLUMNS:
         return F.expr(f"IF(old.{column} <=> new.{column}, NULL, '{column}')")
-    # A database prints JSON with its own spacing and key order, so lists are compared decoded.
-    stored = json_objects(f"old.{column}", LIST_COLUMNS[column])
-    current = trusted_json_objects(f"new.{column}", LIST_COLUMNS[column])
-    return F.when(F.expr(f"old.{column} = new.{column}") | (stored == current), None).otherwise(column)
+    # A database prints JSON with its own spacing and key order, so the stored list is encoded anew.
+    old, new = F.col(f"old.{column}"), F.col(f"new.{column}")
+    return F.when((old == new) | (compact_json(f"old.{column}", LIST_COLUMNS[column]) == new), None).otherwise(column)

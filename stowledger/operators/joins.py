@@ -1,15 +1,23 @@
 """Joins in which one key holds a large share of the rows, or one side is far larger than the other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache, partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.sources.scratch import checkpointed
 
 # A table is worth narrowing from this size on, and this many ids broadcast as about 100 MB.
-MIN_BYTES_TO_NARROW = 256 * 2**20
+MIN_BYTES_TO_NARROW = 8 * 2**20
 MAX_BROADCAST_IDS = 2_000_000
+# A batch is described to a Parquet scan by at most this many ranges.
+MAX_RANGES = 64
+
+# Takes a table to the part of it that some batch needs.
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,16 +37,60 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how:
 
 
 def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """A part of `table` that has every row whose id `key` occurs in `batch`, and perhaps others.
+    """A part of `table` that has every row whose id `key` occurs in `batch`, and perhaps others."""
+    return narrowing_by_id(batch, key)(table)
+
 
-    Joining a small batch to a huge table would shuffle the whole table. If a count shows that the
-    batch has few ids, they are broadcast and the table is filtered as it is read. Otherwise, or if it
-    is small anyway, it is returned whole.
+def narrowing_by_id(batch: DataFrame, key: str) -> Narrowing:
+    """`narrowed` for any number of tables; the batch is looked at once.
+
+    Joining a small batch to a huge table would read and shuffle the whole table. So the ranges in which the
+    batch's ids lie become a filter of literals, by which Parquet skips the files and pages of a table that is
+    stored in id order. If a count shows that the ids are few, they are also broadcast to thin what is left.
     """
-    if _estimated_bytes(table) < MIN_BYTES_TO_NARROW:
-        return table
-    ids = checkpointed(batch.select(key).distinct())
-    return lookup(table, F.broadcast(ids), key, "left_semi") if ids.count() <= MAX_BROADCAST_IDS else table
+
+    def prepare() -> Narrowing:
+        ids = checkpointed(batch.select(key).distinct())
+        count, without_null = ids.agg(F.count("*"), F.count(key)).first()
+        conditions = [F.col(key).between(low, high) for low, high in _covering_ranges(ids, count)]
+        in_ranges = _any_of(conditions + [F.isnull(key)] * (count - without_null))
+        if count > MAX_BROADCAST_IDS:
+            return lambda table: table.where(in_ranges)
+        return lambda table: lookup(table.where(in_ranges), F.broadcast(ids), key, "left_semi")
+
+    return partial(_narrowed_if_large, prepare=cache(prepare))
+
+
+def narrowing_by_range(batch: DataFrame, column: str, touches: Callable[[Any, Any], Column]) -> Narrowing:
+    """Keep at least the rows for which `touches(low, high)` holds of a range that has some of the batch's values."""
+
+    def prepare() -> Narrowing:
+        values = checkpointed(batch.select(column).distinct())
+        condition = _any_of([touches(low, high) for low, high in _covering_ranges(values, values.count())])
+        return lambda table: table.where(condition)
+
+    return partial(_narrowed_if_large, prepare=cache(prepare))
+
+
+def _narrowed_if_large(table: DataFrame, prepare: Callable[[], Narrowing]) -> DataFrame:
+    return table if _estimated_bytes(table) < MIN_BYTES_TO_NARROW else prepare()(table)
+
+
+def _covering_ranges(values: DataFrame, count: int) -> list[tuple[Any, Any]]:
+    """Ranges that hold all of a column's `count` numbers or times, and leave out the widest gaps if those are few."""
+    (column,) = values.columns
+    if count > MAX_BROADCAST_IDS:
+        return [tuple(values.agg(F.min(column), F.max(column)).toArrow().to_pylist()[0].values())]
+    ordered = np.sort(values.dropna().toArrow()[column].to_numpy())
+    cuts = np.sort(np.argsort(np.diff(ordered))[::-1][: MAX_RANGES - 1]) + 1
+    return [(part[0].item(), part[-1].item()) for part in np.split(ordered, cuts) if len(part)]
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
 from stowledger.functions.json_lists import json_object
@@ -11,22 +12,24 @@ BLOCK_BITS = 14
 
 
 def json_lists(
-    rows: DataFrame, key: str, order: Sequence[str], fields: Sequence[str], name: str, **sums: str
+    rows: DataFrame, key: str, order: Sequence[str], fields: Sequence[str], name: str, listed: str = "true", **sums: str
 ) -> DataFrame:
     """Per key, a JSON array `name` of the rows' `fields`, and the sum of each expression in `sums`.
 
     Elements follow `order`, nulls last. Those columns must identify a row within its key, and the
-    last must be an integer.
+    last must be an integer. Rows that fail the SQL condition `listed` only add to the sums.
 
     No task gathers all the rows of a key. Rows are encoded, sorted and joined in blocks of at most
     2^BLOCK_BITS neighbouring values of that integer; what is left for the key's own task is to put
     the finished blocks end to end. The array is a single value, so Spark limits it to 2 GB.
     """
     *leading, number = order
+    text = F.when(F.expr(listed), json_object(fields))
+    subtotals = {total: f"sum({value})" for total, value in sums.items()}
     blocks = (
-        rows.select("*", json_object(fields).alias("_text"), *named(_block=f"shiftright({number}, {BLOCK_BITS})"))
+        rows.select("*", text.alias("_text"), *named(_block=f"shiftright({number}, {BLOCK_BITS})"))
         .groupBy(key, *leading, "_block")
-        .agg(*named(_text=_joined_in_order([number]), **{total: f"sum({value})" for total, value in sums.items()}))
+        .agg(*named(_text=f"IF(count(_text) > 0, {_joined_in_order([number])}, NULL)", **subtotals))
     )
     block_order = [*(f"{column} IS NULL, {column}" for column in leading), "_block"]
     totals = {total: f"coalesce(sum({total}), 0)" for total in sums}

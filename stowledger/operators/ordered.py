@@ -1,4 +1,4 @@
-"""Running totals and exact medians over groups of any size."""
+"""Positions, running totals and exact medians over groups of any size."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from stowledger.functions.columns import named
 from stowledger.sources.scratch import checkpointed
 
+# Spark numbers the rows of each partition in this many low bits of `monotonically_increasing_id`.
+_ROW_BITS = 33
+
+
+def with_positions(ordered: DataFrame, name: str) -> DataFrame:
+    """Number sorted rows from 1 without moving them: they keep their partitions and their order.
+
+    Only the partitions' sizes, one row each, are brought together and broadcast.
+    """
+    stored = checkpointed(ordered.selectExpr("*", "monotonically_increasing_id() AS _row"))
+    stored = stored.withColumn("_slice", F.shiftright("_row", _ROW_BITS))
+    sizes = stored.groupBy("_slice").count()
+    offsets = sizes.selectExpr("_slice", "sum(count) OVER (ORDER BY _slice) - count AS _rows_before")
+    position = F.expr(f"_rows_before + _row % {2**_ROW_BITS} + 1")
+    return stored.join(F.broadcast(offsets), "_slice").select(*ordered.columns, position.alias(name))
+
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: str) -> DataFrame:
     """Add `running_<name>` and `overall_<name>` for each measure, a SQL expression that is never null.

@@ -11,7 +11,7 @@ from stowledger.inventory.store import read_inventory
 from stowledger.schemas import FOREIGN_KEYS
 from stowledger.session import run_together
 from stowledger.sources.catalog import Catalog
-from stowledger.sources.scratch import scratch_folder, written
+from stowledger.sources.scratch import output_folder, written
 
 
 def row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +28,13 @@ def first_violation(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_violations(spark: SparkSession, data_dir: str, *, quarantine_dir: str | None = None) -> DataFrame:
     """Copy the invalid inventory rows to a quarantine folder, and list the rules that each breaks."""
     invalid = validation.invalid_rows(read_inventory(spark, data_dir))
-    return validation.row_violations(written(invalid, quarantine_dir or scratch_folder(spark, "quarantine")))
+    return validation.row_violations(written(invalid, output_folder(spark, quarantine_dir, "quarantine")))
 
 
 def catalog_integrity(spark: SparkSession, data_dir: str, *, quarantine_dir: str | None = None) -> DataFrame:
     """Count the null and dangling foreign keys, and copy the dangling rows to a folder per table."""
     catalog = Catalog.from_folder(spark, data_dir)
-    folder = quarantine_dir or scratch_folder(spark, "quarantine")
+    folder = output_folder(spark, quarantine_dir, "quarantine")
 
     def set_aside(table: str) -> tuple[str, DataFrame]:
         return table, written(integrity.dangling_rows(catalog, table), f"{folder}/{table}")

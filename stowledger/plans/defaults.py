@@ -9,6 +9,7 @@ from stowledger.sources.scratch import scratch_folder
 
 # Plans take the time as an argument and not from the clock, so that their results can be reproduced.
 RUN_TIME = datetime(2025, 1, 1)
+PURGE_CUTOFF = datetime(2024, 1, 1)
 
 OWNER_QUOTAS = (10**10, 10**11, 10**12)
 GROUP_QUOTAS = (10**10, 10**11, 10**12, 10**13)

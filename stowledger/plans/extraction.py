@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowledger.inventory import report, rollups, snapshot
 from stowledger.sources.catalog import Catalog
-from stowledger.sources.scratch import scratch_folder, staged
+from stowledger.sources.scratch import output_folder
 
 
 def fileset_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,4 @@ def storage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fileset_report(spark: SparkSession, data_dir: str, *, report_dir: str | None = None) -> DataFrame:
     """Write the readable report, three lines per fileset in id order, and return its lines."""
-    rows = staged(fileset_snapshot(spark, data_dir), "snapshot")
-    report.write_report(rows, report_dir or scratch_folder(spark, "report"))
-    return report.numbered_report(rows)
+    return report.write_numbered_report(fileset_snapshot(spark, data_dir), output_folder(spark, report_dir, "report"))

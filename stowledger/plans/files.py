@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowledger.analytics import directories, duplicates, files, sketches
 from stowledger.sources.catalog import Catalog
-from stowledger.sources.scratch import scratch_folder, written
+from stowledger.sources.scratch import output_folder, written
 
 
 def file_format_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def partial_reimports(spark: SparkSession, data_dir: str, *, share: Fraction = F
 def approx_distinct_files(spark: SparkSession, data_dir: str, *, sketch_dir: str | None = None) -> DataFrame:
     """Store a mergeable sketch per group and year, and estimate distinct files at three levels from those."""
     per_year = sketches.distinct_file_sketches(Catalog.from_folder(spark, data_dir))
-    return sketches.distinct_file_estimates(written(per_year, sketch_dir or scratch_folder(spark, "sketches")))
+    return sketches.distinct_file_estimates(written(per_year, output_folder(spark, sketch_dir, "sketches")))
 
 
 def approx_file_size_quantiles(

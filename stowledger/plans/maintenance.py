@@ -2,14 +2,17 @@
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowledger.inventory import maintenance
 from stowledger.inventory.rollups import sized_filesets
-from stowledger.inventory.store import read_inventory
-from stowledger.plans.defaults import RUN_TIME, working_copy
+from stowledger.inventory.run import run_accounting
+from stowledger.inventory.store import FolderInventory, read_inventory
+from stowledger.plans.defaults import PURGE_CUTOFF, RUN_TIME, working_copy
+from stowledger.schemas import LIFECYCLE_SCHEMA
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import scratch_folder
 
@@ -38,7 +41,7 @@ def inventory_soft_delete(spark: SparkSession, data_dir: str, *, run_time: datet
     )
 
 
-def inventory_purge(spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(2024, 1, 1)) -> DataFrame:
+def inventory_purge(spark: SparkSession, data_dir: str, *, cutoff: datetime = PURGE_CUTOFF) -> DataFrame:
     """Move the rows deleted before the cutoff to an archive; returns every row with the store it is in."""
     inventory = working_copy(spark, data_dir)
     archive = maintenance.archive_table(spark, scratch_folder(spark, "archive"))
@@ -51,6 +54,29 @@ def inventory_purge(spark: SparkSession, data_dir: str, *, cutoff: datetime = da
     )
 
 
+def inventory_expiry(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = RUN_TIME,
+    cutoff: datetime = PURGE_CUTOFF,
+    versions_kept: int = 2,
+) -> DataFrame:
+    """Write, soft-delete and purge, then free all but the newest versions; returns the rows of those left.
+
+    Each of the three steps commits one version. A snapshot that fails validation ends the job.
+    """
+    catalog, inventory = Catalog.from_folder(spark, data_dir), working_copy(spark, data_dir)
+    if run_accounting(catalog, inventory, None, dry_run="false", run_time=run_time).exit_status == 0:
+        maintenance.soft_delete(inventory, catalog.filesets, run_time)
+        maintenance.purge(inventory, maintenance.archive_table(spark, scratch_folder(spark, "archive")), cutoff)
+        inventory.table.expire(versions_kept)
+    table = FolderInventory(spark, inventory.table.path).table
+    columns = ["fileset_id", "total_bytes", "source_files", *LIFECYCLE_SCHEMA.names]
+    states = (table.read(version).selectExpr(f"{version.number} AS version", *columns) for version in table.versions())
+    return reduce(DataFrame.union, states)
+
+
 def inventory_history(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """Start a history from the inventory and merge in the catalog, keeping earlier owners, groups and sizes."""
     history = maintenance.history_table(spark, scratch_folder(spark, "history"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stowledger.analytics import placement, relocation
 from stowledger.inventory.store import read_inventory
 from stowledger.sources.catalog import Catalog
-from stowledger.sources.scratch import checkpointed, scratch_folder
+from stowledger.sources.scratch import checkpointed, output_folder
 
 _STORAGE_NODES = 8
 
@@ -18,7 +18,7 @@ def shared_file_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def migration_units(spark: SparkSession, data_dir: str, *, assignment_dir: str | None = None) -> DataFrame:
     """Self-contained units that can move to another server; each fileset's unit is written to a table."""
     units, assignments = relocation.migration_units(Catalog.from_folder(spark, data_dir))
-    assignments.write.parquet(assignment_dir or scratch_folder(spark, "units"))
+    assignments.write.parquet(output_folder(spark, assignment_dir, "units"))
     return units
 
 

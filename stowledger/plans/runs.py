@@ -26,10 +26,9 @@ class _Stopped(Exception):
 
 def dry_run(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Extract, validate and report without changing the inventory; returns the run's summary."""
-    output_dir = output_dir or scratch_folder(spark, "run")
     inventory = ReadOnlyInventory(lambda: read_inventory(spark, data_dir))
-    run_accounting(Catalog.from_folder(spark, data_dir), inventory, output_dir)
-    return spark.read.schema(_DRY_RUN_COLUMNS).json(f"{output_dir}/{SUMMARY_FILE}")
+    summary = run_accounting(Catalog.from_folder(spark, data_dir), inventory, output_dir)
+    return spark.read.schema(_DRY_RUN_COLUMNS).json(f"{summary.folder}/{SUMMARY_FILE}")
 
 
 def write_run(
@@ -37,7 +36,7 @@ def write_run(
 ) -> DataFrame:
     """Extract, validate, upsert with one commit and report; returns the inventory as stored."""
     catalog, inventory = Catalog.from_folder(spark, data_dir), working_copy(spark, data_dir)
-    run_accounting(catalog, inventory, output_dir or scratch_folder(spark, "run"), dry_run="false", run_time=run_time)
+    run_accounting(catalog, inventory, output_dir, dry_run="false", run_time=run_time)
     return inventory.read()
 
 
@@ -63,16 +62,16 @@ def inventory_backfill(
 def write_run_restart(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """A recovery drill: what readers see after a run stopped before its commit, one after it, and a whole one.
 
-    The three attempts are a day apart and share nothing but the stored inventory.
+    The three attempts are a day apart and share nothing but the stored inventory and the output folder.
     """
-    path = working_copy(spark, data_dir).table.path
+    path, output_dir = working_copy(spark, data_dir).table.path, scratch_folder(spark, "run")
     states = []
     for day, last_step in enumerate([Step.WRITTEN, Step.COMMITTED, None]):
         with suppress(_Stopped):
             run_accounting(
                 Catalog.from_folder(spark, data_dir),
                 FolderInventory(spark, path),
-                scratch_folder(spark, "run"),
+                output_dir,
                 dry_run="false",
                 run_time=run_time + timedelta(days=day),
                 on_step=_stop_after(last_step),

@@ -1,7 +1,14 @@
 -- What an upsert would do to each row.
 -- uses: fileset_snapshot, stored_lists
 WITH old AS (
-    SELECT fileset_inventory.* REPLACE (to_json(files)::VARCHAR AS source_files, to_json(places)::VARCHAR AS locations)
+    SELECT fileset_inventory.* REPLACE (
+        CASE WHEN files IS NOT NULL
+             THEN to_json(from_json(source_files, '[{"name": "JSON", "client_path": "JSON"}]'))::VARCHAR
+        END AS source_files,
+        CASE WHEN places IS NOT NULL
+             THEN to_json(from_json(locations, '[{"project_id": "JSON", "project_name": "JSON",
+                                                  "dataset_id": "JSON", "dataset_name": "JSON"}]'))::VARCHAR
+        END AS locations)
     FROM fileset_inventory JOIN stored_lists USING (fileset_id)
 ), compared AS (
     SELECT fileset_id, deleted_at, new.total_bytes - coalesce(old.total_bytes, 0) AS bytes_change, concat_ws(',',

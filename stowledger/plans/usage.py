@@ -1,5 +1,6 @@
 """Reports on who uses the storage and how that has grown."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -12,6 +13,8 @@ from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import scratch_folder
 from stowledger.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def usage_by_group_and_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Storage per owner within each group, with group subtotals and a grand total."""
@@ -24,6 +27,8 @@ def owner_statements(spark: SparkSession, data_dir: str, *, statements_dir: str
     path = statements_dir or scratch_folder(spark, "statements")
     table = VersionedTable(spark, path, statements.schema, partition_by=["group_id"], file_format="json")
     table.replace(statements.hint("rebalance", "group_id"))
+    for superseded in table.expire(versions_kept=1):
+        log.warning("the statements in %s are superseded and can be removed", superseded)
     return table.read().select(*statements.columns)
 
 

@@ -69,12 +69,12 @@ class Location:
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[str]:
         """Create a folder with a new name in this one, and remove that folder when the block ends."""
-        folder = self.child(f"{prefix}-{uuid4().hex}")
-        folder.create_folder()
+        folder = OwnFolder(self, f"{prefix}-")
+        folder.location.create_folder()
         try:
-            yield folder.path
+            yield folder.location.path
         finally:
-            self._system.delete(folder._path, True)
+            folder.remove()
 
     def move_to(self, target: "Location") -> None:
         """Rename, raising `FileExistsError` if the target is taken."""
@@ -102,3 +102,15 @@ class Location:
                 partitions = [piece.partition("=")[0] for piece in pieces if "=" in piece]
                 return [schema.getFieldName(index) for index in range(schema.getFieldCount())] + partitions
         return None
+
+
+class OwnFolder:
+    """A folder under a name that this process has just made up. Nothing else is ever removed."""
+
+    def __init__(self, parent: Location, prefix: str = ""):
+        self.name = f"{prefix}{uuid4().hex}"
+        self.location = parent.child(self.name)
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds, if it is there."""
+        self.location._system.delete(self.location._path, True)

@@ -1,5 +1,6 @@
 """Intermediate results that outlive any executor, kept in the folder named by `spark.checkpoint.dir`."""
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -35,6 +36,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/stowledger-{label}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
+    """A new path for a job's output: the next `attempt-<number>` in the chosen folder, or else a scratch folder.
+
+    A job that failed halfway can thus be started again with the same arguments, and overwrites nothing.
+    """
+    if chosen is None:
+        return scratch_folder(spark, label)
+    earlier = (re.fullmatch(r"attempt-(\d+)", name) for name in Location(spark, chosen).names())
+    return f"{chosen.rstrip('/')}/attempt-{max((int(name[1]) for name in earlier if name), default=0) + 1:04d}"
+
+
 def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
     """A new folder in the shared one, removed when the block ends."""
     return Location(spark, shared_folder(spark)).temporary_folder(f"stowledger-{label}")

@@ -3,29 +3,39 @@
 Spark cannot overwrite a folder that it is reading, and an interrupted overwrite loses data. Here
 each write goes to a new folder under `data/`. It becomes visible when a small numbered file in
 `_commits/`, listing the folders that now make up the table, is renamed into place. Nothing is
-overwritten or removed, so readers are never disturbed and leftovers of a failed write are ignored.
+overwritten, so readers are not disturbed and leftovers of a failed write are ignored.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, reduce
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stowledger.operators.joins import lookup
+from stowledger.operators.joins import Narrowing, lookup
 from stowledger.session import no_rows
-from stowledger.sources.filesystem import Location
+from stowledger.sources.filesystem import Location, OwnFolder
+
+# Small pages let a filter on the sort columns skip nearly all of a file.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
+
+# For each table, the data folders that this process wrote and committed.
+_committed_here: dict[str, list[OwnFolder]] = defaultdict(list)
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed after this write had read the table."""
 
 
+class ExpiredVersionError(RuntimeError):
+    """The version has been given up, and its data may be gone."""
+
+
 class StreamBatch(NamedTuple):
     """Names a micro-batch, so that a table can recognise it when it is replayed."""
 
@@ -64,6 +74,9 @@ class VersionedTable:
     Added rows go to a folder of their own, so a small change costs a small write. Every `merge_every`
     such folders are merged into one, and as many merged ones in turn, like the carries of a counter.
     Both the number of folders and the times a row is rewritten thus grow only logarithmically.
+
+    Files are sorted by `sort_by`, or else by the key, and merged folders across their files too. A reader
+    that wants a few ranges of those columns then reads little more than that, however long the history.
     """
 
     spark: SparkSession
@@ -71,24 +84,35 @@ class VersionedTable:
     schema: StructType | str
     key: Sequence[str] = ()
     removed_if: str | None = None
+    sort_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     merge_every: int = 8
 
     def version(self, number: int | None = None) -> Version:
-        """A committed state; by default the latest."""
-        number = self._latest_number() if number is None else number
+        """A committed state that has not expired; by default the latest."""
+        if number is None:
+            number = self._latest_number()
+        elif 0 < number < self._oldest_number():
+            raise ExpiredVersionError(f"version {number} of {self.path} has expired")
         return Version(**json.loads(self._commit_file(number).read_text())) if number else Version()
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version; by default the latest. Later writes do not affect the result."""
+    def versions(self) -> list[Version]:
+        """All versions that can still be read, oldest first."""
+        return [self.version(number) for number in range(self._oldest_number(), self._latest_number() + 1)]
+
+    def read(self, version: Version | None = None, only: Narrowing = lambda rows: rows) -> DataFrame:
+        """The rows of a version; by default the latest. Later writes do not affect the result.
+
+        `only` narrows each scan. If it keeps a row, it must keep the later rows of the same key.
+        """
         folders = (version or self.version()).folders
         if not folders:
             return no_rows(self.spark, self.schema)
         if self.key and len(folders) > 1:
-            rows = self._overlay(self._scan(folders[:1]), self._latest_rows(folders[1:]))
+            rows = self._overlay(only(self._scan(folders[:1])), self._latest_rows(folders[1:], only))
         else:
-            rows = self._scan(folders)
+            rows = only(self._scan(folders))
         return rows.where(f"({self.removed_if}) IS NOT TRUE") if self.removed_if else rows
 
     def replace(self, rows: Rows, before_commit: Callable[[], None] | None = None) -> None:
@@ -97,30 +121,49 @@ class VersionedTable:
         folder = self._write(rows(self.read(base)) if callable(rows) else rows)
         if before_commit:
             before_commit()
-        self._commit(Version(base.number + 1, [folder], 0, base.batches))
+        self._commit(Version(base.number + 1, [folder.name], 0, base.batches), folder)
+
+    def add(self, rows: Rows, batch: StreamBatch | None = None, only: Narrowing = lambda rows: rows) -> None:
+        """Add rows, whose keys must differ. A `batch` that the table already includes is skipped.
 
-    def add(self, rows: Rows, batch: StreamBatch | None = None) -> None:
-        """Add rows, whose keys must differ. A `batch` that the table already includes is skipped."""
+        If the rows are derived from the stored ones, those are read with `only`.
+        """
         base = self.version()
         if base.includes(batch):
             return
-        added = rows(self.read(base)) if callable(rows) else rows
+        added = rows(self.read(base, only)) if callable(rows) else rows
         kept, carry = len(base.folders), base.additions + 1
         while carry % self.merge_every == 0:
             kept, carry = kept - (self.merge_every - 1), carry // self.merge_every
-        merged = base.folders[kept:]
-        if merged and self.key:
-            added = self._overlay(self._latest_rows(merged), added)
-        elif merged:
-            added = self._scan(merged).unionByName(added)
-        folders = [*base.folders[:kept], self._write(added)]
+        if merged := base.folders[kept:]:
+            added = self._merged(merged, added)
+        folder = self._write(added)
         batches = base.batches | ({batch.stream: batch.number} if batch else {})
-        self._commit(Version(base.number + 1, folders, base.additions + 1, batches))
+        self._commit(Version(base.number + 1, [*base.folders[:kept], folder.name], base.additions + 1, batches), folder)
+
+    def expire(self, versions_kept: int) -> list[str]:
+        """Give up all but the latest versions, and free what only the others needed. It can be repeated.
+
+        Only folders that this same process wrote are removed, so no argument or stored file can ever direct
+        a removal. Unused folders from earlier processes are returned, for the table's owner to remove.
+        """
+        if versions_kept < 1:
+            raise ValueError("the latest version must be kept")
+        own = list(_committed_here[self.path])
+        oldest = self._latest_number() - versions_kept + 1
+        if oldest > self._oldest_number():
+            self._root.child("_oldest").create_text(_commit_name(oldest), "{}")
+        used = {name for version in self.versions() for name in version.folders}
+        for folder in own:
+            if folder.name not in used:
+                folder.remove()
+                _committed_here[self.path].remove(folder)
+        return self.unused_folders(versions_kept)
 
     def unused_folders(self, versions_kept: int) -> list[str]:
         """The data folders that none of the latest versions needs. Remove them only while no job is writing."""
         latest = self._latest_number()
-        numbers = range(max(latest - versions_kept, 0) + 1, latest)
+        numbers = range(max(latest - versions_kept + 1, self._oldest_number()), latest)
         used = {folder for number in (*numbers, latest) for folder in self.version(number).folders}
         return [f"{self.path}/data/{name}" for name in self._root.child("data").names() if name not in used]
 
@@ -128,13 +171,22 @@ class VersionedTable:
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
+    @property
+    def _order(self) -> Sequence[str]:
+        return self.sort_by or self.key
+
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return lookup(older, newer.select(*self.key), self.key, "left_anti").unionByName(newer)
 
-    def _latest_rows(self, folders: Sequence[str]) -> DataFrame:
-        if len(folders) == 1:
-            return self._scan(folders)
-        layers = [self._scan([folder]).withColumn("_layer", F.lit(layer)) for layer, folder in enumerate(folders)]
+    def _merged(self, folders: Sequence[str], added: DataFrame) -> DataFrame:
+        rows = self._overlay(self._latest_rows(folders), added) if self.key else self._scan(folders).unionByName(added)
+        return rows.repartitionByRange(*self._order) if self._order else rows
+
+    def _latest_rows(self, folders: Sequence[str], only: Narrowing = lambda rows: rows) -> DataFrame:
+        layers = [only(self._scan([folder])) for folder in folders]
+        if len(layers) == 1:
+            return layers[0]
+        layers = [rows.withColumn("_layer", F.lit(layer)) for layer, rows in enumerate(layers)]
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
         return reduce(DataFrame.union, layers).withColumn("_age", age).where("_age = 1").drop("_layer", "_age")
 
@@ -146,16 +198,22 @@ class VersionedTable:
             return reduce(DataFrame.unionByName, map(reader.load, paths))
         return reader.load(paths)
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid4().hex
-        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(f"{self.path}/data/{folder}")
+    def _write(self, rows: DataFrame) -> OwnFolder:
+        folder = OwnFolder(self._root.child("data"))
+        writer = rows.sortWithinPartitions(*self._order).write.options(**_SMALL_PAGES) if self._order else rows.write
+        writer.format(self.file_format).partitionBy(*self.partition_by).save(folder.location.path)
         return folder
 
-    def _commit(self, version: Version) -> None:
+    def _commit(self, version: Version, written: OwnFolder) -> None:
         try:
             self._root.child("_commits").create_text(_commit_name(version.number), json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed during the write; nothing was committed") from error
+        _committed_here[self.path].append(written)
+
+    def _oldest_number(self) -> int:
+        marks = [name.removesuffix(".json") for name in self._root.child("_oldest").names()]
+        return max(map(int, filter(str.isdigit, marks)), default=1)
 
     def _commit_file(self, number: int) -> Location:
         return self._root.child(f"_commits/{_commit_name(number)}")

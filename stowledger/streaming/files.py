@@ -2,7 +2,8 @@
 
 A retried entry may come at any time and must count once, so these jobs remember every pair they have
 counted. They do so in a table rather than in streaming state: a micro-batch is then an ordinary
-batch, in which Spark combines rows before the shuffle and splits a hot fileset or file.
+batch, in which Spark combines rows before the shuffle and splits a hot fileset or file. The table is
+sorted by file, and a batch reads only the ranges in which its own files lie.
 
 That table is always committed last. A batch that is replayed after a failure therefore finds the same
 pairs new as before, and the tables that already include it skip it.
@@ -15,11 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowledger.analytics.growth import with_levels_reached
 from stowledger.functions.columns import named
-from stowledger.operators.joins import lookup, narrowed
+from stowledger.operators.joins import lookup, narrowed, narrowing_by_id
 from stowledger.session import run_together
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import checkpointed
-from stowledger.sources.versioned import StreamBatch
+from stowledger.sources.versioned import StreamBatch, VersionedTable
 from stowledger.streaming.runtime import StreamContext, accumulate
 
 
@@ -44,15 +45,14 @@ class FileTotals:
         columns = ", ".join(f"{name} BIGINT" for name in ("fileset_id", *self._MEASURES))
         self.totals = context.table("totals", columns, key=["fileset_id"])
         self.quarantine = context.table("quarantine", "fileset_id BIGINT, originalfile_id BIGINT, client_path STRING")
-        self._counted = context.table("counted", "fileset_id BIGINT, originalfile_id BIGINT")
+        self._counted = _counted_files(context, "fileset_id")
 
     def start(self) -> StreamingQuery:
         return self.context.start(self.context.arrivals("filesetentry"), self._apply)
 
     def _apply(self, entries: DataFrame, batch: StreamBatch) -> None:
         pair = ["fileset_id", "originalfile_id"]
-        counted = narrowed(self._counted.read(), entries, "originalfile_id")
-        files = narrowed(self.catalog.files, entries, "originalfile_id")
+        counted, files = map(narrowing_by_id(entries, "originalfile_id"), [self._counted.read(), self.catalog.files])
         pairs = checkpointed(
             entries.groupBy(*pair)
             .agg(*named(entries="count(*)"))
@@ -92,7 +92,7 @@ class QuotaAlerts:
         self.levels = levels
         self.alerts = context.table("alerts", "group_id BIGINT, quota_bytes BIGINT, group_name STRING")
         self.usage = context.table("usage", "group_id BIGINT, used_bytes BIGINT", key=["group_id"])
-        self._counted = context.table("counted", "group_id BIGINT, originalfile_id BIGINT")
+        self._counted = _counted_files(context, "group_id")
 
     def start(self) -> StreamingQuery:
         return self.context.start(self.context.arrivals("filesetentry"), self._apply)
@@ -100,8 +100,7 @@ class QuotaAlerts:
     def _apply(self, entries: DataFrame, batch: StreamBatch) -> None:
         pair = ["group_id", "originalfile_id"]
         filesets = narrowed(self.catalog.filesets, entries, "fileset_id")
-        counted = narrowed(self._counted.read(), entries, "originalfile_id")
-        files = narrowed(self.catalog.files, entries, "originalfile_id")
+        counted, files = map(narrowing_by_id(entries, "originalfile_id"), [self._counted.read(), self.catalog.files])
         new_files = checkpointed(
             entries.join(filesets.where("group_id IS NOT NULL"), "fileset_id")
             .select(*pair)
@@ -121,3 +120,7 @@ class QuotaAlerts:
             .join(self.catalog.groups, "group_id", "left")
             .select("group_id", "quota_bytes", "group_name")
         )
+
+
+def _counted_files(context: StreamContext, holder: str) -> VersionedTable:
+    return context.table("counted", f"{holder} BIGINT, originalfile_id BIGINT", sort_by=["originalfile_id", holder])

@@ -1,12 +1,13 @@
 """When imports take place: per group and day, and in sittings per owner. No row is ever too late."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stowledger.functions.columns import named
-from stowledger.operators.joins import narrowed
+from stowledger.functions.columns import named, wall_clock
+from stowledger.operators.joins import narrowed, narrowing_by_range
 from stowledger.operators.sessions import sessions, with_slots_near
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import checkpointed
@@ -44,8 +45,8 @@ class DailyImports:
 class ImportSessions:
     """Keeps each owner's `sessions`: runs of imports that follow one another within `gap`.
 
-    A batch rewrites only the sessions that lie near its rows. A late row may join two of them; the
-    later one is then removed.
+    A batch reads and rewrites only the sessions that lie near its rows in time. A late row may join two of
+    them; the later one is then removed.
     """
 
     streams = ("fileset",)
@@ -59,6 +60,7 @@ class ImportSessions:
             "owner_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, filesets BIGINT",
             key=["owner_id", "session_start"],
             removed_if="filesets = 0",
+            sort_by=["session_start", "owner_id"],
         )
 
     def start(self) -> StreamingQuery:
@@ -71,12 +73,18 @@ class ImportSessions:
                 "owner_id", "imported_at AS session_start", "imported_at AS session_end", "1L AS filesets"
             )
         )
-        self.sessions.add(lambda stored: self._changes(stored, arrived), batch)
+        near_in_time = narrowing_by_range(arrived, "session_start", self._within_reach)
+        self.sessions.add(lambda stored: self._changes(stored, arrived), batch, near_in_time)
+
+    def _within_reach(self, first: datetime, last: datetime) -> Column:
+        # A stored session only ever grows, so whatever replaced a row that passes this passes too.
+        since, until = wall_clock(first) - F.lit(self.gap), wall_clock(last) + F.lit(self.gap)
+        return (F.col("session_end") >= since) & (F.col("session_start") <= until)
 
     def _changes(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         busy_slots = with_slots_near(arrived, self.gap, reach=1).select("owner_id", "slot").distinct()
         nearby = (
-            with_slots_near(narrowed(stored, arrived, "owner_id"), self.gap, reach=0)
+            with_slots_near(stored, self.gap, reach=0)
             .join(busy_slots, ["owner_id", "slot"], "left_semi")
             .drop("slot")
             .distinct()

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stowledger.functions.columns import named
-from stowledger.operators.joins import lookup, narrowed
+from stowledger.operators.joins import lookup, narrowing_by_id
 from stowledger.operators.kernels import count_repeats
 from stowledger.schemas import CATALOG_SCHEMAS, LONG
 from stowledger.session import no_rows
@@ -107,8 +107,8 @@ def accumulate(table: VersionedTable, changes: DataFrame, merge: Mapping[str, st
     """Fold a batch's `changes`, one row per key, into a table; `merge` names each column's aggregate function."""
 
     def updated(stored: DataFrame) -> DataFrame:
-        touched = lookup(narrowed(stored, changes, table.key[0]), changes.select(*table.key), table.key, "left_semi")
+        touched = lookup(stored, changes.select(*table.key), table.key, "left_semi")
         merged = {column: f"{function}({column})" for column, function in merge.items()}
         return touched.unionByName(changes).groupBy(*table.key).agg(*named(**merged))
 
-    table.add(updated, batch)
+    table.add(updated, batch, narrowing_by_id(changes, table.key[0]))

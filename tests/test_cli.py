@@ -72,9 +72,15 @@ def test_run_between_two_databases(spark, command, small_data, tmp_path, monkeyp
         for role, user in [("CATALOG", "reader"), ("INVENTORY", "writer")]:
             monkeypatch.setenv(f"{role}_DB_USER", user)
             monkeypatch.setenv(f"{role}_DB_PASSWORD", "made-up")
+        assert command(line.removesuffix("--catalog-account")) == 1
+        assert "needs --catalog-account" in capsys.readouterr().err
         assert command(f"{line} auditor") == 1
         assert command(f"{line} reader") == 0
-        assert rows_of(DatabaseInventory(target, "ledger").read()) == [(*row, NOW, NOW, None) for row in SMALL_SNAPSHOT]
+        assert command(f"attempts --output {tmp_path}/run") == 0
+        assert re.search(r"\|2 +\|written .*\n\|1 +\|wrong_source_account", capsys.readouterr().out)
+        assert not any("made-up" in record.read_text() for record in tmp_path.glob("run/*/summary.json"))
+        written = DatabaseInventory(target, "writer", "ledger").read()
+        assert rows_of(written) == [(*row, NOW, NOW, None) for row in SMALL_SNAPSHOT]
 
 
 def test_failures_give_their_reason_and_a_failing_status(command, data_with, tmp_path, capsys):
@@ -86,11 +92,18 @@ def test_failures_give_their_reason_and_a_failing_status(command, data_with, tmp
     assert not Path(tmp_path, "inventory").exists()
 
 
+def test_an_error_of_spark_is_one_line(command, small_data, tmp_path, capsys):
+    assert command(f"plan image_rollup --data {small_data} --output {tmp_path}") == 1
+    (line,) = capsys.readouterr().err.splitlines()
+    assert line.startswith("error: [PATH_ALREADY_EXISTS]")
+
+
 def test_stream_takes_what_has_arrived(command, small_data, tmp_path):
     Path(tmp_path, "inbox/fileset").mkdir(parents=True)
     shutil.copy(f"{small_data}/fileset.parquet", tmp_path / "inbox/fileset")
     folders = f"--inbox {tmp_path}/inbox --home {tmp_path}/home"
-    assert command(f"stream import-sessions --catalog {small_data} {folders}") == 0
+    assert command(f"sort-catalog --catalog {small_data} --output {tmp_path}/sorted") == 0
+    assert command(f"stream import-sessions --catalog {tmp_path}/sorted {folders}") == 0
     assert list(Path(tmp_path, "home/sessions/_commits").glob("*.json"))
 
 

@@ -7,7 +7,7 @@ from tests.support.compare import rows_of
 
 def test_dangling_rows_are_set_aside_once_each_in_a_folder_per_table(spark, small_data, tmp_path):
     catalog_integrity(spark, small_data, quarantine_dir=str(tmp_path))
-    assert {table: rows_of(spark.read.parquet(str(tmp_path / table))) for table in FOREIGN_KEYS} == {
+    assert {table: rows_of(spark.read.parquet(str(tmp_path / "attempt-0001" / table))) for table in FOREIGN_KEYS} == {
         "fileset": [(3, 99, 98, 97, ["owner_id", "group_id", "creation_id"])],
         "filesetentry": [(1, 19, "d/dangling", ["originalfile"]), (9, 15, "orphan", ["fileset"])],
         "image": [],

@@ -24,6 +24,8 @@ OPEN_ENDED = {
     "missing_size_estimates",
     "dataset_suggestions",
 }
+# Its rows describe the runs and not the tables; the tests of the databases state them.
+RECORDS = {"database_run_log"}
 SAME_RESULT_AS = {
     "database_write_run": "write_run",
     "live_database_run": "write_run",
@@ -31,9 +33,9 @@ SAME_RESULT_AS = {
     "stream_image_containment": "image_rollup",
 }
 # On the tables with negative totals these stop at the gate, so they also run on messy ones that pass it.
-GATED = {"dry_run", "write_run", "incremental_write_run", "inventory_backfill", "live_database_run"}
+GATED = {"dry_run", "write_run", "incremental_write_run", "inventory_backfill", "live_database_run", "inventory_expiry"}
 
-EXACT = [name for name in all_plans() if name not in OPEN_ENDED]
+EXACT = [name for name in all_plans() if name not in OPEN_ENDED | RECORDS]
 CASES = [(name, tables) for tables in ("sample", "negative", "empty") for name in EXACT]
 CASES += [(name, "messy") for name in EXACT if name in GATED]
 

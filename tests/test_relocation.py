@@ -28,7 +28,7 @@ def test_units_follow_files_images_without_a_fileset_and_projects(spark, data_wi
     )
     units = relocation.migration_units(spark, folder, assignment_dir=str(tmp_path / "units"))
     assert rows_of(units) == [(1, 4, 1, 4, 3, 1, 10), (5, 1, 0, 0, 0, 0, 0)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "units"))) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 5)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/units/attempt-0001")) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 5)]
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "messy"])

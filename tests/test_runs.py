@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from stowledger.inventory.run import Mode, RunSummary, Step, run_accounting, run_incremental
+from stowledger.inventory import report
+from stowledger.inventory.run import Mode, Step, attempt_run, run_accounting, run_incremental, run_log
 from stowledger.inventory.store import FolderInventory, read_inventory
 from stowledger.sources.catalog import Catalog
 from tests.support.compare import rows_of
@@ -30,6 +31,10 @@ def output(tmp_path):
     return lambda: str(tmp_path / f"run-{next(numbers)}")
 
 
+def filled_in(summary) -> list:
+    return [value for value in vars(summary).values() if value is not None]
+
+
 @pytest.mark.parametrize("setting", ["false", " FALSE\n", "0", "No", False])
 def test_settings_that_write(setting):
     assert Mode.from_setting(setting) is Mode.WRITE_RUN
@@ -41,9 +46,9 @@ def test_every_other_setting_is_a_dry_run(setting):
 
 
 def test_dry_run_reports_and_writes_nothing(catalog, inventory, output):
-    folder = output()
-    summary = run_accounting(catalog, inventory, folder)
-    assert summary == RunSummary(Mode.DRY_RUN, None, None, 4, 5_000_350_000, "5,000,350,000", "5.000", 5, None)
+    summary = run_accounting(catalog, inventory, output())
+    folder = summary.folder
+    assert filled_in(summary) == [Mode.DRY_RUN, folder, "dry_run", 5, 4, 5_000_350_000, "5,000,350,000", "5.000"]
     assert json.loads(Path(folder, "summary.json").read_text())["exit_status"] == 0
     assert sum(len(part.read_bytes().splitlines()) for part in Path(folder, "report").glob("part-*")) == 12
     assert inventory.table.version().number == 1
@@ -70,9 +75,9 @@ def test_first_write_run_starts_from_nothing_at_the_current_time(spark, catalog,
 
 
 def test_failed_validation_never_opens_the_inventory(catalog_with, output):
-    folder = output()
-    summary = run_accounting(catalog_with(**INVALID_CATALOG), object(), folder, "false", NOW)
-    assert summary == RunSummary(Mode.WRITE_RUN, "negative_size", 2)
+    summary = run_accounting(catalog_with(**INVALID_CATALOG), object(), output(), "false", NOW)
+    folder, reason = summary.folder, "validation failed: negative_size in fileset 2"
+    assert filled_in(summary) == [Mode.WRITE_RUN, folder, "negative_size", reason, "negative_size", 2]
     assert json.loads(Path(folder, "summary.json").read_text())["exit_status"] == 1
     assert not Path(folder, "report").exists()
 
@@ -88,9 +93,20 @@ def test_run_stopped_before_its_commit_changes_nothing(catalog, inventory, outpu
     assert rows_of(inventory.read()) == SMALL_INVENTORY
 
 
-def test_run_refuses_an_output_folder_that_exists(catalog, inventory, tmp_path):
-    with pytest.raises(FileExistsError):
-        run_accounting(catalog, inventory, str(tmp_path), "false", NOW)
+def test_run_that_fails_in_its_report_is_repeated_unchanged(spark, catalog, inventory, output, monkeypatch):
+    def failing_lines(snapshot, lines=report.report_lines):
+        return lines(snapshot).where("assert_true(fileset_id < 4, 'the disk is full') IS NULL")
+
+    arguments = (catalog, inventory, output(), "false", NOW)
+    with monkeypatch.context() as patch:
+        patch.setattr(report, "report_lines", failing_lines)
+        failed = attempt_run(*arguments)
+    assert "the disk is full" in failed.reason and "\n" not in failed.reason
+
+    repeated = attempt_run(*arguments)
+    assert sum(len(part.read_bytes().splitlines()) for part in Path(repeated.folder, "report").glob("part-*")) == 12
+    assert rows_of(inventory.read()) == UPSERTED_INVENTORY
+    assert [row[:3] for row in rows_of(run_log(spark, arguments[2]))] == [(1, "error", 1), (2, "written", 0)]
 
 
 def test_incremental_run_writes_only_what_is_due_and_then_nothing(catalog, inventory):

@@ -1,20 +1,45 @@
 """The properties of physical plans that let the jobs grow: no hot task, no needless read, no unchecked broadcast."""
 
+import random
 import re
+from datetime import timedelta
+from fractions import Fraction
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 
+from stowledger.analytics import projects
 from stowledger.inventory.snapshot import partial_snapshot
+from stowledger.inventory.store import FolderInventory
 from stowledger.operators import joins
+from stowledger.operators.containment import best_earlier_sets
 from stowledger.plans import extraction, runs, streams, usage
 from stowledger.plans.index import plain_sql
+from stowledger.schemas import CATALOG_SCHEMAS, LONG, TEXT, TIME
+from stowledger.sources import versioned
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import shared_folder, temporary_folder
-from tests.support.compare import assert_same_result, physical_plan, rows_of, run_sql
-from tests.support.tables import SMALL_SNAPSHOT
+from stowledger.streaming.files import FileTotals, QuotaAlerts
+from stowledger.streaming.images import ImageContainment
+from stowledger.streaming.imports import ImportSessions
+from stowledger.streaming.inventory import InventoryUpsert
+from stowledger.streaming.runtime import StreamContext
+from tests.support.compare import assert_same_result, frame, physical_plan, rows_of, run_sql
+from tests.support.tables import NOW, SMALL_SNAPSHOT
+from tests.support.work import rows_by_operator
+
+HISTORY = 30_000
+STREAMING_JOBS = {
+    "totals": FileTotals,
+    "alerts": lambda context, catalog: QuotaAlerts(context, catalog, [10]),
+    "sessions": lambda context, catalog: ImportSessions(context, catalog, timedelta(minutes=30)),
+    "containment": lambda context, catalog: ImageContainment(context),
+    "upsert": lambda context, catalog: InventoryUpsert(
+        context, catalog, FolderInventory(context.spark, f"{context.home}/inventory"), NOW
+    ),
+}
 
 
 @pytest.fixture
@@ -31,6 +56,18 @@ def as_if_large(configured, monkeypatch):
     )
 
 
+@pytest.fixture(scope="module")
+def long_history(spark, tmp_path_factory) -> Catalog:
+    """A catalog in id order, in which row n of every table refers to row n of the others."""
+    folder = tmp_path_factory.mktemp("history")
+    values = {LONG: "id", TEXT: "string(id)", TIME: "TIMESTAMP_NTZ '2000-01-01' + make_dt_interval(0, int(id))"}
+    for table, schema in CATALOG_SCHEMAS.items():
+        columns = ("id % 3" if field.name in ("owner_id", "group_id") else values[field.dataType] for field in schema)
+        rows = spark.range(3 if table.startswith("experimenter") else HISTORY, numPartitions=2).selectExpr(*columns)
+        rows.toDF(*schema.names).write.option("parquet.page.row.count.limit", 100).parquet(f"{folder}/{table}.parquet")
+    return Catalog.from_folder(spark, str(folder))
+
+
 def columns_read(rows: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+):", ",".join(re.findall(r"ReadSchema: struct<(.*)>", physical_plan(rows)))))
 
@@ -54,6 +91,66 @@ def test_totals_read_neither_names_nor_paths_nor_lists(spark, small_data):
     assert columns_read(runs.inventory_counts(spark, small_data)) == {"id", "fileset_id", "deleted_at"}
 
 
+def test_the_upsert_reads_every_table_once(spark, small_data, as_if_large):
+    tables = re.findall(r"Location: .*/(\w+)\.parquet", physical_plan(runs.inventory_upsert(spark, small_data)))
+    assert sorted(tables) == sorted([*CATALOG_SCHEMAS, "fileset_inventory"])
+
+
+def test_the_numbered_report_is_not_shuffled_again(spark, small_data, as_if_large):
+    plan = physical_plan(extraction.fileset_report(spark, small_data))
+    assert set(re.findall(r"partitioning\((\w+)", plan)) == {"_slice"} and "Scan parquet" not in plan
+
+
+@pytest.mark.parametrize(("report", "size"), [(projects.project_storage, 3100), (projects.project_overlap, 4950)])
+def test_filesets_are_not_multiplied_by_their_projects(spark, catalog_with, monkeypatch, report, size):
+    monkeypatch.setattr(projects, "PROJECTS_PER_LANE", 16)
+    filesets = range(100, 3100)
+    # For the totals, each fileset also has a dataset and a project of its own.
+    own = [(n, n) for n in filesets] if report is projects.project_storage else []
+    catalog = catalog_with(
+        fileset=[(n, None, None, None) for n in filesets],
+        image=[(n, n) for n in filesets],
+        datasetimagelink=[(dataset, n) for n in filesets for dataset in (0, 1)] + own,
+        dataset=[(n, None) for n in range(3100)],
+        projectdatasetlink=[(project, project % 2) for project in range(100)] + own,
+        project=[(n, None) for n in range(3100)],
+    )
+    with rows_by_operator(spark) as work:
+        assert len(rows_of(report(catalog))) == size
+    assert max(rows for _, rows in work) <= 4 * len(filesets)
+
+
+def test_sets_of_frequent_items_are_not_all_compared(spark):
+    rng = random.Random(1)
+    members = [(n, str(item), 1) for n in range(2000) for item in rng.sample(range(60), 10)]
+    with rows_by_operator(spark) as work:
+        best_earlier_sets(frame(spark, members, "set_id BIGINT, item STRING, weight BIGINT"), Fraction(4, 5)).count()
+    all_pairs = 2000 * 1999 / 2
+    assert max(rows for _, rows in work) < all_pairs / 2
+
+
+@pytest.mark.parametrize("name", STREAMING_JOBS)
+def test_a_small_batch_reads_little_of_a_long_history(spark, long_history, monkeypatch, tmp_path, name):
+    context = StreamContext(spark, str(tmp_path / "inbox"), str(tmp_path / "home"), state_partitions=2)
+    job = STREAMING_JOBS[name](context, long_history)
+    monkeypatch.setitem(versioned._SMALL_PAGES, "parquet.page.row.count.limit", 100)
+
+    def deliver(wave: int) -> None:
+        for table in job.streams:
+            rows = long_history.table(table)
+            chosen = f"IF({rows.columns[0]} BETWEEN 500 AND 509, 2, {rows.columns[0]} % 2) = {wave}"
+            rows.where(chosen).write.parquet(f"{context.inbox}/{table}/{wave}")
+
+    for wave in (0, 1):
+        deliver(wave)
+        job.start().awaitTermination()
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_NARROW", 0)
+    deliver(2)
+    with rows_by_operator(spark) as work:
+        job.start().awaitTermination()
+    assert 0 < sum(rows for operator, rows in work if operator == "Scan parquet") < HISTORY / 10
+
+
 def test_top_filesets_are_chosen_before_the_shuffle_too(spark, small_data):
     assert re.search(r"row_number\(\), 10, Partial", physical_plan(usage.largest_filesets_per_group(spark, small_data)))
 
@@ -67,7 +164,9 @@ def test_a_batch_is_broadcast_only_if_it_has_few_ids(spark, small_data, as_if_la
     assert rows_of(snapshot) == SMALL_SNAPSHOT[:2]
 
 
-@pytest.mark.parametrize("plan", [streams.stream_file_totals, streams.stream_daily_imports])
+@pytest.mark.parametrize(
+    "plan", [streams.stream_file_totals, streams.stream_daily_imports, streams.stream_import_sessions]
+)
 def test_narrowing_the_large_tables_changes_no_result(spark, messy_data, monkeypatch, plan):
     monkeypatch.setattr(joins, "MIN_BYTES_TO_NARROW", 0)
     assert_same_result(plan(spark, messy_data).toArrow(), run_sql(plain_sql(plan.__name__), messy_data))

@@ -20,7 +20,8 @@ def test_distinct_files_are_within_five_percent_at_every_level(spark, data_dir,
     for estimate, truth in zip(found, rows_of(exact), strict=True):
         assert estimate[:4] == truth[:4]
         assert abs(estimate[4] - truth[4]) <= max(2, 0.05 * truth[4])
-    assert spark.read.parquet(str(tmp_path / "sketches")).count() == sum(row[0] == "group_year" for row in found)
+    sketches = spark.read.parquet(f"{tmp_path}/sketches/attempt-0001")
+    assert sketches.count() == sum(row[0] == "group_year" for row in found)
 
 
 def test_size_quantiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir):
@@ -33,6 +34,11 @@ def test_size_quantiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir)
         assert first <= last and first - slack <= count * percentile / 100 <= last + slack
 
 
+def test_size_quantiles_keep_all_64_bits(spark, data_with):
+    found = files.approx_file_size_quantiles(spark, data_with(originalfile=[(1, "a.zarr", 2**53 + 1)]))
+    assert rows_of(found) == [("zarr", percentile, 1, 2**53 + 1) for percentile in (50, 90, 99)]
+
+
 @pytest.mark.parametrize("one_in", [20, 1000])
 def test_frequent_directories_miss_none_and_admit_no_rare_one(spark, data_dir, one_in):
     exact = dict(rows_of(run_sql(plain_sql("entries_per_directory"), data_dir)))

@@ -86,7 +86,7 @@ def test_report_files_list_filesets_by_id(spark, messy_data, tmp_path, configure
     monkeypatch.setattr(report, "MAX_REPORT_FILES", max_files)
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     lines = rows_of(extraction.fileset_report(spark, messy_data, report_dir=str(tmp_path / "report")))
-    parts = sorted(Path(tmp_path, "report").glob("part-*"))
+    parts = sorted(Path(tmp_path, "report/attempt-0001").glob("part-*"))
     assert 1 < len(parts) <= max_files
     assert b"".join(map(Path.read_bytes, parts)).decode() == "".join("\n".join(row[2:]) + "\n" for row in lines)
     assert [row[1] for row in lines] == list(range(1, len(lines) + 1))

@@ -64,5 +64,6 @@ def test_every_violation_is_listed_but_its_row_set_aside_once(batch):
 
 
 def test_invalid_inventory_rows_reach_the_quarantine_whole(spark, small_data, tmp_path):
-    inventory_violations(spark, small_data, quarantine_dir=str(tmp_path / "aside"))
-    assert rows_of(spark.read.parquet(str(tmp_path / "aside"))) == [SMALL_INVENTORY[3]]
+    for attempt in ("attempt-0001", "attempt-0002"):
+        inventory_violations(spark, small_data, quarantine_dir=str(tmp_path / "aside"))
+        assert rows_of(spark.read.parquet(str(tmp_path / "aside" / attempt))) == [SMALL_INVENTORY[3]]

@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 
 from stowledger.plans.usage import owner_statements
-from stowledger.sources.versioned import ConcurrentWriteError, StreamBatch, VersionedTable
+from stowledger.sources import versioned
+from stowledger.sources.filesystem import OwnFolder
+from stowledger.sources.versioned import ConcurrentWriteError, ExpiredVersionError, StreamBatch, VersionedTable
 from tests.support.compare import frame, rows_of
 from tests.support.tables import inventory_row
 
@@ -79,6 +81,37 @@ def test_unused_folders_are_those_of_older_versions(table, rows):
     assert [len(table().unused_folders(kept)) for kept in (0, 1, 9)] == [2, 2, 0]
 
 
+def test_expiry_frees_what_only_old_versions_need_and_can_be_repeated(table, rows, monkeypatch):
+    def stop(folder):
+        raise InterruptedError
+
+    for value in range(2):
+        table().replace(rows((1, value)))
+        table().add(rows((2, value)))
+    table().add(rows((3, 1)))
+    foreign = Path(table().path, "data", "notes")
+    foreign.mkdir()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(OwnFolder, "remove", stop)
+        table().expire(versions_kept=2)
+
+    for _ in range(2):
+        assert table().expire(versions_kept=2) == [str(foreign)]
+        assert {folder.name for folder in foreign.parent.iterdir()} == {"notes", *table().version().folders}
+        found = {version.number: rows_of(table().read(version)) for version in table().versions()}
+        assert found == {4: [(1, 1), (2, 1)], 5: [(1, 1), (2, 1), (3, 1)]}
+    with pytest.raises(ExpiredVersionError):
+        table().version(3)
+
+
+def test_expiry_only_names_the_folders_of_another_process(table, rows, monkeypatch):
+    table().replace(rows((1, 1)))
+    monkeypatch.delitem(versioned._committed_here, table().path)
+    table().replace(rows((1, 2)))
+    (left,) = table().expire(versions_kept=1)
+    assert Path(left).is_dir() and [version.number for version in table().versions()] == [2]
+
+
 def test_a_replayed_batch_is_skipped_even_after_other_writes(table, rows):
     table().add(rows((1, 1)), StreamBatch("one", 0))
     table().replace(lambda stored: stored)
@@ -96,3 +129,4 @@ def test_statements_are_json_lines_per_group_and_a_rerun_replaces_them(spark, da
 
     second = data_with(fileset_inventory=[inventory_row(3, group_id=11)])
     assert rows_of(owner_statements(spark, second, statements_dir=str(folder))) == [(11, 1, "old", 1, 99, 3, 0, 0)]
+    assert [part.parent.name for part in Path(folder).glob("data/*/*/part-*.json")] == ["group_id=11"]
