@@ -1,8 +1,8 @@
 """Scanning documents for licences by the Dice coefficient of word bigrams. Everything here is Spark SQL."""
 
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,15 +77,11 @@ def _bigrams(text: Column) -> Column:
 
 
 def _wordings(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    table = pa.table(
-        {
-            "template": pa.array(range(len(templates)), pa.int32()),
-            "license": pa.array([template.license for template in templates], pa.string()),
-            "text": pa.array([template.text or "" for template in templates], pa.string()),
-        }
-    )
-    bigrams = F.array_distinct(_bigrams(F.col("text")))
-    return spark.createDataFrame(table).select("template", "license", bigrams.alias("bigrams"))
+    listed = json.dumps([{"license": name, "text": text or ""} for name, text in templates])
+    rows = F.posexplode(F.from_json(F.lit(listed), "array<struct<license: string, text: string>>"))
+    bigrams = F.array_distinct(_bigrams(F.col("wording.text"))).alias("bigrams")
+    numbered = spark.range(1, numPartitions=1).select(rows.alias("template", "wording"))
+    return numbered.select("template", "wording.license", bigrams)
 
 
 def _cues(wordings: DataFrame, min_percent: int) -> list[str]:
@@ -93,7 +89,7 @@ def _cues(wordings: DataFrame, min_percent: int) -> list[str]:
     needed = f"CAST(ceil(size(bigrams) * {min_percent} / {200 - min_percent}) AS INT)"
     longest_first = "sort_array(transform(bigrams, bigram -> named_struct('size', -length(bigram), 'bigram', bigram)))"
     cues = wordings.selectExpr(f"explode(slice({longest_first}, 1, size(bigrams) - {needed} + 1).bigram) AS cue")
-    return sorted(set(cues.toArrow()["cue"].to_pylist()))
+    return sorted({row.cue for row in cues.collect()})
 
 
 def _matching_passages(texts: DataFrame, wordings: DataFrame, min_percent: int) -> DataFrame:
