@@ -5,6 +5,8 @@ A data folder holds `documents` (doc_id, text, lang, source), `benchmark` (item_
 so that runs are cheap to compare.
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFr
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def plain_sql(name: str) -> str:
+    """The DuckDB statement in `sql/<name>.sql`, which states a job's result plainly and is used to test it."""
+    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
 def trained_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The toxicity lexicon that the folder's labels teach, a fifth of them being held out."""
     labels = read(spark, data_dir, "labels").where(~_held_out_from_toxicity())

@@ -1,13 +1,14 @@
-"""The ready-made jobs against brute force, on the sample tables and on awkward made-up rows."""
+"""The ready-made jobs against brute force and plain SQL, on the sample tables and on awkward made-up rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import pytest
 
 from stowledger.llm import queries
 from tests.llm import brute_force
 from tests.llm.support import prose, stored_rows, write_corpus
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_result, rows_of
 
 PASSAGE = prose(1, 60)
 BENCHMARK = [(2, PASSAGE.upper()), (10, prose(1, 14)), (10, "Two, words"), (3, "?!"), (4, None), (5, "ÉCOLE")]
@@ -90,3 +91,12 @@ def test_job_equals_brute_force(results, folders, job, data):
     result = results[job, data].result()
     assert ", ".join(f"{field.name} {field.type}" for field in result.schema) == columns
     assert [row[: len(expected[0])] for row in rows_of(result)] == expected
+
+
+@pytest.mark.parametrize("name", ["benchmark_decontamination", "exact_dedup", "substring_dedup"])
+def test_job_equals_its_sql(results, folders, name):
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{folders['sample']}/{table}.parquet").create_view(table)
+        expected = connection.sql(queries.plain_sql(name)).to_arrow_table()
+    assert_same_result(results[getattr(queries, name), "sample"].result(), expected)
