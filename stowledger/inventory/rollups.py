@@ -104,19 +104,18 @@ def location_rollup(catalog: Catalog) -> DataFrame:
 
 
 def image_and_location_rollup(catalog: Catalog) -> DataFrame:
-    """`image_rollup` with each fileset id's `locations`, from one pass over the images and their links.
+    """`image_rollup` with each fileset id's `locations`, from one join of the images and their links.
 
-    An image's distinct datasets meet in one row, which is small next to the list that they end up in.
+    The join repeats an image for each link, so images are counted beside it. Those rows have no dataset,
+    and are combined per fileset before the shuffle that they share with the joined ones.
     """
-    datasets = catalog.image_links.groupBy("image_id").agg(*named(datasets="collect_set(dataset_id)"))
-    # Every image gets one row without a dataset, by which it is counted, and one for each dataset.
+    images = catalog.images.where("fileset_id IS NOT NULL")
     filed = (
-        catalog.images.where("fileset_id IS NOT NULL")
-        .join(datasets, "image_id", "left")
-        .withColumn("uncontained", F.isnull("datasets"))
-        .withColumn("dataset_id", F.expr("explode(concat(array(NULL), coalesce(datasets, array())))"))
+        images.join(catalog.image_links.selectExpr("*", "true AS is_linked"), "image_id", "left")
+        .selectExpr("fileset_id", "dataset_id", "0 AS images", "IF(is_linked, 0, 1) AS uncontained")
+        .union(images.selectExpr("fileset_id", "NULL", "1", "0"))
         .groupBy("fileset_id", "dataset_id")
-        .agg(*named(images="count_if(dataset_id IS NULL)", uncontained="count_if(uncontained)"))
+        .agg(*named(images="sum(images)", uncontained="sum(uncontained)"))
     )
     located = lookup(filed, _places(catalog).selectExpr("*", "true AS is_place"), "dataset_id", "left")
     return _location_lists(located, listed="is_place", image_count="images", uncontained_image_count="uncontained")

@@ -38,7 +38,8 @@ def fileset_profile_clusters(catalog: Catalog, clusters: int) -> DataFrame:
         .agg(*named(weight="count(*)"))
         .select(array_to_vector(F.col("point")).alias("features"), "weight")
     )
-    if points.isEmpty():
+    # Points that are all equal are one cluster, which Spark's k-means fails on.
+    if points.offset(1).isEmpty():
         return filesets.withColumn("cluster", F.lit(0))
 
     starts = [KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=30) for seed in _SEEDS]

@@ -91,9 +91,12 @@ def test_totals_read_neither_names_nor_paths_nor_lists(spark, small_data):
     assert columns_read(runs.inventory_counts(spark, small_data)) == {"id", "fileset_id", "deleted_at"}
 
 
-def test_the_upsert_reads_every_table_once(spark, small_data, as_if_large):
-    tables = re.findall(r"Location: .*/(\w+)\.parquet", physical_plan(runs.inventory_upsert(spark, small_data)))
-    assert sorted(tables) == sorted([*CATALOG_SCHEMAS, "fileset_inventory"])
+def test_the_upsert_builds_the_snapshot_once_and_joins_images_to_links_once(spark, small_data, as_if_large):
+    plan = physical_plan(runs.inventory_upsert(spark, small_data))
+    # The second scan of the images reads one column, to count them.
+    scans = [*CATALOG_SCHEMAS, "image", "fileset_inventory"]
+    assert sorted(re.findall(r"Location: .*/(\w+)\.parquet", plan)) == sorted(scans)
+    assert plan.count("hashpartitioning(image_id") == 2 and "ReadSchema: struct<fileset:bigint>" in plan
 
 
 def test_the_numbered_report_is_not_shuffled_again(spark, small_data, as_if_large):
