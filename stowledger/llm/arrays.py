@@ -77,6 +77,12 @@ def span_lists(spans: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of([len(rows) for rows in spans]).astype(np.int32), values)
 
 
+def span_rows(lists: pa.Array) -> list[np.ndarray]:
+    """The reverse of `span_lists`. A null has no spans."""
+    borders = offsets_of(lists.value_lengths().fill_null(0).to_numpy())[1:-1]
+    return np.split(np.column_stack([field.to_numpy() for field in lists.flatten().flatten()]), borders)
+
+
 def outside_spans(data: bytes, spans: np.ndarray) -> bytes:
     """What is left of the bytes without the given result of `merged_spans`."""
     borders = [0, *spans.ravel().tolist(), len(data)]

@@ -2,6 +2,7 @@
 
 There is a window for nearly every word of the corpus, and a Spark row for each would be several times its
 content. So windows travel packed: one row holds those of a block of documents that fall into one bucket of hashes.
+The repeats among them travel back the same way, in lanes of documents.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,8 @@ WINDOWS_AT_ONCE = 2**21
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4B)
 _WINDOW = np.dtype([("hash", "<u8"), ("check", "<u4"), ("start", "<i4"), ("serial", "<i8")])
+_PACKED_SCHEMA = "bucket bigint, packed binary"
+_PLACE = np.dtype([("start", "<i4"), ("serial", "<i8")])
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
@@ -49,17 +52,28 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, passes:
     text_bytes = corpus.texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(text_bytes // (TEXT_BYTES_PER_BUCKET * passes) + 1, shuffle_partitions(spark))
     pack = partial(_pack_windows, window=window, buckets=buckets, passes=passes)
+
+    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = (arrays.flat_bytes(batch["packed"])[0].view(_WINDOW) for batch in batches)
+        for repeats in windows if key[0].as_py() < 0 else _later_occurrences(windows):
+            yield _packed(repeats[list(_PLACE.names)].astype(_PLACE), _lanes(repeats["serial"], buckets))
+
+    def merge(lane: pa.Table) -> pa.Table:
+        return _removal_spans(arrays.flat_bytes(lane["packed"].combine_chunks())[0].view(_PLACE), window)
+
     with workspace(spark, "substring-dedup") as store:
+        # The sort makes a task that is run again form the same blocks, and so send each window the same way.
         slices = (
-            corpus.texts.mapInArrow(partial(pack, this_pass=this_pass), "bucket bigint, windows binary")
+            corpus.texts.sortWithinPartitions("serial")
+            .mapInArrow(partial(pack, this_pass=this_pass), _PACKED_SCHEMA)
             .groupBy("bucket")
-            .applyInArrow(_later_occurrences, "serial bigint, starts array<int>")
+            .applyInArrow(count, _PACKED_SCHEMA)
             for this_pass in range(passes)
         )
-        repeats = reduce(DataFrame.union, map(store, slices))
-        repeats = stored(repeats.groupBy("serial").agg(F.flatten(F.collect_list("starts")).alias("starts")), "repeats")
+        lanes = reduce(DataFrame.union, map(store, slices)).groupBy("bucket")
+        spans = stored(lanes.applyInArrow(merge, f"serial bigint, removed {arrays.SPANS_TYPE}"), "repeated-windows")
     schema = f"serial bigint, n_words bigint, removed {arrays.SPANS_TYPE}, kept_text binary"
-    cut = corpus.texts.join(repeats, "serial", "left").mapInArrow(partial(_cut_out, window=window), schema)
+    cut = corpus.texts.join(spans, "serial", "left").mapInArrow(_cut_out, schema)
     return corpus.with_ids(cut).withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
@@ -76,11 +90,21 @@ def _pack_windows(
         windows, lots = _hashed_windows(block, window, hashers, passes, this_pass)
         is_later = _is_later(windows)
         bucket = (lots % buckets).astype(np.int64)
-        bucket[is_later] = -1 - windows["serial"][is_later] % buckets
-        order = np.argsort((bucket + buckets).astype(np.min_scalar_type(2 * buckets)), kind="stable")
-        firsts = np.flatnonzero(arrays.run_starts(bucket[order]))
-        packed = arrays.binaries(windows.take(order), np.append(firsts, len(order)))
-        yield pa.record_batch({"bucket": bucket[order[firsts]], "windows": packed})
+        bucket[is_later] = -1 - _lanes(windows["serial"][is_later], buckets)
+        yield _packed(windows, bucket)
+
+
+def _lanes(serials: np.ndarray, lanes: int) -> np.ndarray:
+    """Spread documents evenly, whatever pattern their numbers follow."""
+    return ((serials.astype(np.uint64) * _BASES[0] >> 32) % lanes).astype(np.int64)
+
+
+def _packed(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket, with its records end to end."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(-1 - np.abs(bucket).max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(arrays.run_starts(bucket[order]))
+    packed = arrays.binaries(records.take(order), np.append(firsts, len(order)))
+    return pa.record_batch({"bucket": bucket[order[firsts]], "packed": packed})
 
 
 def _hashed_windows(
@@ -114,39 +138,34 @@ def _is_later(windows: np.ndarray) -> np.ndarray:
     return is_later
 
 
-def _later_occurrences(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _later_occurrences(arrivals: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     """The repeats among one bucket's windows. Only the earliest so far of each hash is held on to."""
     held, new = [], 0
-    for batch in batches:
-        windows = arrays.flat_bytes(batch["windows"])[0].view(_WINDOW)
-        if key[0].as_py() < 0:
-            yield _starts_by_document(windows)
-            continue
+    for windows in arrivals:
         if new >= WINDOWS_AT_ONCE:
             so_far = np.concatenate(held)
             is_later = _is_later(so_far)
-            yield _starts_by_document(so_far[is_later])
+            yield so_far[is_later]
             held, new = [so_far[~is_later]], 0
         held.append(windows)
         new += len(windows)
-    if held:
-        windows = np.concatenate(held)
-        yield _starts_by_document(windows[_is_later(windows)])
+    so_far = np.concatenate(held)
+    yield so_far[_is_later(so_far)]
 
 
-def _starts_by_document(windows: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(windows["serial"])
-    serials = windows["serial"][order]
-    firsts = np.flatnonzero(arrays.run_starts(serials))
-    starts = pa.ListArray.from_arrays(np.append(firsts, len(order)).astype(np.int32), windows["start"][order])
-    return pa.record_batch({"serial": serials[firsts], "starts": starts})
+def _removal_spans(places: np.ndarray, window: int) -> pa.Table:
+    """Merge each document's repeated windows that overlap or touch."""
+    order = np.lexsort([places["start"], places["serial"]])
+    serial, start = places["serial"][order], places["start"][order].astype(np.int64)
+    opens = np.flatnonzero(arrays.run_starts(serial) | (np.diff(start, prepend=0) > window))
+    spans = np.column_stack([start[opens], np.maximum.reduceat(start, opens) + window])
+    firsts = np.flatnonzero(arrays.run_starts(serial[opens]))
+    return pa.table({"serial": serial[opens[firsts]], "removed": arrays.span_lists(np.split(spans, firsts[1:]))})
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in arrays.text_blocks(batches, BLOCK_BYTES):
-        borders = arrays.offsets_of(block["starts"].value_lengths().fill_null(0).to_numpy())[1:-1]
-        repeats = np.split(block["starts"].flatten().to_numpy(), borders)
-        removed = [arrays.merged_spans(starts, starts + window) for starts in repeats]
+        removed = arrays.span_rows(block["removed"])
         n_words, kept = [], []
         for text, spans in zip(arrays.byte_strings(block["text"]), removed):
             is_space = _IS_SPACE.take(np.frombuffer(b" " + text, np.uint8))
