@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from stowledger.functions.columns import named
-from stowledger.functions.fingerprints import bag_fingerprint, row_digest
 from stowledger.inventory.rollups import entry_pairs
 from stowledger.operators.joins import lookup
+from stowledger.operators.reach import two_step_reach
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import checkpointed
 
@@ -17,27 +17,24 @@ def dataset_reclaimable_bytes(catalog: Catalog) -> DataFrame:
     the dataset owns every fileset that holds it.
     """
     reach = checkpointed(_dataset_reach(catalog))
-    filesets = catalog.filesets.select("fileset_id").join(
-        reach.groupBy("fileset_id").agg(*named(datasets="count(*)", owner="max(IF(owned, dataset_id, NULL))")),
-        "fileset_id",
-        "left",
-    )
+    owners = reach.where("owned").selectExpr("fileset_id", "dataset_id AS owner")
+    filesets = catalog.filesets.select("fileset_id").join(owners, "fileset_id", "left")
     holdings = checkpointed(lookup(entry_pairs(catalog), filesets, "fileset_id"))
     files = checkpointed(
         holdings.groupBy("originalfile_id")
         .agg(
             *named(
-                holders="count(*)",
-                anchor="max_by(fileset_id, coalesce(datasets, 0))",
+                is_shared="count(*) > 1",
+                holder="min(fileset_id)",
                 freed="count(owner) = count(*) AND min(owner) = max(owner)",
             )
         )
         .join(catalog.files.where("size_bytes > 0").drop("name"), "originalfile_id")
     )
-    # Each file is booked to its anchor, the holder in the most datasets, and summed there. A large
-    # fileset in many datasets thus hands each of them one number and not each of its files.
-    anchored = files.groupBy(*named(fileset_id="anchor")).agg(
-        *named(bytes="sum(size_bytes)", freed_bytes="sum(IF(freed, size_bytes, 0))")
+    # Files are summed at their holder, so a large fileset in many datasets hands each of them one number.
+    # Any holder will do for a file that is freed, since all of them lie in the same dataset and in no other.
+    held = files.groupBy(*named(fileset_id="holder")).agg(
+        *named(bytes="sum(IF(is_shared, 0, size_bytes))", freed_bytes="sum(IF(freed, size_bytes, 0))")
     )
     measures = {
         "filesets": "count(owned)",
@@ -46,8 +43,8 @@ def dataset_reclaimable_bytes(catalog: Catalog) -> DataFrame:
         "reclaimable_bytes": "coalesce(sum(freed_bytes), 0)",
     }
     return (
-        lookup(reach, anchored, "fileset_id", "left")
-        .unionByName(_reached_past_anchor(holdings, files, reach), allowMissingColumns=True)
+        lookup(reach, held, "fileset_id", "left")
+        .unionByName(_shared_bytes(holdings, files.where("is_shared"), reach), allowMissingColumns=True)
         .unionByName(catalog.datasets.select("dataset_id"), allowMissingColumns=True)
         .groupBy("dataset_id")
         .agg(*named(**measures))
@@ -70,25 +67,11 @@ def _dataset_reach(catalog: Catalog) -> DataFrame:
     )
 
 
-def _reached_past_anchor(holdings: DataFrame, files: DataFrame, reach: DataFrame) -> DataFrame:
-    """(dataset_id, bytes) for the shared files that a dataset reaches, but not through their anchor.
-
-    Files with the very same holders are reached together, so one of them stands for them all.
-    """
-    others = lookup(holdings, files.where("holders > 1"), "originalfile_id").where("fileset_id <> anchor")
-    bundles = (
-        others.withColumn("digest", row_digest("fileset_id"))
-        .groupBy("originalfile_id", "anchor", "size_bytes")
-        .agg(bag_fingerprint("digest").alias("held_by"))
-        .groupBy("anchor", "held_by")
-        .agg(*named(originalfile_id="min(originalfile_id)", bytes="sum(size_bytes)"))
-    )
-    return (
-        holdings.join(bundles, "originalfile_id")
-        .where("fileset_id <> anchor")
-        .join(reach, "fileset_id")
-        .select("dataset_id", "anchor", "originalfile_id", "bytes")
-        .distinct()
-        .join(reach.selectExpr("dataset_id", "fileset_id AS anchor"), ["dataset_id", "anchor"], "left_anti")
-        .select("dataset_id", "bytes")
-    )
+def _shared_bytes(holdings: DataFrame, shared: DataFrame, reach: DataFrame) -> DataFrame:
+    """(dataset_id, bytes) rows in which each file counts once for each dataset that any of its holders lies in."""
+    holders = lookup(holdings, shared, "originalfile_id", "left_semi").select("originalfile_id", "fileset_id")
+    files, anchors, extras = two_step_reach(holders, reach.select("fileset_id", "dataset_id"))
+    sizes = shared.selectExpr("originalfile_id", "size_bytes AS bytes")
+    of_anchors = files.join(sizes, "originalfile_id").groupBy("anchor").agg(*named(bytes="sum(bytes)"))
+    through_anchors = lookup(anchors, of_anchors, "anchor").select("dataset_id", "bytes")
+    return through_anchors.union(lookup(extras, sizes, "originalfile_id").select("dataset_id", "bytes"))

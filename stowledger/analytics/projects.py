@@ -1,23 +1,17 @@
 """Storage by project.
 
-A dataset may hold a third of all filesets and lie in a third of all projects, so listing every fileset
-with every one of its projects is out of the question. Instead a fileset has an *anchor*, the set of its
-datasets that lie in many projects, and *extras*, the projects that only its other datasets lead to.
-Filesets are summed up per anchor, and each anchor is expanded to its projects once.
-
-"Many" is at least the square root of what the fileset's widest dataset has. The narrow datasets stay out of
-the anchor because they are often a fileset's own, and would keep it from sharing its anchor with others.
+Filesets reach projects through datasets. They are summed up per anchor, in the sense of `operators.reach`,
+before the anchor's projects come in.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
 from stowledger.functions.fingerprints import bag_fingerprint, row_digest
-from stowledger.inventory.rollups import dataset_projects, linked_datasets, sized_filesets
+from stowledger.inventory.rollups import dataset_projects, linked_datasets, of_existing_filesets, sized_filesets
 from stowledger.operators.joins import lookup
+from stowledger.operators.reach import Reach, two_step_reach
 from stowledger.sources.catalog import Catalog
 from stowledger.sources.scratch import checkpointed
 
@@ -25,14 +19,6 @@ from stowledger.sources.scratch import checkpointed
 PROJECTS_PER_LANE = 256
 
 
-class _Filing(NamedTuple):
-    """Every fileset with its bytes and `anchor`, if any; (anchor, project_id); and (fileset_id, project_id)."""
-
-    filesets: DataFrame
-    anchors: DataFrame
-    extras: DataFrame
-
-
 def project_storage(catalog: Catalog) -> DataFrame:
     """Per project, the bytes it reaches, and its part when a fileset's bytes are split among its projects.
 
@@ -118,27 +104,9 @@ def project_overlap(catalog: Catalog) -> DataFrame:
     )
 
 
-def _filing(catalog: Catalog) -> _Filing:
-    nested = checkpointed(dataset_projects(catalog))
-    filed = lookup(linked_datasets(catalog), nested.groupBy("dataset_id").agg(*named(width="count(*)")), "dataset_id")
-    widest = filed.groupBy("fileset_id").agg(*named(widest="max(width)"))
-    filed = checkpointed(
-        lookup(filed, widest, "fileset_id").selectExpr("fileset_id", "dataset_id", "width * width >= widest AS is_wide")
-    )
-    wide = filed.where("is_wide").withColumn("digest", row_digest("dataset_id"))
-    anchored = wide.groupBy("fileset_id").agg(bag_fingerprint("digest").alias("anchor"))
-    filesets = checkpointed(
-        sized_filesets(catalog).join(anchored, "fileset_id", "left").select("fileset_id", "total_bytes", "anchor")
-    )
-    examples = filesets.groupBy("anchor").agg(*named(fileset_id="min(fileset_id)"))
-    anchors = checkpointed(
-        lookup(lookup(wide, examples, "fileset_id"), nested, "dataset_id").select("anchor", "project_id").distinct()
-    )
-    extras = (
-        lookup(lookup(filed.where("NOT is_wide"), filesets, "fileset_id"), nested, "dataset_id")
-        .select("fileset_id", "anchor", "project_id")
-        .distinct()
-        .transform(lookup, anchors, ["anchor", "project_id"], "left_anti")
-        .drop("anchor")
-    )
-    return _Filing(filesets, anchors, checkpointed(extras))
+def _filing(catalog: Catalog) -> Reach:
+    """The projects that filesets reach. Its items are all filesets, with their bytes and any anchor."""
+    filed = of_existing_filesets(linked_datasets(catalog), catalog)
+    reach = two_step_reach(filed, checkpointed(dataset_projects(catalog)))
+    filesets = sized_filesets(catalog).select("fileset_id", "total_bytes").join(reach.items, "fileset_id", "left")
+    return reach._replace(items=checkpointed(filesets))
