@@ -13,7 +13,7 @@ RNG = random.Random(9)
 DOCS = [(doc_id, RNG.choice(["common", f"text {RNG.randrange(900)}", None])) for doc_id in range(-1500, 1500)]
 
 
-@pytest.mark.parametrize("keep, choose, entries_per_node", [("smallest", min, 20), ("largest", max, 200)])
+@pytest.mark.parametrize("keep, choose, entries_per_node", [("smallest", min, 40), ("largest", max, 200)])
 def test_runs_merge_over_several_exchanges(spark, configured, monkeypatch, keep, choose, entries_per_node):
     def bounded(entries, keep, merge=exact_dedup._merged):
         assert len(entries) <= 250
