@@ -17,20 +17,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pieces of its own edges and labels each with its node of lowest hash. Labels that share a node are
     the edges of the next pass. As in randomised contraction (Bögeholz, Brand and Todor, 2020), a pass
     removes a constant share of the nodes in expectation whatever the graph's shape, so long chains need
-    only logarithmically many. A hub's edges are spread over tasks, and combined in each.
+    only logarithmically many. A hub's edges are spread over tasks, and it gathers only one label for each
+    portion of a million edges that it occurs in.
     """
     moves: list[DataFrame] = []
     while not moves or not edges.isEmpty():
-        pieces = checkpointed(_pieces(edges, seed=len(moves)))
-        labels = pieces.groupBy("node").agg(F.min("label").alias("target"), F.count("*").alias("pieces"))
-        moves.append(labels.select("node", "target"))
-        shared = lookup(pieces, labels.where("pieces > 1"), "node").where("label <> target")
-        edges = checkpointed(shared.selectExpr("label AS a", "target AS b").distinct())
+        labelled = _pieces(edges, seed=len(moves)).groupBy("node").agg(F.collect_set("label").alias("labels"))
+        labelled = checkpointed(labelled.withColumn("target", F.array_min("labels")))
+        moves.append(labelled.select("node", "target"))
+        edges = labelled.selectExpr("target AS a", "explode(labels) AS b").where("a <> b")
 
     components = moves.pop().toDF("node", "component")
     for move in reversed(moves):
         followed = lookup(move, components.toDF("target", "component"), "target", "left")
-        components = checkpointed(followed.selectExpr("node", "coalesce(component, target) AS component"))
+        components = followed.selectExpr("node", "coalesce(component, target) AS component")
     return components
 
 
@@ -41,13 +41,16 @@ def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
 
 
 def _pieces(edges: DataFrame, seed: int) -> DataFrame:
-    """(node, label) for each piece that holds the node. A node meets its neighbours of lower hash in one piece."""
+    """(node, label) for each piece that holds the node. A node meets its neighbours of lower hash in one piece.
+
+    The edges are in full order, so that a task that is run again finds the same pieces.
+    """
     a_is_lower = f"xxhash64({seed}, a) < xxhash64({seed}, b)"
     return (
         edges.where("a <> b")
         .selectExpr(f"IF({a_is_lower}, b, a) AS node", f"IF({a_is_lower}, a, b) AS lower")
         .hint("rebalance", "node")
-        .sortWithinPartitions("node")
+        .sortWithinPartitions("node", "lower")
         .selectExpr("node", "lower", f"xxhash64({seed}, lower) AS rank")
         .mapInArrow(label_pieces, edges.toDF("node", "label").schema.toNullable())
     )
