@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.llm.corpus import Corpus
@@ -103,17 +103,19 @@ def _schedule(corpus: Corpus, recipe: Recipe) -> DataFrame:
         sized = store(sized).where("n_tokens > 0")
         sources = store(sized.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens")))
         n_blocks = (sources.agg(F.max("source_tokens")).first()[0] or 0) // recipe.block_tokens + 1
-        dealt = sized.withColumn("lot", F.xxhash64(F.lit(recipe.seed), "serial"))
-        dealt = dealt.withColumn("block", F.pmod("lot", F.lit(n_blocks)))
-        readings = store(_block_readings(dealt, _quotas(sources, recipe), recipe.seed))
-
-        in_block = Window.partitionBy("source", "epoch", "block").orderBy(F.xxhash64("lot", "epoch"), "serial")
-        spent = F.col("spent_before_block") + F.sum("n_tokens").over(in_block) - F.col("n_tokens")
+        seed = F.lit(recipe.seed)
+        readings = (
+            lookup(sized, _quotas(sources, recipe).where("quota > 0"), "source")
+            .withColumn("epoch", F.expr("explode(sequence(0, (quota - 1) DIV source_tokens))"))
+            .withColumn("block", F.pmod(F.xxhash64(seed, "serial"), F.lit(n_blocks)))
+            .withColumn("turn_of_block", F.xxhash64(seed, "source", "epoch", "block"))
+            .withColumn("turn_in_block", F.xxhash64(seed, "serial", "epoch"))
+        )
+        order = ["epoch", "turn_of_block", "block", "turn_in_block", "serial"]
         draws = (
-            lookup(dealt, readings, ["source", "block"])
-            .withColumn("spent", spent)
-            .where("2 * spent + n_tokens <= 2 * quota")
-            .withColumn("position", F.expr("spent / quota"))
+            running_totals(readings, ["source"], order, tokens="n_tokens")
+            .where("2 * running_tokens - n_tokens <= 2 * quota")
+            .withColumn("position", F.expr("(running_tokens - n_tokens) / quota"))
         )
         return stored(draws.select("serial", "source", *SCHEDULE_COLUMNS), "mixture")
 
@@ -128,19 +130,3 @@ def _quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
     weight = F.try_divide(F.pow("source_tokens", exponent), F.lit(float(sizes**exponent @ counts)))
     quota = F.round(weight * budget).cast("long")
     return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "quota": quota})
-
-
-def _block_readings(dealt: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
-    """One row for each time that a block is read, with the tokens of its source spent before that."""
-    blocks = dealt.groupBy("source", "block").agg(F.sum("n_tokens").alias("block_tokens"))
-    readings = (
-        lookup(blocks, quotas.where("quota > 0"), "source")
-        .withColumn("epoch", F.expr("explode(sequence(0, (quota - 1) DIV source_tokens))"))
-        .withColumn("turn", F.xxhash64(F.lit(seed), "source", "epoch", "block"))
-    )
-    return (
-        running_totals(readings, ["source"], ["epoch", "turn", "block"], tokens="block_tokens")
-        .withColumn("spent_before_block", F.expr("running_tokens - block_tokens"))
-        .where("spent_before_block < quota")
-        .select("source", "block", "epoch", "spent_before_block", "exponent", "weight", "quota")
-    )
