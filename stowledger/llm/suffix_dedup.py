@@ -218,9 +218,7 @@ def _search_shards(batches: Iterator[pa.RecordBatch], length: int, shard_bytes:
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in arrays.text_blocks(batches, _BLOCK_BYTES):
-        borders = arrays.offsets_of(block["spans"].value_lengths().fill_null(0).to_numpy())[1:-1]
-        starts, ends = (np.split(field.to_numpy(), borders) for field in block["spans"].flatten().flatten())
-        removed = list(map(arrays.merged_spans, starts, ends))
+        removed = [arrays.merged_spans(*spans.T) for spans in arrays.span_rows(block["spans"])]
         yield pa.record_batch(
             {
                 "serial": block["serial"],
