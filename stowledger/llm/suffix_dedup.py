@@ -27,6 +27,7 @@ SHARD_BYTES = 2**19
 _ANCHOR_BASE = 0x9E3779B97F4A7C15
 _WINDOWS_AT_ONCE = 2**15
 _MAX_WINDOWS_PER_PIECE = 256
+_MIN_ANCHORS_PER_SHARD = 8
 _BLOCK_BYTES = 4 * 2**20
 
 
@@ -65,7 +66,7 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_length: int, shard_byt
     places = store(_pieces_with_shared_anchor(texts, length, anchor_length, store))
     pieces = places.groupBy("anchor", "piece", "text").agg(F.sum("copies").alias("copies"))
     pieces = store(pieces.withColumn("size", F.length("text")))
-    too_large = (F.col("size") > shard_bytes) & F.lit(anchor_length < length)
+    too_large = (F.col("size") > shard_bytes // _MIN_ANCHORS_PER_SHARD) & F.lit(anchor_length < length)
     crowded = store(pieces.groupBy("anchor").agg(F.sum("size").alias("size")).where(too_large).select("anchor"))
     n_crowded = crowded.count()
     crowded = broadcast_if_few(crowded, n_crowded)
