@@ -27,7 +27,7 @@ WINDOWS_AT_ONCE = 2**21
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4B)
 _WINDOW = np.dtype([("hash", "<u8"), ("check", "<u4"), ("start", "<i4"), ("serial", "<i8")])
-_PACKED_SCHEMA = "bucket bigint, packed binary"
+_PACKED_SCHEMA = "bucket int, packed binary"
 _PLACE = np.dtype([("start", "<i4"), ("serial", "<i8")])
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
@@ -55,7 +55,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, passes:
 
     def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = (arrays.flat_bytes(batch["packed"])[0].view(_WINDOW) for batch in batches)
-        for repeats in windows if key[0].as_py() < 0 else _later_occurrences(windows):
+        for repeats in windows if key[0].as_py() >= buckets else _later_occurrences(windows):
             yield _packed(repeats[list(_PLACE.names)].astype(_PLACE), _lanes(repeats["serial"], buckets))
 
     def merge(lane: pa.Table) -> pa.Table:
@@ -66,6 +66,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, passes:
         slices = (
             corpus.texts.sortWithinPartitions("serial")
             .mapInArrow(partial(pack, this_pass=this_pass), _PACKED_SCHEMA)
+            .repartitionById(buckets, "bucket")
             .groupBy("bucket")
             .applyInArrow(count, _PACKED_SCHEMA)
             for this_pass in range(passes)
@@ -83,25 +84,25 @@ def _pack_windows(
     """Hash every window, and pack those of this pass by bucket.
 
     Only a block's first occurrence of a window goes to the bucket of its hash, so a passage that is everywhere
-    arrives there once per block. The others are already known to be repeats; they go to a negative bucket.
+    arrives there once per block. The others are already known to be repeats; they go to spare buckets.
     """
     hashers = [arrays.RollingHash(base) for base in _BASES]
     for block in arrays.text_blocks(batches, BLOCK_BYTES):
         windows, lots = _hashed_windows(block, window, hashers, passes, this_pass)
         is_later = _is_later(windows)
-        bucket = (lots % buckets).astype(np.int64)
-        bucket[is_later] = -1 - _lanes(windows["serial"][is_later], buckets)
+        bucket = (lots % buckets).astype(np.int32)
+        bucket[is_later] = buckets + _lanes(windows["serial"][is_later], buckets)
         yield _packed(windows, bucket)
 
 
 def _lanes(serials: np.ndarray, lanes: int) -> np.ndarray:
     """Spread documents evenly, whatever pattern their numbers follow."""
-    return ((serials.astype(np.uint64) * _BASES[0] >> 32) % lanes).astype(np.int64)
+    return ((serials.astype(np.uint64) * _BASES[0] >> 32) % lanes).astype(np.int32)
 
 
 def _packed(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     """One row for each bucket, with its records end to end."""
-    order = np.argsort(bucket.astype(np.min_scalar_type(-1 - np.abs(bucket).max(initial=0))), kind="stable")
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(arrays.run_starts(bucket[order]))
     packed = arrays.binaries(records.take(order), np.append(firsts, len(order)))
     return pa.record_batch({"bucket": bucket[order[firsts]], "packed": packed})
