@@ -1,8 +1,10 @@
 """Tables that an operator writes between its steps, so that a lost executor costs only its own tasks."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +14,20 @@ from stowledger.sources.scratch import scratch_folder, temporary_folder, written
 
 Store = Callable[[DataFrame], DataFrame]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# These hold while a step is written, unless the session sets them itself. No result depends on them.
+_STEP_SETTINGS = {
+    # Otherwise the shuffle files of all steps pile up on disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows are whole texts, so the default batches take much memory on both sides of a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+_steps_using: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = Lock()
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write rows that an operator's result is read from. They stay in the shared folder."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return written(rows, scratch_folder(rows.sparkSession, label))
 
 
@@ -28,7 +38,7 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
     with temporary_folder(spark, label) as folder:
 
         def store(rows: DataFrame) -> DataFrame:
-            with _releasing_shuffles(spark):
+            with _step_settings(spark):
                 return written(rows, f"{folder}/step-{next(steps)}")
 
         yield store
@@ -45,13 +55,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files when it ends. Otherwise those of all steps pile up on disk."""
-    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply `_STEP_SETTINGS` until the last of the steps that are running at once has ended."""
+    with _settings_lock:
+        ours = [name for name in _STEP_SETTINGS if _steps_using[spark, name] or spark.conf.get(name, None) is None]
+        for name in ours:
+            _steps_using[spark, name] += 1
+            spark.conf.set(name, _STEP_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        with _settings_lock:
+            for name in ours:
+                _steps_using[spark, name] -= 1
+                if not _steps_using[spark, name]:
+                    spark.conf.unset(name)
