@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stowledger.schemas import CATALOG_SCHEMAS, INVENTORY_TABLE
-from stowledger.sources.parquet import table_path
-
 
 def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
     """A DataFrame of the rows. It goes through Arrow, which needs no Python worker and shifts no time."""
@@ -30,9 +27,8 @@ def physical_plan(rows: DataFrame) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the folder's tables."""
     with duckdb.connect() as connection:
-        for table in (*CATALOG_SCHEMAS, INVENTORY_TABLE):
-            path = Path(table_path(data_dir, table))
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
