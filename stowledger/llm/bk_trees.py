@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.llm.arrays import offsets_of, portions, ranges
+from stowledger.llm.hot_keys import salted_lookup
 from stowledger.llm.staging import Store, broadcast_if_few, shuffle_partitions
-from stowledger.operators.joins import lookup
 
 SHARD_SIZE = 4096
 NODES_AT_ONCE = 2**18
@@ -39,7 +39,7 @@ def close_pairs(fingerprints: DataFrame, radius: int, store: Store, shard_size:
     keys = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in _two_field_masks(radius))
     placed = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
     shards = (
-        lookup(placed, placed.groupBy("bucket").count().where("count > 1"), "bucket")
+        salted_lookup(placed, placed.groupBy("bucket").count().where("count > 1"), "bucket")
         .groupBy("bucket", F.expr(f"pmod(xxhash64(fingerprint), ceil(count / {shard_size}))").alias("shard"))
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
     )

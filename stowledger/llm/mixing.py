@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.llm.corpus import Corpus
+from stowledger.llm.hot_keys import salted_lookup
 from stowledger.llm.staging import stored, workspace
-from stowledger.operators.joins import lookup
 from stowledger.operators.ordered import running_totals
 
 SCHEDULE_COLUMNS = ("n_tokens", "exponent", "weight", "epoch", "block", "position")
@@ -105,7 +105,7 @@ def _schedule(corpus: Corpus, recipe: Recipe) -> DataFrame:
         n_blocks = (sources.agg(F.max("source_tokens")).first()[0] or 0) // recipe.block_tokens + 1
         seed = F.lit(recipe.seed)
         readings = (
-            lookup(sized, _quotas(sources, recipe).where("quota > 0"), "source")
+            salted_lookup(sized, _quotas(sources, recipe).where("quota > 0"), "source")
             .withColumn("epoch", F.expr("explode(sequence(0, (quota - 1) DIV source_tokens))"))
             .withColumn("block", F.pmod(F.xxhash64(seed, "serial"), F.lit(n_blocks)))
             .withColumn("turn_of_block", F.xxhash64(seed, "source", "epoch", "block"))

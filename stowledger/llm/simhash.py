@@ -13,9 +13,9 @@ from xxhash import xxh64_intdigest
 from stowledger.llm.arrays import byte_strings, text_blocks
 from stowledger.llm.bk_trees import close_pairs
 from stowledger.llm.corpus import Corpus
+from stowledger.llm.hot_keys import salted_lookup
 from stowledger.llm.staging import stored, workspace
 from stowledger.operators.components import connected_components, with_component
-from stowledger.operators.joins import lookup
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -60,7 +60,7 @@ def _groups(corpus: Corpus, shingle_words: int, max_distance: int) -> DataFrame:
         components = connected_components(close_pairs(distinct, max_distance, store).distinct())
         members = store(with_component(distinct, "fingerprint", components))
         leaders = members.groupBy("component").agg(F.min("first_serial").alias("leader"))
-        groups = lookup(documents, lookup(members, leaders, "component"), "fingerprint")
+        groups = salted_lookup(documents, salted_lookup(members, leaders, "component"), "fingerprint")
         groups = groups.selectExpr("serial", "fingerprint", "leader", "serial = leader AS kept")
         return stored(groups, "near-duplicates")
 
