@@ -12,8 +12,8 @@ from xxhash import xxh64_intdigest
 
 from stowledger.llm.arrays import binaries, flat_bytes, run_starts
 from stowledger.llm.corpus import Corpus
+from stowledger.llm.hot_keys import salted_lookup
 from stowledger.llm.staging import Store, broadcast_if_few, shuffle_partitions, stored, workspace
-from stowledger.operators.joins import lookup
 
 Keep = Literal["smallest", "largest"]
 # What becomes of a merged run, given with the number of its node.
@@ -62,7 +62,7 @@ def _memberships(corpus: Corpus, keep: Keep) -> DataFrame:
         raise ValueError(f"keep must be one of {', '.join(_WINNER)}")
     with workspace(corpus.rows.sparkSession, "exact-dedup") as store:
         keys = store(corpus.texts.select("serial", F.unhex(F.concat(_digest("text"), _witness("text"))).alias("key")))
-        memberships = lookup(keys, store(_repeated_keys(keys, keep, store)), "key", "left").selectExpr(
+        memberships = salted_lookup(keys, store(_repeated_keys(keys, keep, store)), "key", "left").selectExpr(
             "serial",
             "coalesce(keeper, serial) AS keeper",
             "coalesce(copies, 1) AS group_size",
@@ -70,7 +70,7 @@ def _memberships(corpus: Corpus, keep: Keep) -> DataFrame:
             "lower(hex(substring(key, 1, 32))) AS text_sha256",
         )
         memberships = stored(memberships, "exact-duplicates")
-        _confirm(corpus, memberships, store)
+    _confirm(corpus, memberships)
     return memberships
 
 
@@ -137,10 +137,12 @@ def _repeated_entries(run: np.ndarray, _node: int) -> pa.Table:
     return pa.table({"key": keys, "keeper": run["serial"].copy(), "copies": run["copies"].copy()})
 
 
-def _confirm(corpus: Corpus, memberships: DataFrame, store: Store) -> None:
-    """Raise `DigestCollision` unless every dropped text equals the text that is kept for it."""
+def _confirm(corpus: Corpus, memberships: DataFrame) -> None:
+    """Raise `DigestCollision` unless all texts of each group are equal.
+
+    Each task compares the copies that it reads and passes on one of each text, so no group is ever gathered.
+    """
     members = broadcast_if_few(memberships.where("group_size > 1").select("serial", "keeper"))
-    copies = store(corpus.texts.join(members, "serial"))
-    originals = copies.where("serial = keeper").selectExpr("keeper", "text AS kept_text")
-    if different := copies.where("serial <> keeper").join(originals, "keeper").where("text <> kept_text").count():
-        raise DigestCollision(f"{different} texts differ from the text whose digest they share")
+    versions = corpus.texts.join(members, "serial").selectExpr("keeper", "CAST(text AS BINARY)").distinct()
+    if mixed := versions.groupBy("keeper").count().where("count > 1").count():
+        raise DigestCollision(f"{mixed} digests are shared by texts that differ")

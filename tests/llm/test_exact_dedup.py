@@ -38,6 +38,13 @@ def test_no_text_is_dropped_for_a_different_one(spark, monkeypatch):
         exact_duplicates(documents(spark, [(1, "one"), (2, "two")]))
 
 
+def test_one_different_text_among_many_copies_is_noticed(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.lit("00" * 32))
+    monkeypatch.setattr(exact_dedup, "_witness", lambda text: F.lit("00" * 12))
+    with pytest.raises(DigestCollision):
+        exact_duplicates(spark.range(5000).selectExpr("id AS doc_id", "IF(id = 4321, 'Same', 'same') AS text"))
+
+
 def test_ids_may_be_text(spark):
     docs = frame(spark, [("b", "same"), ("a", "same"), ("c", "Same")], "doc_id STRING, text STRING")
     assert rows_of(drop_exact_duplicates(docs)) == [("a", "same"), ("c", "Same")]
