@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
 from stowledger.llm.corpus import Corpus
+from stowledger.llm.hot_keys import salted_lookup
 from stowledger.llm.staging import Store, stored, workspace
-from stowledger.operators.joins import lookup
 
 ITERATIONS = 3
 MIN_CONFIDENCE = 0.8
@@ -83,7 +83,7 @@ def find_personal_data(
         known = mentions.selectExpr("value", "seed_kind AS kind")
         known = known if seeds is None else known.union(seeds.select("value", "kind"))
         beliefs = _bootstrap(mentions, known.dropna(), iterations, min_confidence, store)
-        found = lookup(mentions.where("NOT by_format"), beliefs.where(F.col("kind") != _HARMLESS), "value")
+        found = salted_lookup(mentions.where("NOT by_format"), beliefs.where(F.col("kind") != _HARMLESS), "value")
         certain = mentions.where("by_format").withColumns({"kind": F.col("seed_kind"), "confidence": F.lit(1.0)})
         span = F.struct("start", "rank", "end", "kind", "confidence", "by_format")
         in_order = F.transform(F.sort_array(F.collect_list(span)), lambda each: each.dropFields("rank"))
@@ -169,10 +169,11 @@ def _bootstrap(
             (F.col("confidence") >= min_confidence) & (F.col("known_share") >= MIN_KNOWN_SHARE)
         )
         discovered = store(
-            lookup(lookup(edges, trusted, "pattern"), beliefs, "value", "left_anti")
+            salted_lookup(edges, trusted, "pattern")
             .groupBy("value")
             .agg(F.max(F.struct("confidence", "kind")).alias("best"))
             .select("value", "best.kind", "best.confidence")
+            .join(beliefs, "value", "left_anti")
         )
         if discovered.isEmpty():
             break
@@ -183,7 +184,7 @@ def _bootstrap(
 def _pattern_scores(edges: DataFrame, beliefs: DataFrame) -> DataFrame:
     """Per pattern, its leading kind, the confidence in that, and the share of its values known to be of it."""
     return (
-        lookup(edges, beliefs, "value", "left")
+        salted_lookup(edges, beliefs, "value", "left")
         .groupBy("pattern", "kind")
         .agg(*named(belief="round(coalesce(sum(confidence), 0), 9)", instances="count(*)"))
         .groupBy("pattern")
