@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowledger.llm import arrays
@@ -81,10 +81,27 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_length: int, shard_byt
     if n_crowded:
         rest = pieces.join(crowded, "anchor", "left_semi").selectExpr("piece AS owner", "text", "copies")
         longer = length - (length - anchor_length) // 4
-        spans = spans.union(_repeated_spans(store(rest), length, longer, shard_bytes, store))
+        spans = spans.union(_maximal_spans(_repeated_spans(store(rest), length, longer, shard_bytes, store)))
     return places.join(spans, "piece").selectExpr("owner", "offset + start AS start", "offset + end AS end")
 
 
+def _maximal_spans(spans: DataFrame) -> DataFrame:
+    """Merge each owner's spans that overlap or touch.
+
+    A piece that was split comes back with up to one span per window. Merged, they are no more than fit into it
+    side by side, and only those are handed to every place where the piece occurs.
+    """
+    in_order = Window.partitionBy("owner").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("after_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy("owner", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
+    )
+
+
 def _pieces_with_shared_anchor(texts: DataFrame, length: int, anchor_length: int, store: Store) -> DataFrame:
     """(owner, offset, anchor, text, copies, piece) wherever the anchor occurs twice; `piece` is the text's digest."""
     owner = f"owner {column_type(texts, 'owner')}"

@@ -12,6 +12,7 @@ from stowledger.llm.burrows_wheeler import common_prefix_lengths, suffix_array
 from tests.llm.brute_force import digest, without_repeated_bytes
 from tests.llm.support import documents, prose
 from tests.support.compare import rows_of
+from tests.support.work import rows_by_operator
 
 REPETITIVE = st.lists(st.sampled_from([b"\x00", b"\xff", b"ab", b"a" * 30, b"abc" * 9]), max_size=25).map(b"".join)
 
@@ -54,6 +55,14 @@ def test_a_passage_in_ever_new_company_is_split_and_loses_nothing(spark, monkeyp
     assert summary(spark, docs, shard_bytes=4000) == without_repeated_bytes(docs)
 
 
+def test_copies_are_not_multiplied_by_the_windows_of_a_split_piece(spark):
+    docs = [(n, prose(1, 100)) for n in range(300)]
+    with rows_by_operator(spark) as work:
+        assert summary(spark, docs, shard_bytes=800) == without_repeated_bytes(docs)
+    windows = sum(len(text.encode()) - suffix_dedup.MIN_LENGTH + 1 for _, text in docs)
+    assert max(rows for operator, rows in work if "Join" in operator) < windows / 10
+
+
 def test_matches_never_span_two_documents_and_need_the_full_length(spark):
     docs = documents(spark, [(1, "..abc"), (2, "def,,"), (3, "abcdef"), (4, "<12345é>"), (5, "[12345è]")], partitions=1)
     kept = suffix_dedup.remove_repeated_bytes(docs, min_length=6).select("doc_id", "kept_text")
