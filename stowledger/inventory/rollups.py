@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowledger.functions.columns import named
+from stowledger.operators.blocks import PLACE, resolved_links
 from stowledger.operators.joins import lookup
 from stowledger.operators.lists import json_lists
 from stowledger.schemas import FILE_FIELDS, LOCATION_FIELDS
@@ -43,13 +44,17 @@ def file_totals(catalog: Catalog) -> DataFrame:
 
 
 def file_rollup(catalog: Catalog) -> DataFrame:
-    """The totals of `file_members` per fileset id, with `source_files`, its files as JSON in id order."""
+    """The totals of `file_members` per fileset id, with `source_files`, its files as JSON in id order.
+
+    Names and paths are most of a catalog's bytes. They are shuffled once to meet, and once as finished text.
+    """
     return json_lists(
-        file_members(catalog),
+        resolved_links(catalog.entries, catalog.files, "fileset_id", "originalfile_id", least="client_path"),
         key="fileset_id",
         order=["originalfile_id"],
         fields=FILE_FIELDS,
         name="source_files",
+        placed_by=[PLACE],
         source_file_count="1",
         total_bytes="size_bytes",
     )

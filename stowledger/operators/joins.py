@@ -72,8 +72,13 @@ def narrowing_by_range(batch: DataFrame, column: str, touches: Callable[[Any, An
     return partial(_narrowed_if_large, prepare=cache(prepare))
 
 
+def is_large(table: DataFrame) -> bool:
+    """Whether a table is large enough to be worth a job that only looks at ids."""
+    return _estimated_bytes(table) >= MIN_BYTES_TO_NARROW
+
+
 def _narrowed_if_large(table: DataFrame, prepare: Callable[[], Narrowing]) -> DataFrame:
-    return table if _estimated_bytes(table) < MIN_BYTES_TO_NARROW else prepare()(table)
+    return prepare()(table) if is_large(table) else table
 
 
 def _covering_ranges(values: DataFrame, count: int) -> list[tuple[Any, Any]]:

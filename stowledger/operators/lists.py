@@ -11,8 +11,20 @@ from stowledger.functions.json_lists import json_object
 BLOCK_BITS = 14
 
 
+def block_of(number: str) -> str:
+    """SQL for the block of neighbouring values in which an integer lies."""
+    return f"shiftright({number}, {BLOCK_BITS})"
+
+
 def json_lists(
-    rows: DataFrame, key: str, order: Sequence[str], fields: Sequence[str], name: str, listed: str = "true", **sums: str
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    fields: Sequence[str],
+    name: str,
+    listed: str = "true",
+    placed_by: Sequence[str] = (),
+    **sums: str,
 ) -> DataFrame:
     """Per key, a JSON array `name` of the rows' `fields`, and the sum of each expression in `sums`.
 
@@ -22,13 +34,16 @@ def json_lists(
     No task gathers all the rows of a key. Rows are encoded, sorted and joined in blocks of at most
     2^BLOCK_BITS neighbouring values of that integer; what is left for the key's own task is to put
     the finished blocks end to end. The array is a single value, so Spark limits it to 2 GB.
+
+    If the rows are partitioned by columns that are constant within each key's block, naming those in
+    `placed_by` saves the shuffle that would gather the blocks.
     """
     *leading, number = order
     text = F.when(F.expr(listed), json_object(fields))
     subtotals = {total: f"sum({value})" for total, value in sums.items()}
     blocks = (
-        rows.select("*", text.alias("_text"), *named(_block=f"shiftright({number}, {BLOCK_BITS})"))
-        .groupBy(key, *leading, "_block")
+        rows.select("*", text.alias("_text"), *named(_block=block_of(number)))
+        .groupBy(key, *leading, "_block", *placed_by)
         .agg(*named(_text=f"IF(count(_text) > 0, {_joined_in_order([number])}, NULL)", **subtotals))
     )
     block_order = [*(f"{column} IS NULL, {column}" for column in leading), "_block"]

@@ -1,7 +1,9 @@
-"""Measuring how many rows Spark's operators put out, from the metrics that the session keeps."""
+"""Measuring how many rows and bytes Spark's operators put out, from the metrics that the session keeps."""
 
-from collections.abc import Iterator
+from base64 import b64encode
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from random import Random
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +27,21 @@ def rows_by_operator(spark: SparkSession) -> Iterator[list[tuple[str, int]]]:
             for metric in listed(node.metrics()):
                 if metric.name() == "number of output rows" and metric.accumulatorId() in values:
                     counts.append((node.name().strip(), int(values[metric.accumulatorId()].replace(",", ""))))
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action, and return how many bytes it wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty(60_000)
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
+def noise(seed: int, size: int) -> str:
+    """Text made up for tests, which a shuffle cannot compress."""
+    return b64encode(Random(seed).randbytes(size)).decode()[:size]
