@@ -7,8 +7,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowledger.inventory.upsert import active, upsert, upserted_rows
-from stowledger.operators.joins import narrowing_by_id
+from stowledger.inventory.upsert import active, upserted_rows
+from stowledger.operators.joins import absent_from, narrowing_by_id
 from stowledger.schemas import INVENTORY_SCHEMA, INVENTORY_TABLE
 from stowledger.sources.parquet import read_table, table_path
 from stowledger.sources.versioned import StreamBatch, VersionedTable
@@ -34,7 +34,7 @@ class FolderInventory:
     """An inventory in Parquet files. One that was never written is empty."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, INVENTORY_SCHEMA, key=["fileset_id"])
+        self.table = VersionedTable(spark, path, INVENTORY_SCHEMA, key=["fileset_id"], wide_rows=True)
 
     @classmethod
     def create(cls, rows: DataFrame, path: str) -> "FolderInventory":
@@ -52,7 +52,12 @@ class FolderInventory:
         return (active(self.read()) if active_only else self.read()).count()
 
     def upsert(self, snapshot: DataFrame, run_time: datetime, before_commit: Callable[[], None] | None = None) -> None:
-        self.table.replace(lambda stored: upsert(stored, snapshot, run_time), before_commit)
+        """The stored lists that the snapshot replaces are not shuffled. Its ids are read twice, so stage it first."""
+
+        def upserted(stored: DataFrame) -> DataFrame:
+            return upserted_rows(stored, snapshot, run_time).unionByName(absent_from(stored, snapshot, "fileset_id"))
+
+        self.table.replace(upserted, before_commit)
 
     def upsert_some(self, snapshot: DataFrame, run_time: datetime, batch: StreamBatch | None = None) -> None:
         known = narrowing_by_id(snapshot, "fileset_id")

@@ -36,6 +36,19 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how:
     return joined if how in ("left_semi", "left_anti") else joined.drop(*theirs.values())
 
 
+def broadcast_ids(ids: DataFrame, count: int) -> DataFrame:
+    """Mark `count` ids for broadcast if they are few, so that the rows they are joined to stay where they are."""
+    return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
+
+
+def absent_from(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """An anti join for stored, wide rows. The ids alone are joined, and if few are left they pick their rows."""
+    if not is_large(rows):
+        return rows.join(others, key, "left_anti")
+    ids = checkpointed(rows.select(key).join(others, key, "left_anti"))
+    return lookup(rows, broadcast_ids(ids, ids.count()), key, "left_semi")
+
+
 def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """A part of `table` that has every row whose id `key` occurs in `batch`, and perhaps others."""
     return narrowing_by_id(batch, key)(table)

@@ -12,6 +12,9 @@ from stowledger.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Rows with long lists of similar paths take far less room with this codec than with Spark's default.
+WIDE_ROW_OPTIONS = {"compression": "zstd"}
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own JVM."""
@@ -67,10 +70,10 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 def staged_for_now(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `staged`, but the files are removed when the block ends."""
     with temporary_folder(rows.sparkSession, label) as folder:
-        yield written(rows, f"{folder}/rows")
+        yield written(rows, f"{folder}/rows", **WIDE_ROW_OPTIONS)
 
 
-def written(rows: DataFrame, path: str) -> DataFrame:
+def written(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write the rows as Parquet to a folder that does not exist yet, and read them back."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

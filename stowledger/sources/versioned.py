@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from stowledger.operators.joins import Narrowing, lookup
 from stowledger.session import no_rows
 from stowledger.sources.filesystem import Location, OwnFolder
+from stowledger.sources.scratch import WIDE_ROW_OPTIONS
 
 # Small pages let a filter on the sort columns skip nearly all of a file.
 _SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
@@ -77,6 +78,8 @@ class VersionedTable:
 
     Files are sorted by `sort_by`, or else by the key, and merged folders across their files too. A reader
     that wants a few ranges of those columns then reads little more than that, however long the history.
+
+    `wide_rows` says that rows are far larger than their keys. They are then compressed harder.
     """
 
     spark: SparkSession
@@ -88,6 +91,7 @@ class VersionedTable:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     merge_every: int = 8
+    wide_rows: bool = False
 
     def version(self, number: int | None = None) -> Version:
         """A committed state that has not expired; by default the latest."""
@@ -201,6 +205,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> OwnFolder:
         folder = OwnFolder(self._root.child("data"))
         writer = rows.sortWithinPartitions(*self._order).write.options(**_SMALL_PAGES) if self._order else rows.write
+        if self.wide_rows:
+            writer = writer.options(**WIDE_ROW_OPTIONS)
         writer.format(self.file_format).partitionBy(*self.partition_by).save(folder.location.path)
         return folder
 
