@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StructType
 from stowledger.functions.columns import named, wall_clock
 from stowledger.inventory.store import FolderInventory
 from stowledger.inventory.upsert import active
-from stowledger.operators.joins import lookup
+from stowledger.operators.joins import absent_from, lookup
 from stowledger.schemas import INVENTORY_SCHEMA, LONG, TIME, schema_of
 from stowledger.sources.versioned import VersionedTable
 
@@ -37,7 +37,7 @@ def soft_delete(inventory: FolderInventory, filesets: DataFrame, run_time: datet
         raise EmptyCatalogError("the catalog has no filesets; nothing was marked as deleted")
 
     def departed(stored: DataFrame) -> DataFrame:
-        return active(stored).join(filesets, "fileset_id", "left_anti").withColumn("deleted_at", wall_clock(run_time))
+        return absent_from(active(stored), filesets, "fileset_id").withColumn("deleted_at", wall_clock(run_time))
 
     inventory.table.add(departed)
 

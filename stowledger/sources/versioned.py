@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stowledger.operators.joins import Narrowing, lookup
+from stowledger.operators.joins import Narrowing, broadcast_ids, is_large, lookup
 from stowledger.session import no_rows
 from stowledger.sources.filesystem import Location, OwnFolder
 from stowledger.sources.scratch import WIDE_ROW_OPTIONS
@@ -79,7 +79,8 @@ class VersionedTable:
     Files are sorted by `sort_by`, or else by the key, and merged folders across their files too. A reader
     that wants a few ranges of those columns then reads little more than that, however long the history.
 
-    `wide_rows` says that rows are far larger than their keys. They are then compressed harder.
+    `wide_rows` says that rows are far larger than their keys. They are then compressed harder, and a
+    read of the whole table counts the added keys, to broadcast them if they are few and shuffle no older row.
     """
 
     spark: SparkSession
@@ -105,7 +106,7 @@ class VersionedTable:
         """All versions that can still be read, oldest first."""
         return [self.version(number) for number in range(self._oldest_number(), self._latest_number() + 1)]
 
-    def read(self, version: Version | None = None, only: Narrowing = lambda rows: rows) -> DataFrame:
+    def read(self, version: Version | None = None, only: Narrowing | None = None) -> DataFrame:
         """The rows of a version; by default the latest. Later writes do not affect the result.
 
         `only` narrows each scan. If it keeps a row, it must keep the later rows of the same key.
@@ -113,10 +114,16 @@ class VersionedTable:
         folders = (version or self.version()).folders
         if not folders:
             return no_rows(self.spark, self.schema)
+        narrow = only or (lambda rows: rows)
         if self.key and len(folders) > 1:
-            rows = self._overlay(only(self._scan(folders[:1])), self._latest_rows(folders[1:], only))
+            older, newer = narrow(self._scan(folders[:1])), self._latest_rows(folders[1:], narrow)
+            if self.wide_rows and only is None and is_large(older):
+                added = self._scan(folders[1:]).select(*self.key)
+                rows = lookup(older, broadcast_ids(added, added.count()), self.key, "left_anti").unionByName(newer)
+            else:
+                rows = self._overlay(older, newer)
         else:
-            rows = only(self._scan(folders))
+            rows = narrow(self._scan(folders))
         return rows.where(f"({self.removed_if}) IS NOT TRUE") if self.removed_if else rows
 
     def replace(self, rows: Rows, before_commit: Callable[[], None] | None = None) -> None:
@@ -127,7 +134,7 @@ class VersionedTable:
             before_commit()
         self._commit(Version(base.number + 1, [folder.name], 0, base.batches), folder)
 
-    def add(self, rows: Rows, batch: StreamBatch | None = None, only: Narrowing = lambda rows: rows) -> None:
+    def add(self, rows: Rows, batch: StreamBatch | None = None, only: Narrowing | None = None) -> None:
         """Add rows, whose keys must differ. A `batch` that the table already includes is skipped.
 
         If the rows are derived from the stored ones, those are read with `only`.

@@ -1,7 +1,10 @@
 """Changing a stored inventory does not shuffle its lists, which are nearly all of its bytes."""
 
+from datetime import timedelta
+
 import pytest
 
+from stowledger.inventory import maintenance
 from stowledger.inventory.store import FolderInventory, read_inventory
 from stowledger.inventory.upsert import upsert
 from stowledger.operators import joins
@@ -27,3 +30,16 @@ def test_an_upsert_leaves_the_stored_lists_unshuffled(spark, inventory, data_wit
     expected = rows_of(upsert(inventory.read(), snapshot, NOW))
     assert 0 < shuffled_bytes(spark, lambda: inventory.upsert(snapshot, NOW)) < ROWS * LIST_BYTES / 10
     assert rows_of(inventory.read()) == expected
+
+
+def test_soft_deletion_and_purging_leave_the_other_lists_unshuffled(spark, inventory, tmp_path):
+    archive = maintenance.archive_table(spark, str(tmp_path / "archive"))
+
+    def tidy() -> None:
+        maintenance.soft_delete(inventory, spark.range(3, ROWS).toDF("fileset_id"), NOW)
+        maintenance.purge(inventory, archive, NOW + timedelta(days=1))
+
+    assert 0 < shuffled_bytes(spark, tidy) < ROWS * LIST_BYTES / 10
+    assert [row[0] for row in rows_of(archive.read())] == [0, 1, 2]
+    kept = inventory.read().select("fileset_id", "source_files", "deleted_at")
+    assert rows_of(kept) == [(n, noise(n, LIST_BYTES), None) for n in range(3, ROWS)]
