@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame
 
 from stowledger.inventory.rollups import file_rollup, image_and_location_rollup, of_existing_filesets
-from stowledger.operators.joins import narrowed
+from stowledger.operators.joins import broadcast_ids, is_large, lookup, narrowed
 from stowledger.schemas import SNAPSHOT_SCHEMA
 from stowledger.sources.catalog import Catalog
+from stowledger.sources.scratch import checkpointed
+
+# A batch is a bulk load if it has this many filesets, and one for every so many entries of the catalog.
+MIN_BULK_FILESETS = 10_000
+MAX_ENTRIES_PER_BULK_FILESET = 100
 
 # The columns that come from a rollup, and their values, as SQL, for a fileset that it does not mention.
 _WHEN_ABSENT = {
@@ -42,7 +47,15 @@ def fileset_snapshot(catalog: Catalog) -> DataFrame:
 
 
 def partial_snapshot(catalog: Catalog, filesets: DataFrame) -> DataFrame:
-    """The snapshot rows of the given filesets. What belongs to others is dropped before any grouping."""
+    """The snapshot rows of the given filesets. What belongs to others is dropped before any grouping.
+
+    A small batch follows its ids from table to table, to read little of each. That takes further passes
+    over the tables, which would save a bulk load nothing, as it needs rows from all over them.
+    """
+    if is_large(catalog.entries):
+        count = filesets.count()
+        if count >= MIN_BULK_FILESETS and count * MAX_ENTRIES_PER_BULK_FILESET >= catalog.entries.count():
+            return _bulk_snapshot(catalog, checkpointed(filesets), count)
     chosen = catalog.replacing(fileset=filesets)
     entries = of_existing_filesets(narrowed(catalog.entries, filesets, "fileset_id"), chosen)
     images = of_existing_filesets(narrowed(catalog.images, filesets, "fileset_id"), chosen)
@@ -60,3 +73,9 @@ def partial_snapshot(catalog: Catalog, filesets: DataFrame) -> DataFrame:
             audit_event=narrowed(catalog.events, filesets, "creation_id"),
         )
     )
+
+
+def _bulk_snapshot(catalog: Catalog, filesets: DataFrame, count: int) -> DataFrame:
+    ids = broadcast_ids(filesets.select("fileset_id"), count)
+    entries, images = (lookup(rows, ids, "fileset_id", "left_semi") for rows in (catalog.entries, catalog.images))
+    return fileset_snapshot(catalog.replacing(fileset=filesets, filesetentry=entries, image=images))

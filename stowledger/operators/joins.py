@@ -15,6 +15,8 @@ MIN_BYTES_TO_NARROW = 8 * 2**20
 MAX_BROADCAST_IDS = 2_000_000
 # A batch is described to a Parquet scan by at most this many ranges.
 MAX_RANGES = 64
+# Every row is tested against them, so several must leave out this share of what a single range would hold.
+MIN_SHARE_LEFT_OUT = 0.25
 
 # Takes a table to the part of it that some batch needs.
 Narrowing = Callable[[DataFrame], DataFrame]
@@ -65,8 +67,7 @@ def narrowing_by_id(batch: DataFrame, key: str) -> Narrowing:
     def prepare() -> Narrowing:
         ids = checkpointed(batch.select(key).distinct())
         count, without_null = ids.agg(F.count("*"), F.count(key)).first()
-        conditions = [F.col(key).between(low, high) for low, high in _covering_ranges(ids, count)]
-        in_ranges = _any_of(conditions + [F.isnull(key)] * (count - without_null))
+        in_ranges = _any_of([_within(key, _covering_ranges(ids, count))] + [F.isnull(key)] * (count - without_null))
         if count > MAX_BROADCAST_IDS:
             return lambda table: table.where(in_ranges)
         return lambda table: lookup(table.where(in_ranges), F.broadcast(ids), key, "left_semi")
@@ -100,10 +101,24 @@ def _covering_ranges(values: DataFrame, count: int) -> list[tuple[Any, Any]]:
     if count > MAX_BROADCAST_IDS:
         return [tuple(values.agg(F.min(column), F.max(column)).toArrow().to_pylist()[0].values())]
     ordered = np.sort(values.dropna().toArrow()[column].to_numpy())
-    cuts = np.sort(np.argsort(np.diff(ordered))[::-1][: MAX_RANGES - 1]) + 1
+    gaps = np.diff(ordered.astype(np.float64))
+    widest = np.sort(np.argsort(gaps)[::-1][: MAX_RANGES - 1])
+    cuts = widest + 1 if gaps[widest].sum() >= MIN_SHARE_LEFT_OUT * gaps.sum() else []
     return [(part[0].item(), part[-1].item()) for part in np.split(ordered, cuts) if len(part)]
 
 
+def _within(key: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """Whether an id lies in one of the ascending ranges, by bisection, so that a row meets few of the comparisons."""
+
+    def in_no_gap(some: Sequence[tuple[int, int]]) -> str:
+        if len(some) == 1:
+            return "true"
+        lower, upper = some[: len(some) // 2], some[len(some) // 2 :]
+        return f"({key} <= {lower[-1][1]}L AND {in_no_gap(lower)} OR {key} >= {upper[0][0]}L AND {in_no_gap(upper)})"
+
+    return F.col(key).between(ranges[0][0], ranges[-1][1]) & F.expr(in_no_gap(ranges)) if ranges else F.lit(False)
+
+
 def _any_of(conditions: Sequence[Column]) -> Column:
     if len(conditions) <= 1:
         return conditions[0] if conditions else F.lit(False)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stowledger.analytics import projects
-from stowledger.inventory.snapshot import partial_snapshot
+from stowledger.inventory.snapshot import fileset_snapshot, partial_snapshot
 from stowledger.inventory.store import FolderInventory
 from stowledger.operators import joins
 from stowledger.operators.containment import best_earlier_sets
@@ -154,6 +154,26 @@ def test_a_small_batch_reads_little_of_a_long_history(spark, long_history, monke
     assert 0 < sum(rows for operator, rows in work if operator == "Scan parquet") < HISTORY / 10
 
 
+def test_a_bulk_batch_does_not_follow_its_ids_from_table_to_table(spark, long_history, monkeypatch):
+    every_third = "fileset_id % 3 = 0"
+    expected = rows_of(fileset_snapshot(long_history).where(every_third))
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_NARROW", 0)
+    with rows_by_operator(spark) as work:
+        assert rows_of(partial_snapshot(long_history, long_history.filesets.where(every_third))) == expected
+    assert sum(rows for operator, rows in work if operator == "Scan parquet") < 15 * HISTORY
+
+
+def test_evenly_scattered_ids_are_one_range(spark):
+    assert joins._covering_ranges(spark.range(0, 3000, 3), 1000) == [(0, 2997)]
+
+
+@pytest.mark.parametrize("ids", [[], [None], [None, -(2**63), 2**63 - 1, *(n**3 for n in range(-40, 40))]])
+def test_narrowing_by_many_ranges_keeps_every_id(spark, monkeypatch, ids):
+    monkeypatch.setattr(joins, "MIN_BYTES_TO_NARROW", 0)
+    batch = frame(spark, [(n,) for n in ids], "id BIGINT")
+    assert rows_of(joins.narrowed(batch.union(spark.range(2, 8)), batch, "id")) == rows_of(batch)
+
+
 def test_top_filesets_are_chosen_before_the_shuffle_too(spark, small_data):
     assert re.search(r"row_number\(\), 10, Partial", physical_plan(usage.largest_filesets_per_group(spark, small_data)))
 
